@@ -1,0 +1,90 @@
+"""One decision per message.
+
+Blank, scalar and malformed messages get their error decision.  A message holding an object or an
+array gets its first match - least ``record_idx``, then least ``rule_idx`` - or the no-match
+decision when no record matches (an empty array included).  Per-message regrouping is one
+aggregation over small per-record rows, combined map-side before the shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ruleweave.functions.columns import EMPTY_INPUT, INVALID_SHAPE, MALFORMED, NO_MATCH, format_decision
+
+MESSAGE_KEY = ["topic", "partition", "offset"]
+
+
+def _error_decisions(parsed: DataFrame, with_payload: bool = False) -> DataFrame:
+    """Decisions of messages that need no rule: the three errors and empty arrays."""
+    tag = (F.when(F.col("shape") == "blank", F.lit(EMPTY_INPUT[0]))
+           .when(F.col("shape") == "scalar", F.lit(INVALID_SHAPE[0]))
+           .when(F.col("shape") == "malformed", F.lit(MALFORMED[0]))
+           .otherwise(F.lit(NO_MATCH[0])))
+    msg = (F.when(F.col("shape") == "blank", F.lit(EMPTY_INPUT[1]))
+           .when(F.col("shape") == "scalar", F.lit(INVALID_SHAPE[1]))
+           .when(F.col("shape") == "malformed", F.lit(MALFORMED[1]))
+           .otherwise(F.lit(NO_MATCH[1])))
+    cols = [*MESSAGE_KEY, tag.alias("tag"), msg.alias("message")]
+    if with_payload:
+        cols.append(F.when(F.col("shape").isin("malformed", "scalar"),
+                           F.col("value").cast("string")).alias("payload"))
+    return parsed.filter(~F.col("shape").isin("object", "array")).select(*cols)
+
+
+def first_actions(parsed: DataFrame, record_first: DataFrame, rules: DataFrame,
+                  with_payload: bool = False) -> DataFrame:
+    """``(topic, partition, offset, tag, message)`` for every message of ``parsed``.
+
+    ``record_first`` has one row per record of the object and array messages with ``first_rule``,
+    the least matching rule of that record or null.
+    """
+    per_message = (record_first
+                   .groupBy(*MESSAGE_KEY)
+                   .agg(F.min(F.when(F.col("first_rule").isNotNull(),
+                                     F.struct("record_idx", "first_rule"))).alias("m"))
+                   .select(*MESSAGE_KEY, F.col("m.first_rule").alias("rule_idx")))
+    acts = F.broadcast(rules.select("rule_idx", "trigger_event", "rule_message"))
+    decided = (per_message.join(acts, "rule_idx", "left")
+               .select(*MESSAGE_KEY,
+                       F.when(F.col("rule_idx").isNull(), F.lit(NO_MATCH[0]))
+                        .otherwise(F.col("trigger_event")).alias("tag"),
+                       F.when(F.col("rule_idx").isNull(), F.lit(NO_MATCH[1]))
+                        .otherwise(F.coalesce(F.col("rule_message"), F.lit(""))).alias("message")))
+    if with_payload:
+        decided = decided.withColumn("payload", F.lit(None).cast("string"))
+    return _error_decisions(parsed, with_payload).unionByName(decided)
+
+
+def with_line(decisions: DataFrame) -> DataFrame:
+    return decisions.withColumn("line", format_decision("tag", "message"))
+
+
+def collect_actions(parsed: DataFrame, matches: DataFrame) -> DataFrame:
+    """All actions of each message in record order, then rule order; never empty.
+
+    ``matches`` has ``(topic, partition, offset, record_idx, rule_idx, tag, message)``.  Each
+    message's list holds only its own matches, so no group grows beyond one message's records
+    times the rules.
+    """
+    lists = (matches.groupBy(*MESSAGE_KEY)
+             .agg(F.sort_array(F.collect_list(F.struct("record_idx", "rule_idx", "tag", "message")))
+                  .alias("l"))
+             .select(*MESSAGE_KEY,
+                     F.transform("l", lambda x: F.struct(x.tag.alias("tag"), x.message.alias("message")))
+                      .alias("actions")))
+    single = _error_decisions(parsed).select(
+        *MESSAGE_KEY, F.array(F.struct("tag", "message")).alias("actions"))
+    decodable = parsed.filter(F.col("shape").isin("object", "array")).select(*MESSAGE_KEY)
+    none = F.array(F.struct(F.lit(NO_MATCH[0]).alias("tag"), F.lit(NO_MATCH[1]).alias("message")))
+    matched = (decodable.join(lists, MESSAGE_KEY, "left")
+               .select(*MESSAGE_KEY, F.coalesce(F.col("actions"), none).alias("actions")))
+    return single.unionByName(matched)
+
+
+def no_match_default(parsed: DataFrame, matches: DataFrame) -> DataFrame:
+    """The no-match decision for each object or array message without any match."""
+    decodable = parsed.filter(F.col("shape").isin("object", "array", "empty_array")).select(*MESSAGE_KEY)
+    return (decodable.join(matches.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+            .select(*MESSAGE_KEY, F.lit(NO_MATCH[0]).alias("tag"), F.lit(NO_MATCH[1]).alias("message")))
