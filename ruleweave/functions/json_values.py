@@ -203,3 +203,53 @@ def decode_object(value: Column | str, keep_fields: frozenset | set | None = Non
     ``fields`` the typed field map when it is an object."""
     keep = frozenset(keep_fields) if keep_fields is not None else None
     return _object_udf(keep)(value)
+
+
+FILE_TYPE = T.StructType([
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("records", T.ArrayType(T.StringType())),
+])
+
+
+def split_file(content: str | None, json_lines: bool):
+    """``(readable, reason, records)`` for a landed file's whole content.
+
+    A JSON file must hold one array; its elements are the records.  A JSON Lines file holds one
+    value per non-blank line.  Any unreadable part makes the whole file unreadable.
+    """
+    if content is None:
+        return False, "no content", None
+    if json_lines:
+        out = []
+        for n, line in enumerate(content.splitlines()):
+            if not line.strip(WHITE_SPACE):
+                continue
+            try:
+                out.append(record_text(decode_json(line)))
+            except (ValueError, RecursionError):
+                return False, f"line {n + 1} is not valid JSON", None
+        return True, None, out
+    try:
+        value = decode_json(content)
+    except (ValueError, RecursionError):
+        return False, "not valid JSON", None
+    if not isinstance(value, list):
+        return False, "top level is not an array", None
+    return True, None, [record_text(v) for v in value]
+
+
+@lru_cache(maxsize=None)
+def _file_udf():
+    @F.pandas_udf(FILE_TYPE)
+    def decode_file(content: pd.Series, json_lines: pd.Series) -> pd.DataFrame:
+        out = [split_file(c, bool(j)) for c, j in zip(content, json_lines)]
+        return pd.DataFrame({"readable": [o[0] for o in out], "reason": [o[1] for o in out],
+                             "records": [o[2] for o in out]})
+
+    return decode_file.asNondeterministic()
+
+
+def decode_file(content: Column | str, json_lines: Column) -> Column:
+    """``STRUCT<readable, reason, records ARRAY<STRING>>`` for whole landed-file contents."""
+    return _file_udf()(content, json_lines)

@@ -22,6 +22,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large input already has one split per file block, so this adds nothing there; a small
     table stored as one file would otherwise decode on a single core.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
@@ -79,15 +81,6 @@ def invalid_shape_guard(parsed: DataFrame) -> DataFrame:
 
 def error_capture(parsed: DataFrame) -> DataFrame:
     """The malformed-JSON error for each unreadable message, with its full payload kept."""
-    return (_guard(parsed, "malformed", MALFORMED)
-            .join(parsed.filter(F.col("shape") == "malformed")
-                  .select("topic", "partition", "offset",
-                          F.col("value").cast("string").alias("payload")),
-                  ["topic", "partition", "offset"]))
-
-
-def error_capture_rows(parsed: DataFrame) -> DataFrame:
-    """Same rows as ``error_capture`` in one pass (no self-join)."""
     return (parsed.filter(F.col("shape") == "malformed")
             .select("topic", "partition", "offset",
                     F.lit(MALFORMED[0]).alias("tag"), F.lit(MALFORMED[1]).alias("message"),

@@ -68,9 +68,14 @@ def enrich(records: DataFrame, profiles: DataFrame, snapshot: DataFrame, atomic:
     The profile lookup comes first, as the category key could also come from it; both are left
     joins, so the row count equals the input's.
     """
-    e = lookup_categories(
-        lookup_profiles(with_profile_key(records), profiles, profile_rows, keep_value),
-        snapshot, snapshot_rows)
+    with_profiles = lookup_profiles(with_profile_key(records), profiles, profile_rows, keep_value)
+    return attach_categories(with_profiles, snapshot, atomic, snapshot_rows)
+
+
+def attach_categories(with_profiles: DataFrame, snapshot: DataFrame, atomic: bool = True,
+                      snapshot_rows: int | None = None) -> DataFrame:
+    """Category lookup and the rule view, given records with ``found`` and ``prof_fields``."""
+    e = lookup_categories(with_profiles, snapshot, snapshot_rows)
     if atomic:
         enriched = F.col("found")
         e = (e.withColumn("enriched", enriched)

@@ -235,13 +235,15 @@ def first_matched_rule(rule_set: RuleSet, ops: Operands) -> Column:
 
 
 def match_by_expression(enriched: DataFrame, rule_set: RuleSet, typed: bool = False,
-                        scopes=("conditions", "customerProfile")) -> DataFrame:
-    """``(topic, partition, offset, record_idx, rule_idx)`` per matching record and rule."""
+                        scopes=("conditions", "customerProfile"), carry=()) -> DataFrame:
+    """``(topic, partition, offset, record_idx, rule_idx)`` per matching record and rule, plus the
+    ``carry`` columns of the record."""
     ops = Operands(rule_set, typed)
     topics = list(rule_set.topics())
     base = ops.add(enriched.filter(F.col("topic").isin(*topics)).select(
-        *RECORD_KEY, "rec", "prof", "dim_on", "Category", "Description"))
-    return base.select(*RECORD_KEY, F.explode(matched_rules(rule_set, ops, scopes)).alias("rule_idx"))
+        *RECORD_KEY, *carry, "rec", "prof", "dim_on", "Category", "Description"))
+    return base.select(*RECORD_KEY, *carry,
+                       F.explode(matched_rules(rule_set, ops, scopes)).alias("rule_idx"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -269,7 +271,7 @@ def _tested(rule: Rule, typed: bool):
     return out
 
 
-def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False) -> DataFrame:
+def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, carry=()) -> DataFrame:
     """Same result as ``match_by_expression``, as one broadcast join per rule shape.
 
     Equality tests (string ``==`` and numeric ``==``) become join keys together with the topic, so a
@@ -284,8 +286,8 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False) -
         if t is not None:
             shapes[tuple(x[:4] for x in t)].append((r, t))
     probe = ops.add(enriched.filter(F.col("topic").isin(*rule_set.topics())).select(
-        *RECORD_KEY, "rec", "prof", "dim_on", "Category", "Description"))
-    probe = probe.select(*RECORD_KEY, *ops.names.values())
+        *RECORD_KEY, *carry, "rec", "prof", "dim_on", "Category", "Description"))
+    probe = probe.select(*RECORD_KEY, *carry, *ops.names.values())
     parts = []
     for shape, members in shapes.items():
         schema = ["_trigger STRING", "rule_idx INT"]
@@ -300,9 +302,9 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False) -
             lit_col = F.col(f"_l{j}")
             cond = cond & {">": o > lit_col, "<": o < lit_col, "==": o == lit_col,
                            ">=": o >= lit_col, "<=": o <= lit_col}[op]
-        parts.append(probe.join(rules_df, cond, "inner").select(*RECORD_KEY, "rule_idx"))
+        parts.append(probe.join(rules_df, cond, "inner").select(*RECORD_KEY, *carry, "rule_idx"))
     if not parts:
-        return probe.select(*RECORD_KEY, F.lit(None).cast("int").alias("rule_idx")).limit(0)
+        return probe.select(*RECORD_KEY, *carry, F.lit(None).cast("int").alias("rule_idx")).limit(0)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -310,13 +312,13 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False) -
 
 
 def match_rules(enriched: DataFrame, rule_set: RuleSet, typed: bool = False,
-                form: str | None = None) -> DataFrame:
+                form: str | None = None, carry=()) -> DataFrame:
     """Every matching (record, rule) pair, by the form suited to the number of rules."""
     if form is None:
         form = "expression" if len(rule_set.rules) <= EXPRESSION_FORM_MAX_RULES else "join"
     if form == "expression":
-        return match_by_expression(enriched, rule_set, typed)
-    return match_by_join(enriched, rule_set, typed)
+        return match_by_expression(enriched, rule_set, typed, carry=carry)
+    return match_by_join(enriched, rule_set, typed, carry=carry)
 
 
 def with_rule_actions(matches: DataFrame, rules: DataFrame) -> DataFrame:

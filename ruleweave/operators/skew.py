@@ -52,7 +52,8 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     if right_rows is not None and right_rows <= broadcast_rows:
         return left.join(F.broadcast(right), cond, "left")
     if hot is None:
-        hot = hot_keys(left, left_key)
+        # A stream cannot be sampled ahead of time; its joins rely on adaptive skew handling.
+        hot = [] if left.isStreaming else hot_keys(left, left_key)
     if not hot:
         return left.join(right, cond, "left")
     is_hot = F.col(left_key).isin(hot)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import EMPTY_INPUT, INVALID_SHAPE, MALFORMED, NO_MATCH, format_decision
 from ruleweave.operators.decode import message_records, parse_messages
-from ruleweave.operators.enrich import enrich
+from ruleweave.operators.enrich import attach_categories, enrich, with_profile_key
 from ruleweave.operators.matching import Operands, first_matched_rule, match_rules, with_rule_actions
 from ruleweave.session import work_path
 from ruleweave.sources.dimension import snapshot_once
@@ -81,26 +81,36 @@ def enriched_records(ctx: DecisionContext, messages: DataFrame, atomic: bool = T
 
 
 def matches(ctx: DecisionContext, enriched: DataFrame, typed: bool = False,
-            form: str | None = None) -> DataFrame:
+            form: str | None = None, carry=()) -> DataFrame:
     """Every matching (record, rule) pair with its ``tag`` and ``message``."""
-    return with_rule_actions(match_rules(enriched, ctx.rule_set, typed, form), ctx.rules)
+    return with_rule_actions(match_rules(enriched, ctx.rule_set, typed, form, carry), ctx.rules)
 
 
 def decide(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
-           typed: bool = False, with_payload: bool = True) -> DataFrame:
+           typed: bool = False, with_payload: bool = True, with_timestamp: bool = False,
+           profile_lookup=None) -> DataFrame:
     """One decision row per message: ``topic, partition, offset, tag, message, line`` and, for
-    blank, scalar and malformed messages, the ``payload`` text."""
+    blank, scalar and malformed messages, the ``payload`` text.
+
+    ``profile_lookup`` replaces the profile lookup: a function from records (with
+    ``profile_key`` and ``timestamp``) to the same records with ``prof_fields`` and ``found``.
+    """
     fields = ctx.fields()
     parsed = parse_messages(messages, keep_text=False, keep_fields=fields)
-    keep = ["topic", "partition", "offset", "shape"]
+    keep = ["topic", "partition", "offset", "shape"] + (["timestamp"] if with_timestamp else [])
+    row_cols = keep + (["timestamp"] if profile_lookup is not None and not with_timestamp else [])
     payload = F.when(F.col("shape").isin("malformed", "scalar", "blank"), F.col("value").cast("string"))
-    rows = parsed.select(*keep, payload.alias("payload"),
+    rows = parsed.select(*row_cols, payload.alias("payload"),
                          F.posexplode_outer("records").alias("record_idx", "r"))
-    rows = rows.select(*keep, "payload", F.col("record_idx").cast("int").alias("record_idx"),
+    rows = rows.select(*row_cols, "payload", F.col("record_idx").cast("int").alias("record_idx"),
                        F.col("r.fields").alias("rec"))
-    enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot, atomic=atomic,
-                      profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
-                      keep_value=False)
+    if profile_lookup is None:
+        enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot, atomic=atomic,
+                          profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
+                          keep_value=False)
+    else:
+        enriched = attach_categories(profile_lookup(with_profile_key(rows)), ctx.snapshot,
+                                     atomic, ctx.snapshot_rows)
     ops = Operands(ctx.rule_set, typed)
     enriched = ops.add(enriched)
     decodable = F.col("shape").isin("object", "array") & F.col("record_idx").isNotNull()
@@ -122,7 +132,7 @@ def decide(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
            .when(shape == "malformed", F.lit(MALFORMED[1]))
            .when(matched, F.coalesce(F.col("rule_message"), F.lit("")))
            .otherwise(F.lit(NO_MATCH[1])))
-    extra = ["payload"] if with_payload else []
+    extra = (["payload"] if with_payload else []) + (["timestamp"] if with_timestamp else [])
     return (per_message.join(acts, F.col("first_rule") == F.col("_r"), "left")
             .select(*MESSAGE_KEY, tag.alias("tag"), msg.alias("message"), *extra)
             .withColumn("line", format_decision("tag", "message"))
