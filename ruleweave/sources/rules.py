@@ -94,10 +94,12 @@ def validate_rule_sets(rule_sets: DataFrame) -> DataFrame:
     )
 
 
-def _valid_rules(rule_sets: DataFrame) -> DataFrame:
-    valid = validate_rule_sets(rule_sets).filter("valid").select("set_id")
-    return (_parsed(rule_sets).join(valid, "set_id", "left_semi")
-            .select("set_id", F.posexplode("rules_arr").alias("rule_idx", "rule")))
+def _valid_rules(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
+    parsed = _parsed(rule_sets)
+    if not assume_valid:
+        valid = validate_rule_sets(rule_sets).filter("valid").select("set_id")
+        parsed = parsed.join(valid, "set_id", "left_semi")
+    return parsed.select("set_id", F.posexplode("rules_arr").alias("rule_idx", "rule"))
 
 
 def _list_state(rule: Column, scope: str):
@@ -110,12 +112,15 @@ def _list_state(rule: Column, scope: str):
     return count.cast("int"), F.coalesce(ok, F.lit(False))
 
 
-def rule_catalog(rule_sets: DataFrame) -> DataFrame:
-    """One row per rule of each valid set, with its 0-based position as priority."""
+def rule_catalog(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
+    """One row per rule of each valid set, with its 0-based position as priority.
+
+    ``assume_valid`` skips the validity filter for sets already checked by the caller.
+    """
     r = F.col("rule")
     n_cond, cond_ok = _list_state(r, "conditions")
     n_prof, prof_ok = _list_state(r, "customerProfile")
-    return _valid_rules(rule_sets).select(
+    return _valid_rules(rule_sets, assume_valid).select(
         "set_id",
         F.col("rule_idx").cast("int").alias("rule_idx"),
         _text_if_string(_get(r, "$.ruleName")).alias("rule_name"),
@@ -134,13 +139,13 @@ CATALOG_COLUMNS = ["set_id", "rule_idx", "rule_name", "trigger_event", "action_t
                    "recommendation_type", "n_conditions", "n_profile"]
 
 
-def rule_predicates(rule_sets: DataFrame) -> DataFrame:
+def rule_predicates(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
     """One row per predicate of each valid set, keeping the literal's JSON kind.
 
     ``num_value`` holds integer literals and booleans as 1/0, ``str_value`` string literals;
     ``number_value`` additionally holds float literals, for the typed comparison mode.
     """
-    rules = _valid_rules(rule_sets)
+    rules = _valid_rules(rule_sets, assume_valid)
     parts = []
     for scope in SCOPES:
         entries = rules.select(
@@ -233,37 +238,37 @@ class RuleSet:
         return frozenset(r.trigger for r in self.rules if r.trigger is not None)
 
 
-def choose_rule_set(rule_sets: DataFrame, set_name: str, version: int | None = None) -> int:
-    """``set_id`` of the named set at the given (default: greatest) version; raises
-    ``InvalidRuleSet`` when it does not exist or is invalid."""
+def choose_rule_set(rule_sets: DataFrame, set_name: str, version: int | None = None):
+    """The ``(set_id, set_name, version)`` row of the named set at the given (default: greatest)
+    version; raises ``InvalidRuleSet`` when it does not exist or is invalid."""
     chosen = rule_sets.filter(F.col("set_name") == set_name)
     if version is not None:
         chosen = chosen.filter(F.col("version") == version)
-    row = chosen.orderBy(F.col("version").desc()).select("set_id").first()
+    row = chosen.orderBy(F.col("version").desc()).select("set_id", "set_name", "version").first()
     if row is None:
         raise InvalidRuleSet(f"no rule set named {set_name!r}")
     status = validate_rule_sets(rule_sets.filter(F.col("set_id") == row.set_id)).first()
     if not status.valid:
         raise InvalidRuleSet(f"rule set {set_name!r} (id {row.set_id}) is invalid: {status.reason}")
-    return row.set_id
+    return row
 
 
 def load_rule_set(rule_sets: DataFrame, set_name: str = "core",
                   version: int | None = None) -> RuleSet:
     """Validate and collect the active rule set; it is fixed for the rest of the run."""
-    set_id = choose_rule_set(rule_sets, set_name, version)
-    one = rule_sets.filter(F.col("set_id") == set_id)
-    meta = one.select("set_name", "version").first()
-    catalog = rule_catalog(one).orderBy("rule_idx").collect()
+    meta = choose_rule_set(rule_sets, set_name, version)
+    one = rule_sets.filter(F.col("set_id") == meta.set_id)
+    catalog = rule_catalog(one, assume_valid=True).orderBy("rule_idx").collect()
     preds: dict[int, list[Predicate]] = {}
-    for p in rule_predicates(one).orderBy("rule_idx", "scope", "pred_idx", "field").collect():
+    for p in (rule_predicates(one, assume_valid=True)
+              .orderBy("rule_idx", "scope", "pred_idx", "field").collect()):
         preds.setdefault(p.rule_idx, []).append(Predicate(
             p.scope, p.pred_idx, p.field, p.operator, p.literal_kind, p.num_value, p.str_value,
             p.number_value))
     rules = tuple(Rule(r.rule_idx, r.rule_name, r.trigger_event, r.message or "",
                        bool(r.conditions_ok), bool(r.profile_ok), tuple(preds.get(r.rule_idx, ())))
                   for r in catalog)
-    return RuleSet(set_id, meta.set_name, meta.version, rules)
+    return RuleSet(meta.set_id, meta.set_name, meta.version, rules)
 
 
 def active_rules_frame(spark: SparkSession, rule_set: RuleSet) -> DataFrame:
