@@ -17,6 +17,31 @@ CARD_COLUMNS = ["user_id", "card", "year", "month", "day", "time", "amount", "us
 EXPORT_HEADERS = ["User", "Card", "Year", "Month", "Day", "Time", "Amount", "Use Chip",
                   "Merchant Name", "Merchant City", "Merchant State", "Zip", "MCC", "Errors?",
                   "Is Fraud?"]
+# Money remainder after the first character, as read by the rules (DuckDB regular expression).
+_AMOUNT_RE = (r"\s*([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+              r"|[nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?))\s*")
+
+# The amount as the rules read it, over the card export.
+PARSE_AMOUNT_SQL = f"""
+SELECT amount,
+       CASE WHEN regexp_full_match(substr(amount, 2), '{_AMOUNT_RE}')
+            THEN TRY_CAST(regexp_replace(regexp_extract(substr(amount, 2), '{_AMOUNT_RE}', 1),
+                                         '^[+-]([nN][aA][nN])$', '\\1') AS DOUBLE)
+       END AS amount_value
+FROM card_transactions
+"""
+
+# Card rows whose amount the rules cannot read (null or NaN), all columns, repeats kept.
+UNREADABLE_AMOUNTS_SQL = f"""
+SELECT c.* FROM card_transactions c
+WHERE NOT COALESCE(regexp_full_match(substr(amount, 2), '{_AMOUNT_RE}')
+                   AND NOT isnan(TRY_CAST(regexp_replace(regexp_extract(substr(amount, 2), '{_AMOUNT_RE}', 1),
+                                                         '^[+-]([nN][aA][nN])$', '\\1') AS DOUBLE)), false)
+"""
+
+# Reading the export back from CSV gives the table itself.
+CARD_TABLE_SQL = "SELECT * FROM card_transactions"
+
 CARD_TYPES = {"user_id": "bigint", "card": "int", "year": "int", "month": "int", "day": "int",
               "time": "string", "amount": "string", "use_chip": "string", "merchant_id": "bigint",
               "merchant_city": "string", "merchant_state": "string", "zip": "double", "mcc": "int",

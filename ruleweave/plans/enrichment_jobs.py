@@ -14,6 +14,15 @@ from ruleweave.sources.profiles import profile_objects
 
 RECORD_KEY = ["topic", "partition", "offset", "record_idx"]
 
+# One dimension row per code: the row with the smallest row_id wins whole.
+CATEGORY_SNAPSHOT_SQL = """
+SELECT MCC, Category, Description, row_id FROM merchant_categories
+QUALIFY row_number() OVER (PARTITION BY MCC ORDER BY row_id) = 1
+"""
+
+# Reading the dimension back from CSV gives the table itself.
+CATEGORY_TABLE_SQL = "SELECT row_id, MCC, Category, Description FROM merchant_categories"
+
 
 def context(spark: SparkSession, folder: str, set_name: str = "core") -> tuple[Tables, DecisionContext]:
     t = Tables(spark, folder)

@@ -12,6 +12,23 @@ from ruleweave.plans.tables import Tables
 from ruleweave.sources import topics
 
 
+# Every message with its key and value as text; an empty key is null.
+INSPECT_TOPIC_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       nullif(decode(key), '') AS key_text, decode(value) AS value_text
+FROM topic_messages
+"""
+
+# Messages repeating an earlier (key, value) of their topic partition, byte for byte.
+REDELIVERED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", first_offset FROM (
+  SELECT topic, "partition", "offset",
+         min("offset") OVER (PARTITION BY topic, "partition", key, value) AS first_offset
+  FROM topic_messages WHERE value IS NOT NULL)
+WHERE "offset" > first_offset
+"""
+
+
 def _parsed(spark: SparkSession, folder: str, keep_text: bool = False, keep_fields=frozenset()):
     return decode.parse_messages(Tables(spark, folder).topic_messages, keep_text=keep_text,
                                  keep_fields=keep_fields)

@@ -14,6 +14,18 @@ from ruleweave.session import work_path
 from ruleweave.sources import profiles
 
 
+# Last write wins per key: latest updated_at, then greatest update_id; store values come first.
+PROFILE_UPSERT_SQL = """
+WITH writes AS (
+  SELECT key, value, updated_at, update_id, 1 AS logged FROM profile_updates
+  UNION ALL
+  SELECT key, value, NULL, NULL, 0 FROM profile_store)
+SELECT key, value, updated_at FROM writes
+QUALIFY row_number() OVER (PARTITION BY key
+                           ORDER BY logged DESC, updated_at DESC NULLS LAST, update_id DESC NULLS LAST) = 1
+"""
+
+
 def profile_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed profiles; values that are not JSON objects are also written to a quarantine."""
     store = Tables(spark, folder).profile_store
