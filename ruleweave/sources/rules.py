@@ -61,7 +61,7 @@ def _text_if_string(v: Column) -> Column:
 def _parsed(rule_sets: DataFrame) -> DataFrame:
     strict = decode_object(F.col("document"))
     return (rule_sets
-            .select("set_id", "set_name", "version", "published_at", "document",
+            .select("set_id", "set_name", "version", "document",
                     strict.kind.alias("doc_kind"))
             .withColumn("doc", F.when(F.col("doc_kind") == "object", F.try_parse_json("document")))
             .withColumn("br", _get(F.col("doc"), "$.businessRules"))
