@@ -39,8 +39,12 @@ WHERE NOT COALESCE(regexp_full_match(substr(amount, 2), '{_AMOUNT_RE}')
                                                          '^[+-]([nN][aA][nN])$', '\\1') AS DOUBLE)), false)
 """
 
-# Reading the export back from CSV gives the table itself.
-CARD_TABLE_SQL = "SELECT * FROM card_transactions"
+# Reading the export back from CSV gives the table, with an empty amount read as null.
+CARD_TABLE_SQL = """
+SELECT user_id, card, year, month, day, time, nullif(amount, '') AS amount, use_chip, merchant_id,
+       merchant_city, merchant_state, zip, mcc, errors, is_fraud
+FROM card_transactions
+"""
 
 CARD_TYPES = {"user_id": "bigint", "card": "int", "year": "int", "month": "int", "day": "int",
               "time": "string", "amount": "string", "use_chip": "string", "merchant_id": "bigint",
