@@ -31,7 +31,7 @@ def with_profile_key(records: DataFrame) -> DataFrame:
 
 
 def lookup_profiles(records: DataFrame, profiles: DataFrame, profile_rows: int | None = None,
-                    keep_value: bool = True) -> DataFrame:
+                    keep_value: bool = True, hot: list | None = None) -> DataFrame:
     """Left lookup of each record's profile by exact key.
 
     ``profiles`` is ``profile_objects(...)``: unique keys, JSON-object values only.  Adds
@@ -40,7 +40,7 @@ def lookup_profiles(records: DataFrame, profiles: DataFrame, profile_rows: int |
     right = profiles.select(F.col("key").alias("_pkey"),
                             *( [F.col("value").alias("profile_value")] if keep_value else []),
                             F.col("fields").alias("prof_fields"))
-    joined = lookup_join(records, right, "profile_key", "_pkey", right_rows=profile_rows)
+    joined = lookup_join(records, right, "profile_key", "_pkey", right_rows=profile_rows, hot=hot)
     return joined.drop("_pkey").withColumn("found", F.col("prof_fields").isNotNull())
 
 
@@ -62,13 +62,13 @@ def lookup_categories(records: DataFrame, snapshot: DataFrame, snapshot_rows: in
 
 def enrich(records: DataFrame, profiles: DataFrame, snapshot: DataFrame, atomic: bool = True,
            profile_rows: int | None = None, snapshot_rows: int | None = None,
-           keep_value: bool = True) -> DataFrame:
+           keep_value: bool = True, hot: list | None = None) -> DataFrame:
     """Records with profile and category attached, and the rule view (``prof``, ``dim_on``).
 
     The profile lookup comes first, as the category key could also come from it; both are left
     joins, so the row count equals the input's.
     """
-    with_profiles = lookup_profiles(with_profile_key(records), profiles, profile_rows, keep_value)
+    with_profiles = lookup_profiles(with_profile_key(records), profiles, profile_rows, keep_value, hot)
     return attach_categories(with_profiles, snapshot, atomic, snapshot_rows)
 
 

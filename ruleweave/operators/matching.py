@@ -272,11 +272,13 @@ def _tested(rule: Rule, typed: bool):
 
 
 def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, carry=()) -> DataFrame:
-    """Same result as ``match_by_expression``, as one broadcast join per rule shape.
+    """Same result as ``match_by_expression``, as a single broadcast equi-join with the rules.
 
-    Equality tests (string ``==`` and numeric ``==``) become join keys together with the topic, so a
-    record only meets the rules whose equality literals it carries; inequalities are checked on
-    the joined pairs.  Each rule table holds at most one row per rule.
+    Rules with the same shape (same fields, operators and literal classes) share a join key made
+    of their equality literals (string ``==`` and numeric ``==``).  Each record is paired with one
+    probe row per shape, carrying its own values of those fields in the same key form, so a record
+    meets only the rules whose equality literals it carries; inequalities are checked on the
+    joined pairs.  The records are read once, and the rule table holds one row per rule.
     """
     spark: SparkSession = enriched.sparkSession
     ops = Operands(rule_set, typed)
@@ -285,30 +287,63 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
         t = _tested(r, typed)
         if t is not None:
             shapes[tuple(x[:4] for x in t)].append((r, t))
+    shape_list = list(shapes)
     probe = ops.add(enriched.filter(F.col("topic").isin(*rule_set.topics())).select(
         *RECORD_KEY, *carry, "rec", "prof", "dim_on", "Category", "Description"))
     probe = probe.select(*RECORD_KEY, *carry, *ops.names.values())
-    parts = []
-    for shape, members in shapes.items():
-        schema = ["_trigger STRING", "rule_idx INT"]
-        for j, (_s, _f, _op, cls) in enumerate(shape):
-            schema.append(f"_l{j} {'STRING' if cls == 'str' else 'DOUBLE'}")
-        rows = [(r.trigger, r.rule_idx, *[(x[5] if x[3] == "str" else x[4]) for x in t])
-                for r, t in members]
-        rules_df = F.broadcast(spark.createDataFrame(rows, ", ".join(schema)))
-        cond = F.col("topic") == F.col("_trigger")
-        for j, (scope, field, op, cls) in enumerate(shape):
-            o = F.col(ops.names[(cls, scope, field)])
-            lit_col = F.col(f"_l{j}")
-            cond = cond & {">": o > lit_col, "<": o < lit_col, "==": o == lit_col,
-                           ">=": o >= lit_col, "<=": o <= lit_col}[op]
-        parts.append(probe.join(rules_df, cond, "inner").select(*RECORD_KEY, *carry, "rule_idx"))
-    if not parts:
+    if not shape_list:
         return probe.select(*RECORD_KEY, *carry, F.lit(None).cast("int").alias("rule_idx")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def key_of(values):
+        # One text form for both sides; null when a value is missing, so it never joins.
+        if not values:
+            return F.lit("")
+        present = values[0].isNotNull()
+        for v in values[1:]:
+            present = present & v.isNotNull()
+        return F.when(present, F.to_json(F.struct(*[v.alias(f"e{i}") for i, v in enumerate(values)])))
+
+    width = max(len(shape) for shape in shape_list)
+    rows = []
+    for s, shape in enumerate(shape_list):
+        for r, t in shapes[shape]:
+            eq_s = [x[5] for x in t if x[2] == "==" and x[3] == "str"]
+            eq_n = [x[4] for x in t if x[2] == "==" and x[3] == "num"]
+            lits = [x[4] for x in t if x[2] != "=="]
+            rows.append((r.trigger, s, r.rule_idx, eq_s, eq_n, lits + [None] * (width - len(lits))))
+    rules_df = spark.createDataFrame(
+        rows, "_trigger STRING, _shape INT, rule_idx INT, _eqs ARRAY<STRING>, _eqn ARRAY<DOUBLE>, "
+              "_lits ARRAY<DOUBLE>")
+    n_str = {s: sum(1 for x in shape if x[2] == "==" and x[3] == "str") for s, shape in enumerate(shape_list)}
+    n_num = {s: sum(1 for x in shape if x[2] == "==" and x[3] == "num") for s, shape in enumerate(shape_list)}
+    rule_key = F.lit(None).cast("string")
+    for s in range(len(shape_list)):
+        vals = ([F.col("_eqs")[i] for i in range(n_str[s])] + [F.col("_eqn")[i] for i in range(n_num[s])])
+        rule_key = F.when(F.col("_shape") == s, key_of(vals)).otherwise(rule_key)
+    rules_df = F.broadcast(rules_df.select("_trigger", "_shape", "rule_idx", "_lits",
+                                           rule_key.alias("_rkey")))
+
+    probe_keys = []
+    residual = F.lit(False)
+    for s, shape in enumerate(shape_list):
+        strs = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "str"]
+        nums = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "num"]
+        probe_keys.append(F.struct(F.lit(s).alias("_s"), key_of(strs + nums).alias("_k")))
+        cond = F.lit(True)
+        j = 0
+        for sc, f, op, c in shape:
+            if op == "==":
+                continue
+            o, lit_col = F.col(ops.names[(c, sc, f)]), F.col("_lits")[j]
+            cond = cond & {">": o > lit_col, "<": o < lit_col, ">=": o >= lit_col, "<=": o <= lit_col}[op]
+            j += 1
+        residual = F.when(F.col("_s") == s, cond).otherwise(residual)
+    exploded = (probe.select("*", F.explode(F.array(*probe_keys)).alias("_p"))
+                .select("*", F.col("_p._s").alias("_s"), F.col("_p._k").alias("_k")).drop("_p")
+                .filter(F.col("_k").isNotNull()))
+    joined = exploded.join(rules_df, (F.col("topic") == F.col("_trigger")) & (F.col("_s") == F.col("_shape"))
+                           & (F.col("_k") == F.col("_rkey")) & F.coalesce(residual, F.lit(False)), "inner")
+    return joined.select(*RECORD_KEY, *carry, "rule_idx")
 
 
 def match_rules(enriched: DataFrame, rule_set: RuleSet, typed: bool = False,

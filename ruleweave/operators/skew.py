@@ -39,6 +39,20 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
     return [r[0] for r in counts.filter(F.col("count") >= threshold).select(key).collect()]
 
 
+def hot_profile_keys(messages: DataFrame, share: float = HOT_KEY_SHARE,
+                     fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
+    """Hot profile keys estimated from a sample of raw payloads.
+
+    Uses the built-in ``get_json_object`` on the sampled messages only, so finding hot keys costs a
+    sampled scan rather than a full decoding pass.  The estimate only decides which keys take the
+    broadcast path; every record is joined either way.
+    """
+    text = F.col("value").cast("string")
+    user = F.coalesce(F.get_json_object(text, "$.User"), F.get_json_object(text, "$[0].User"))
+    keys = messages.sample(fraction=fraction, seed=seed).select(F.concat(F.lit("User"), user).alias("k"))
+    return hot_keys(keys, "k", share=share, fraction=1.0, seed=seed)
+
+
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 right_rows: int | None = None, broadcast_rows: int = LOOKUP_BROADCAST_ROWS,
                 hot: list | None = None) -> DataFrame:

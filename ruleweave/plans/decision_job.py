@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from ruleweave.functions.columns import EMPTY_INPUT, INVALID_SHAPE, MALFORMED, NO_MATCH, format_decision
 from ruleweave.operators.decode import message_records, parse_messages
 from ruleweave.operators.enrich import attach_categories, enrich, with_profile_key
-from ruleweave.operators.matching import Operands, first_matched_rule, match_rules, with_rule_actions
+from ruleweave.operators.matching import (Operands, first_matched_rule, match_rules, matched_rules,
+                                          with_rule_actions)
+from ruleweave.operators.skew import LOOKUP_BROADCAST_ROWS, hot_profile_keys
 from ruleweave.session import work_path
 from ruleweave.sources.dimension import snapshot_once
 from ruleweave.sources.profiles import profile_objects
@@ -52,6 +54,12 @@ class DecisionContext:
     def profiles(self, keep_fields=None) -> DataFrame:
         return profile_objects(self.profile_store, keep_fields)
 
+    def hot_keys(self, messages: DataFrame) -> list:
+        """Hot profile keys, only needed when the store is too large to broadcast."""
+        if self.profile_rows <= LOOKUP_BROADCAST_ROWS or messages.isStreaming:
+            return []
+        return hot_profile_keys(messages)
+
 
 def prepare(spark: SparkSession, rule_sets: DataFrame, dimension: DataFrame,
             profile_store: DataFrame, set_name: str = "core",
@@ -76,7 +84,8 @@ def enriched_records(ctx: DecisionContext, messages: DataFrame, atomic: bool = T
     records = message_records(parsed)
     enriched = enrich(records, ctx.profiles(None if all_fields else ctx.rule_set.fields()),
                       ctx.snapshot, atomic=atomic, profile_rows=ctx.profile_rows,
-                      snapshot_rows=ctx.snapshot_rows, keep_value=keep_value)
+                      snapshot_rows=ctx.snapshot_rows, keep_value=keep_value,
+                      hot=ctx.hot_keys(messages))
     return parsed, enriched
 
 
@@ -107,7 +116,7 @@ def decide(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
     if profile_lookup is None:
         enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot, atomic=atomic,
                           profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
-                          keep_value=False)
+                          keep_value=False, hot=ctx.hot_keys(messages))
     else:
         enriched = attach_categories(profile_lookup(with_profile_key(rows)), ctx.snapshot,
                                      atomic, ctx.snapshot_rows)
@@ -139,6 +148,38 @@ def decide(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
             .select(*DECISION_COLUMNS, *extra))
 
 
+def collect_actions(ctx: DecisionContext, messages: DataFrame) -> DataFrame:
+    """All actions of each message, in record order then rule order, duplicates kept; a message
+    without a match gets its single error or no-match entry.
+
+    One pass: each record carries the array of rules it matches, and one aggregation per message
+    gathers them (a message's list is bounded by its own records times the rules).
+    """
+    parsed = parse_messages(messages, keep_text=False, keep_fields=ctx.fields())
+    keep = ["topic", "partition", "offset", "shape"]
+    rows = (parsed.select(*keep, F.posexplode_outer("records").alias("record_idx", "r"))
+            .select(*keep, F.col("record_idx").cast("int").alias("record_idx"),
+                    F.col("r.fields").alias("rec")))
+    enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot,
+                      profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
+                      keep_value=False, hot=ctx.hot_keys(messages))
+    ops = Operands(ctx.rule_set)
+    decodable = F.col("shape").isin("object", "array") & F.col("record_idx").isNotNull()
+    matched = F.when(decodable, matched_rules(ctx.rule_set, ops))
+    per_record = ops.add(enriched).select(*keep, F.struct("record_idx", matched.alias("m")).alias("x"))
+    per_message = per_record.groupBy(*keep).agg(F.sort_array(F.collect_list("x")).alias("l"))
+    action_of = F.create_map(*[v for r in ctx.rule_set.rules for v in (
+        F.lit(r.rule_idx), F.struct(F.lit(r.trigger).alias("tag"), F.lit(r.message).alias("message")))])
+    found = F.flatten(F.transform("l", lambda x: F.coalesce(x.m, F.array().cast("array<int>"))))
+    actions = F.transform(found, lambda j: action_of[j]) if ctx.rule_set.rules else F.array()
+    single = lambda pair: F.array(F.struct(F.lit(pair[0]).alias("tag"), F.lit(pair[1]).alias("message")))
+    shape = F.col("shape")
+    out = (F.when(shape == "blank", single(EMPTY_INPUT)).when(shape == "scalar", single(INVALID_SHAPE))
+           .when(shape == "malformed", single(MALFORMED))
+           .when(F.size(found) > 0, actions).otherwise(single(NO_MATCH)))
+    return per_message.select(*MESSAGE_KEY, out.alias("actions"))
+
+
 def write_decisions(decisions: DataFrame, path: str) -> DataFrame:
     """Write decisions as a table partitioned by topic; returns it read back."""
     decisions.write.mode("overwrite").partitionBy("topic").parquet(path)

@@ -12,6 +12,7 @@ from ruleweave.operators.enrich import enrich, with_profile_key
 from ruleweave.operators.matching import Operands, matched_rules
 from ruleweave.plans.decision_job import (DECISION_COLUMNS, decide, enriched_records, matches,
                                           write_decisions)
+from ruleweave.plans.decision_job import collect_actions as collect_message_actions
 from ruleweave.plans.enrichment_jobs import context
 from ruleweave.session import work_path
 
@@ -101,11 +102,7 @@ def _match_frame(spark: SparkSession, folder: str, carry=()):
 
 def collect_actions(spark: SparkSession, folder: str) -> DataFrame:
     t, ctx = context(spark, folder)
-    parsed = parse_messages(t.topic_messages, keep_text=False, keep_fields=ctx.fields())
-    e = enrich(message_records(parsed), ctx.profiles(ctx.rule_set.fields()), ctx.snapshot,
-               profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows, keep_value=False)
-    m = matches(ctx, e)
-    return dec.collect_actions(parsed, m)
+    return collect_message_actions(ctx, t.topic_messages)
 
 
 def no_match_default(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +114,7 @@ def no_match_default(spark: SparkSession, folder: str) -> DataFrame:
 def rule_hit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per active rule: matched records, messages it decided, distinct customers reached."""
     ctx, _, m = _match_frame(spark, folder, carry=("profile_key",))
+    m = m.checkpoint(eager=True)          # feeds two aggregations; decode the input once
     hits = (m.groupBy("rule_idx")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("profile_key").alias("users")))

@@ -39,3 +39,14 @@ def test_decision_plan_shape(spark):
     assert plan.count("ArrowEvalPython") == 2          # payload decoder + profile decoder
     assert "BatchEvalPython" not in plan               # no row-at-a-time Python
     assert "SortAggregate" not in plan
+
+
+def test_large_store_path_gives_same_decisions(spark):
+    folder = data_dir("sf0.001")
+    t, ctx = context(spark, folder)
+    small = sorted(map(tuple, decide(ctx, t.topic_messages).collect()), key=str)
+    ctx.profile_rows = 10 ** 9      # too large to broadcast: hot keys split off, the rest shuffled
+    hot = ctx.hot_keys(t.topic_messages)
+    assert "User1" in hot           # the table's busiest customer
+    large = sorted(map(tuple, decide(ctx, t.topic_messages).collect()), key=str)
+    assert large == small
