@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import profile_key
-from ruleweave.operators.skew import lookup_join
+from ruleweave.operators.skew import FULL_VALUE_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, lookup_join
 
 CATEGORY_FIELDS = ("Category", "Description")
 RECORD_KEY = ["topic", "partition", "offset", "record_idx"]
@@ -40,7 +40,9 @@ def lookup_profiles(records: DataFrame, profiles: DataFrame, profile_rows: int |
     right = profiles.select(F.col("key").alias("_pkey"),
                             *( [F.col("value").alias("profile_value")] if keep_value else []),
                             F.col("fields").alias("prof_fields"))
-    joined = lookup_join(records, right, "profile_key", "_pkey", right_rows=profile_rows, hot=hot)
+    limit = FULL_VALUE_BROADCAST_ROWS if keep_value else LOOKUP_BROADCAST_ROWS
+    joined = lookup_join(records, right, "profile_key", "_pkey", right_rows=profile_rows,
+                         broadcast_rows=limit, hot=hot)
     return joined.drop("_pkey").withColumn("found", F.col("prof_fields").isNotNull())
 
 

@@ -17,8 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are broadcast whole.
-LOOKUP_BROADCAST_ROWS = 1_000_000
+# Lookup sides up to this many rows are broadcast whole.  Profiles are broadcast as a key and a
+# field map pruned to the fields rules test (about 100 bytes a row, so at most ~20 MB); when the
+# whole value text is carried, a tenth of that.
+LOOKUP_BROADCAST_ROWS = 200_000
+FULL_VALUE_BROADCAST_ROWS = 20_000
 # A key is hot when it holds at least this share of the sampled probing rows.
 HOT_KEY_SHARE = 0.01
 SAMPLE_FRACTION = 0.05

@@ -26,7 +26,7 @@ from ruleweave.operators.decode import message_records, parse_messages
 from ruleweave.operators.enrich import attach_categories, enrich, with_profile_key
 from ruleweave.operators.matching import (Operands, first_matched_rule, match_rules, matched_rules,
                                           with_rule_actions)
-from ruleweave.operators.skew import LOOKUP_BROADCAST_ROWS, hot_profile_keys
+from ruleweave.operators.skew import FULL_VALUE_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, hot_profile_keys
 from ruleweave.session import work_path
 from ruleweave.sources.dimension import snapshot_once
 from ruleweave.sources.profiles import profile_objects
@@ -54,9 +54,10 @@ class DecisionContext:
     def profiles(self, keep_fields=None) -> DataFrame:
         return profile_objects(self.profile_store, keep_fields)
 
-    def hot_keys(self, messages: DataFrame) -> list:
+    def hot_keys(self, messages: DataFrame, keep_value: bool = False) -> list:
         """Hot profile keys, only needed when the store is too large to broadcast."""
-        if self.profile_rows <= LOOKUP_BROADCAST_ROWS or messages.isStreaming:
+        limit = FULL_VALUE_BROADCAST_ROWS if keep_value else LOOKUP_BROADCAST_ROWS
+        if self.profile_rows <= limit or messages.isStreaming:
             return []
         return hot_profile_keys(messages)
 
@@ -85,7 +86,7 @@ def enriched_records(ctx: DecisionContext, messages: DataFrame, atomic: bool = T
     enriched = enrich(records, ctx.profiles(None if all_fields else ctx.rule_set.fields()),
                       ctx.snapshot, atomic=atomic, profile_rows=ctx.profile_rows,
                       snapshot_rows=ctx.snapshot_rows, keep_value=keep_value,
-                      hot=ctx.hot_keys(messages))
+                      hot=ctx.hot_keys(messages, keep_value))
     return parsed, enriched
 
 

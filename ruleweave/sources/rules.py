@@ -58,11 +58,12 @@ def _text_if_string(v: Column) -> Column:
     return F.when(variant_kind(v) == "string", _get(v, "$", "string"))
 
 
-def _parsed(rule_sets: DataFrame) -> DataFrame:
-    strict = decode_object(F.col("document"))
+def _parsed(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
+    # The strict JSON check runs in the decoder; a set already validated needs only Spark's parser.
+    strict = F.lit("object") if assume_valid else decode_object(F.col("document")).kind
     return (rule_sets
             .select("set_id", "set_name", "version", "document",
-                    strict.kind.alias("doc_kind"))
+                    strict.alias("doc_kind"))
             .withColumn("doc", F.when(F.col("doc_kind") == "object", F.try_parse_json("document")))
             .withColumn("br", _get(F.col("doc"), "$.businessRules"))
             .withColumn("rules_arr", _get(F.col("doc"), "$.businessRules", "array<variant>")))
@@ -95,7 +96,7 @@ def validate_rule_sets(rule_sets: DataFrame) -> DataFrame:
 
 
 def _valid_rules(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
-    parsed = _parsed(rule_sets)
+    parsed = _parsed(rule_sets, assume_valid)
     if not assume_valid:
         valid = validate_rule_sets(rule_sets).filter("valid").select("set_id")
         parsed = parsed.join(valid, "set_id", "left_semi")
