@@ -2,7 +2,7 @@
 
 Two modes:
 
-* ``atomic=True`` (default, the reference behaviour): the profile and the category are attached
+* ``atomic=True`` (default): the profile and the category are attached
   as one unit.  A record without a usable profile passes through unenriched, so its category is
   not attached either, even when the code would match.
 * ``atomic=False``: the two lookups are independent.
