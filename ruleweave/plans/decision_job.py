@@ -181,6 +181,12 @@ def collect_actions(ctx: DecisionContext, messages: DataFrame) -> DataFrame:
     return per_message.select(*MESSAGE_KEY, out.alias("actions"))
 
 
+def decider(ctx: DecisionContext, atomic: bool = True, typed: bool = False):
+    """The decision step as a DataFrame-to-DataFrame function, for ``messages.transform(...)``;
+    configured once by topic rules, dimension and profile source."""
+    return lambda messages: decide(ctx, messages, atomic=atomic, typed=typed)
+
+
 def write_decisions(decisions: DataFrame, path: str) -> DataFrame:
     """Write decisions as a table partitioned by topic; returns it read back."""
     decisions.write.mode("overwrite").partitionBy("topic").parquet(path)

@@ -50,3 +50,12 @@ def test_large_store_path_gives_same_decisions(spark):
     assert "User1" in hot           # the table's busiest customer
     large = sorted(map(tuple, decide(ctx, t.topic_messages).collect()), key=str)
     assert large == small
+
+
+def test_decider_transform_equals_decide(spark):
+    from ruleweave.plans.decision_job import decider
+    folder = data_dir("odd")
+    t, ctx = context(spark, folder)
+    a = sorted(map(tuple, t.topic_messages.transform(decider(ctx)).collect()), key=str)
+    b = sorted(map(tuple, decide(ctx, t.topic_messages).collect()), key=str)
+    assert a == b
