@@ -55,7 +55,11 @@ def _get(v: Column, path: str, type_: str = "variant") -> Column:
 
 
 def _text_if_string(v: Column) -> Column:
-    return F.when(variant_kind(v) == "string", _get(v, "$", "string"))
+    return F.when(F.schema_of_variant(v) == "STRING", _get(v, "$", "string"))
+
+
+def _is_object(v: Column) -> Column:
+    return F.schema_of_variant(v).startswith("OBJECT")
 
 
 def _parsed(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
@@ -77,8 +81,8 @@ def validate_rule_sets(rule_sets: DataFrame) -> DataFrame:
     """
     p = _parsed(rule_sets)
     rules = F.col("rules_arr")
-    not_object = F.exists(rules, lambda r: variant_kind(r) != "object")
-    null_action = F.exists(rules, lambda r: F.coalesce(variant_kind(_get(r, "$.action")) == "null",
+    not_object = F.exists(rules, lambda r: ~_is_object(r))
+    null_action = F.exists(rules, lambda r: F.coalesce(F.is_variant_null(_get(r, "$.action")),
                                                        F.lit(False)))
     reason = (F.when(F.col("doc_kind").isNull(), F.lit("document is null"))
               .when(F.col("doc_kind") == "malformed", F.lit("document is not valid JSON"))
@@ -109,7 +113,7 @@ def _list_state(rule: Column, scope: str):
     raw = _get(rule, f"$.{scope}")
     arr = _get(rule, f"$.{scope}", "array<variant>")
     count = F.when(raw.isNull(), F.lit(0)).when(arr.isNotNull(), F.size(arr))
-    ok = (raw.isNull() | (arr.isNotNull() & ~F.exists(arr, lambda e: variant_kind(e) != "object")))
+    ok = (raw.isNull() | (arr.isNotNull() & ~F.exists(arr, lambda e: ~_is_object(e))))
     return count.cast("int"), F.coalesce(ok, F.lit(False))
 
 
