@@ -50,6 +50,10 @@ NAME = re.compile(r"\b(?:(?P<title>" + "|".join(sorted(TITLES["m"] + TITLES["f"]
                   + r")\.? (?P<titled>[^\W\d_a-zа-яα-ω][^\W\d_]+(?: [^\W\d_a-zа-яα-ω][^\W\d_]+)?)"
                   r"|(?P<known>(?:" + "|".join(GIVEN_OF) + r") [^\W\d_a-zа-яα-ω][^\W\d_]+))\b")
 
+# What every text with such data holds, found quickly: most texts need no closer look.
+HINTS = {"email": re.compile("@"), "name": re.compile("|".join(TITLES["m"] + TITLES["f"] + list(GIVEN_OF)))}
+NUMBERS = re.compile(r"\d[\d .()-]{5,}\d")
+
 # Letters that replace each other: by case, and vowels apart from the rest so that names can be read.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
@@ -136,10 +140,11 @@ def surrogate(kind: str, text: str, key: bytes, gender: str | None = None) -> tu
 def entities_of(text: str) -> list[tuple[int, int, str, str | None]]:
     """Places (start, end), kind and gender of personal data; where two overlap, the first stays."""
     found = []
+    numbers = NUMBERS.search(text)
     for order, (kind, pattern) in enumerate(PATTERNS.items()):
-        if kind != "email" or "@" in text:
+        if HINTS[kind].search(text) if kind in HINTS else numbers:
             found += [(m.start(), m.end(), order, kind, None) for m in pattern.finditer(text)]
-    for m in NAME.finditer(text):
+    for m in NAME.finditer(text) if HINTS["name"].search(text) else ():
         part = "titled" if m["titled"] else "known"
         gender = ("m" if m["title"] in TITLES["m"] else "f") if m["title"] else GIVEN_OF[m["known"].split(" ")[0]][1]
         found.append((m.start(part), m.end(part), len(PATTERNS), "name", gender))
