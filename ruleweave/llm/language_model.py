@@ -32,7 +32,7 @@ CONTEXTS = SYMBOLS ** 3
 BUCKETS = 8_192                 # rows of weights that features are hashed to
 FREQUENT_WORDS = 500_000        # words whose counts every task holds; the others are joined
 ROUNDS = 8                      # gradient updates
-GRADIENT_PARTS = 8              # tasks of a round; each returns one gradient
+GRADIENT_TASKS = 8              # tasks of a round; each returns one gradient
 SMOOTHING = 0.1
 SLICE_BYTES = 2_000_000
 
@@ -207,7 +207,7 @@ def train(sequences: DataFrame) -> np.ndarray:
     A weight's gradient is how often its feature and class met, less how often the model expects
     them to; dividing by the larger of the two gives steps of a fitting size.
     """
-    parts = saved(sequences.repartition(GRADIENT_PARTS, F.floor(F.col("code") / CLASSES)))
+    parts = saved(sequences.repartition(GRADIENT_TASKS, F.floor(F.col("code") / CLASSES))).coalesce(GRADIENT_TASKS)
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
 
     def sums(weights: np.ndarray | None):
@@ -228,7 +228,7 @@ def train(sequences: DataFrame) -> np.ndarray:
                     for i in range(features.shape[1]):
                         add_rows(total, features[:, i], seen)
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], names=["total"])
-        # GRADIENT_PARTS rows of two megabytes each.
+        # At most GRADIENT_TASKS rows of two megabytes each.
         found = parts.mapInArrow(run, "total binary").collect()
         return sum(np.frombuffer(r.total, np.float32).reshape(BUCKETS, CLASSES).astype(np.float64) for r in found)
 
