@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -168,12 +169,12 @@ def decode(tokens: DataFrame, tokenizer_path: str | None = None, ids_col: str =
     """Add ``decoded_text`` to rows that hold token ids; null ids decode to an empty text."""
     path = tokenizer_path or default_tokenizer()
 
-    def run(series):
+    def run(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = worker_codec(path)
         for ids in series:
             yield pd.Series(codec.decode_all([np.zeros(0, int) if x is None else np.asarray(x) for x in ids]))
 
-    return tokens.withColumn("decoded_text", F.pandas_udf(run, "string", F.PandasUDFType.SCALAR_ITER)(ids_col))
+    return tokens.withColumn("decoded_text", F.pandas_udf(run, "string")(ids_col))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

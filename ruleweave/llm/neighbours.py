@@ -60,8 +60,7 @@ def grow(sample: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> Tree:
             todo += [(rows[~side], (here, 0)), (rows[side], (here, 1))]
         if parent:
             children[parent[0]][parent[1]] = here
-    d = sample.shape[1] if sample.ndim == 2 else 0
-    return Tree(np.array(planes).reshape(-1, d), np.array(offsets), np.array(children).reshape(-1, 2), leaves)
+    return Tree(np.array(planes).reshape(-1, max(1, sample.shape[1])), np.array(offsets), np.array(children).reshape(-1, 2), leaves)
 
 
 def split(rows: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, float] | None:

@@ -25,7 +25,7 @@ STRONG = [
     ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
 ]
 WEAK = [
-    ("identifier", r"""(?i)\b(?:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, SHORTEST_PART),
+    ("identifier", r"""(?i)\b(?:user(?:name|_?id)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, SHORTEST_PART),
     ("endpoint", r"""(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]{3,}""", 0, SHORTEST_PART),
     ("bare", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
 ]
