@@ -52,7 +52,3 @@ def route_key(line: Column | str) -> Column:
     """Text before the first comma of a decision line, with white space removed at both ends."""
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_replace(F.substring_index(c, ",", 1), r"(?U)^\s+|\s+$", "")
-
-
-def decision_struct(pair: tuple[str, str]) -> Column:
-    return F.struct(F.lit(pair[0]).alias("tag"), F.lit(pair[1]).alias("message"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import sys
 from functools import lru_cache
 
@@ -71,6 +72,7 @@ def _text_of(raw) -> str | None:
 
 def decode_json(text: str):
     """Decode one complete JSON value; raises ``ValueError`` on anything else."""
+    sys.set_int_max_str_digits(0)  # JSON numbers may have any number of digits
     return json.loads(text.strip(WHITE_SPACE))
 
 
@@ -94,13 +96,22 @@ def _as_float(value: int) -> float:
     try:
         return float(value)
     except OverflowError:
-        return math.copysign(math.inf, value)
+        return math.inf if value > 0 else -math.inf
+
+
+# Halves of surrogate pairs that stand alone: JSON may escape them, but UTF-8 can't hold them.
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str) -> str:
+    """The text with a replacement character for each lone surrogate."""
+    return text if text.isascii() else LONE_SURROGATE.sub("\ufffd", text)
 
 
 def _field(value) -> dict:
     kind = json_kind(value)
     if kind == "string":
-        return {"kind": kind, "txt": value, "num": None}
+        return {"kind": kind, "txt": _storable(value), "num": None}
     if kind == "integer":
         return {"kind": kind, "txt": str(value), "num": _as_float(value)}
     if kind == "boolean":
@@ -112,13 +123,15 @@ def _field(value) -> dict:
 
 def _fields(obj: dict, keep) -> dict:
     if keep is None:
-        return {k: _field(v) for k, v in obj.items()}
+        return {_storable(k): _field(v) for k, v in obj.items()}
     return {k: _field(v) for k, v in obj.items() if k in keep}
 
 
 def record_text(value) -> str:
-    """Canonical JSON text of a decoded value (``NaN`` and infinities kept as literals)."""
-    return json.dumps(value, ensure_ascii=False, allow_nan=True)
+    """Canonical JSON text of a decoded value (``NaN`` and infinities kept as literals, lone
+    surrogates kept escaped)."""
+    text = json.dumps(value, ensure_ascii=False, allow_nan=True)
+    return text if text.isascii() else LONE_SURROGATE.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
 
 
 def classify_payload(raw, keep_text: bool = True, keep_fields=None):
@@ -222,7 +235,7 @@ def split_file(content: str | None, json_lines: bool):
         return False, "no content", None
     if json_lines:
         out = []
-        for n, line in enumerate(content.splitlines()):
+        for n, line in enumerate(content.split("\n")):
             if not line.strip(WHITE_SPACE):
                 continue
             try:

@@ -271,7 +271,8 @@ def _tested(rule: Rule, typed: bool):
     return out
 
 
-def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, carry=()) -> DataFrame:
+def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, carry=(),
+                  keep_all: bool = False) -> DataFrame:
     """Same result as ``match_by_expression``, as a single broadcast equi-join with the rules.
 
     Rules with the same shape (same fields, operators and literal classes) share a join key made
@@ -279,6 +280,9 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
     probe row per shape, carrying its own values of those fields in the same key form, so a record
     meets only the rules whose equality literals it carries; inequalities are checked on the
     joined pairs.  The records are read once, and the rule table holds one row per rule.
+
+    With ``keep_all``, records without a match stay, with null in ``rule_idx``; a record may then
+    have several such rows.
     """
     spark: SparkSession = enriched.sparkSession
     ops = Operands(rule_set, typed)
@@ -288,16 +292,18 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
         if t is not None:
             shapes[tuple(x[:4] for x in t)].append((r, t))
     shape_list = list(shapes)
-    probe = ops.add(enriched.filter(F.col("topic").isin(*rule_set.topics())).select(
-        *RECORD_KEY, *carry, "rec", "prof", "dim_on", "Category", "Description"))
+    read = enriched if keep_all else enriched.filter(F.col("topic").isin(*rule_set.topics()))
+    probe = ops.add(read.select(*RECORD_KEY, *carry, "rec", "prof", "dim_on", "Category", "Description"))
     probe = probe.select(*RECORD_KEY, *carry, *ops.names.values())
     if not shape_list:
-        return probe.select(*RECORD_KEY, *carry, F.lit(None).cast("int").alias("rule_idx")).limit(0)
+        return probe.select(*RECORD_KEY, *carry, F.lit(None).cast("int").alias("rule_idx")).filter(F.lit(keep_all))
 
-    def key_of(values):
+    def key_of(values, n_text):
         # One text form for both sides; null when a value is missing, so it never joins.
         if not values:
             return F.lit("")
+        values = [F.when(v == 0, F.lit(0.0)).otherwise(v) if i >= n_text else v    # -0.0 equals 0.0
+                  for i, v in enumerate(values)]
         present = values[0].isNotNull()
         for v in values[1:]:
             present = present & v.isNotNull()
@@ -319,7 +325,7 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
     rule_key = F.lit(None).cast("string")
     for s in range(len(shape_list)):
         vals = ([F.col("_eqs")[i] for i in range(n_str[s])] + [F.col("_eqn")[i] for i in range(n_num[s])])
-        rule_key = F.when(F.col("_shape") == s, key_of(vals)).otherwise(rule_key)
+        rule_key = F.when(F.col("_shape") == s, key_of(vals, n_str[s])).otherwise(rule_key)
     rules_df = F.broadcast(rules_df.select("_trigger", "_shape", "rule_idx", "_lits",
                                            rule_key.alias("_rkey")))
 
@@ -328,7 +334,7 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
     for s, shape in enumerate(shape_list):
         strs = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "str"]
         nums = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "num"]
-        probe_keys.append(F.struct(F.lit(s).alias("_s"), key_of(strs + nums).alias("_k")))
+        probe_keys.append(F.struct(F.lit(s).alias("_s"), key_of(strs + nums, len(strs)).alias("_k")))
         cond = F.lit(True)
         j = 0
         for sc, f, op, c in shape:
@@ -340,9 +346,10 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
         residual = F.when(F.col("_s") == s, cond).otherwise(residual)
     exploded = (probe.select("*", F.explode(F.array(*probe_keys)).alias("_p"))
                 .select("*", F.col("_p._s").alias("_s"), F.col("_p._k").alias("_k")).drop("_p")
-                .filter(F.col("_k").isNotNull()))
+                .filter(F.col("_k").isNotNull() | F.lit(keep_all)))
     joined = exploded.join(rules_df, (F.col("topic") == F.col("_trigger")) & (F.col("_s") == F.col("_shape"))
-                           & (F.col("_k") == F.col("_rkey")) & F.coalesce(residual, F.lit(False)), "inner")
+                           & (F.col("_k") == F.col("_rkey")) & F.coalesce(residual, F.lit(False)),
+                           "left" if keep_all else "inner")
     return joined.select(*RECORD_KEY, *carry, "rule_idx")
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import EMPTY_INPUT, INVALID_SHAPE, MALFORMED, NO_MATCH, format_decision
 from ruleweave.operators.decode import message_records, parse_messages
-from ruleweave.operators.enrich import attach_categories, enrich, with_profile_key
-from ruleweave.operators.matching import (Operands, first_matched_rule, match_rules, matched_rules,
-                                          with_rule_actions)
+from ruleweave.operators.enrich import RECORD_KEY, attach_categories, enrich, with_profile_key
+from ruleweave.operators.matching import (EXPRESSION_FORM_MAX_RULES, Operands, first_matched_rule,
+                                          match_by_join, match_rules, matched_rules, with_rule_actions)
 from ruleweave.operators.skew import FULL_VALUE_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, hot_profile_keys
 from ruleweave.session import work_path
 from ruleweave.sources.dimension import snapshot_once
@@ -121,10 +121,15 @@ def decide(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
     else:
         enriched = attach_categories(profile_lookup(with_profile_key(rows)), ctx.snapshot,
                                      atomic, ctx.snapshot_rows)
-    ops = Operands(ctx.rule_set, typed)
-    enriched = ops.add(enriched)
     decodable = F.col("shape").isin("object", "array") & F.col("record_idx").isNotNull()
-    first = F.when(decodable, first_matched_rule(ctx.rule_set, ops))
+    if len(ctx.rule_set.rules) > EXPRESSION_FORM_MAX_RULES:
+        carry = [c for c in [*keep, "payload"] if c not in RECORD_KEY]
+        enriched = match_by_join(enriched, ctx.rule_set, typed, carry, keep_all=True)
+        first = F.when(decodable, F.col("rule_idx"))
+    else:
+        ops = Operands(ctx.rule_set, typed)
+        enriched = ops.add(enriched)
+        first = F.when(decodable, first_matched_rule(ctx.rule_set, ops))
     # (record_idx, rule_idx) packed into one long, so the per-message minimum is a fixed-width
     # hash aggregate; shape and payload are constant per message and ride along as group keys.
     packed = (F.col("record_idx").cast("long") * F.lit(RULE_SLOTS) + first.cast("long"))
@@ -164,10 +169,15 @@ def collect_actions(ctx: DecisionContext, messages: DataFrame) -> DataFrame:
     enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot,
                       profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
                       keep_value=False, hot=ctx.hot_keys(messages))
-    ops = Operands(ctx.rule_set)
     decodable = F.col("shape").isin("object", "array") & F.col("record_idx").isNotNull()
-    matched = F.when(decodable, matched_rules(ctx.rule_set, ops))
-    per_record = ops.add(enriched).select(*keep, F.struct("record_idx", matched.alias("m")).alias("x"))
+    if len(ctx.rule_set.rules) > EXPRESSION_FORM_MAX_RULES:
+        enriched = match_by_join(enriched, ctx.rule_set, carry=["shape"], keep_all=True)
+        matched = F.when(decodable & F.col("rule_idx").isNotNull(), F.array("rule_idx"))
+    else:
+        ops = Operands(ctx.rule_set)
+        enriched = ops.add(enriched)
+        matched = F.when(decodable, matched_rules(ctx.rule_set, ops))
+    per_record = enriched.select(*keep, F.struct("record_idx", matched.alias("m")).alias("x"))
     per_message = per_record.groupBy(*keep).agg(F.sort_array(F.collect_list("x")).alias("l"))
     action_of = F.create_map(*[v for r in ctx.rule_set.rules for v in (
         F.lit(r.rule_idx), F.struct(F.lit(r.trigger).alias("tag"), F.lit(r.message).alias("message")))])
@@ -190,7 +200,7 @@ def decider(ctx: DecisionContext, atomic: bool = True, typed: bool = False):
 def write_decisions(decisions: DataFrame, path: str) -> DataFrame:
     """Write decisions as a table partitioned by topic; returns it read back."""
     decisions.write.mode("overwrite").partitionBy("topic").parquet(path)
-    return decisions.sparkSession.read.parquet(path)
+    return decisions.sparkSession.read.schema(decisions.schema).parquet(path)  # topics stay text
 
 
 def run_decision_job(spark: SparkSession, messages: DataFrame, profile_store: DataFrame,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import route_key as route_key_col
-from ruleweave.operators import decisions as dec
 from ruleweave.operators.decode import message_records, parse_messages
 from ruleweave.operators.enrich import enrich, with_profile_key
 from ruleweave.operators.matching import Operands, matched_rules

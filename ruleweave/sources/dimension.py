@@ -34,12 +34,6 @@ def snapshot_once(dimension: DataFrame, key: str = "MCC", order: str = "row_id")
     return snap, snap.count()
 
 
-def sized_for_broadcast(df: DataFrame, rows: int, limit: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint a side whose row count is known and under ``limit``; otherwise leave it to
-    a shuffle join."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV file with a header, double-quoted where needed, nulls as empty fields."""
     (df.coalesce(1).write.mode("overwrite")

@@ -7,6 +7,8 @@ order within a file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from ruleweave.operators.decode import spread
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Whole files of a landing folder as ``(path, modified_at, content)`` rows."""
+    """Whole files of a landing folder as ``(path, modified_at, content)`` rows; paths start with
+    the landing folder's own name, so the topic is their second segment."""
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
            .option("pathGlobFilter", "*.json*").load(path))
-    return raw.select("path", F.col("modificationTime").alias("modified_at"),
+    root = re.escape(path.rstrip("/").rpartition("/")[2])
+    within = F.regexp_extract("path", f"/({root}/.*)$", 1)
+    return raw.select(within.alias("path"), F.col("modificationTime").alias("modified_at"),
                       F.col("content").cast("string").alias("content"))
 
 

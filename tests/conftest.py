@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -8,11 +7,6 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_dir(scale: str) -> str:
-    """A folder of input tables under ``TEST_DATA_DIR`` (``sf0.001``, ``sf0.01``, ``odd``...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from ruleweave.session import build_session

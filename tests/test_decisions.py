@@ -4,8 +4,10 @@ import duckdb
 import pytest
 
 from brute_force import load_model, messages
-from conftest import data_dir
+from table_folders import data_dir
 from ruleweave.plans import decision_reports, matching_jobs
+from ruleweave.plans.decision_job import collect_actions, decide
+from ruleweave.plans.enrichment_jobs import context
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -65,3 +67,16 @@ def test_bulk_rules_match_model(spark):
            for r in matching_jobs.match_rules_bulk(spark, folder).collect()}
     want = {(t, p, o, i, j) for t, p, o, text in messages(con, folder) for i, j in model.matches(t, text)}
     assert got == want
+
+
+def test_bulk_decisions_match_model(spark):
+    folder = data_dir("odd")
+    con = duckdb.connect()
+    model = load_model(con, folder, "bulk")
+    t, ctx = context(spark, folder, set_name="bulk")
+    got = {(r.topic, r.partition, r.offset): (r.tag, r.message) for r in decide(ctx, t.topic_messages).collect()}
+    actions = {(r.topic, r.partition, r.offset): [tuple(a) for a in r.actions]
+               for r in collect_actions(ctx, t.topic_messages).collect()}
+    for t, p, o, text in messages(con, folder):
+        assert got[t, p, o] == model.decision(t, text) == actions[t, p, o][0], text
+        assert len(actions[t, p, o]) == max(1, len(list(model.matches(t, text))))

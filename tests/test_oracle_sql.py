@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from oracle import multiset, run_sql
 from ruleweave.plans import card_jobs, enrichment_jobs, message_jobs, profile_jobs
 

@@ -1,6 +1,6 @@
 """Streams give the batch result; plans keep Python to the decoder and avoid pairwise joins."""
 
-from conftest import data_dir
+from table_folders import data_dir
 from ruleweave.plans import decision_reports
 from ruleweave.plans.enrichment_jobs import context
 from ruleweave.plans.decision_job import decide
@@ -59,3 +59,16 @@ def test_decider_transform_equals_decide(spark):
     a = sorted(map(tuple, t.topic_messages.transform(decider(ctx)).collect()), key=str)
     b = sorted(map(tuple, decide(ctx, t.topic_messages).collect()), key=str)
     assert a == b
+
+
+def test_streams_read_a_table_of_several_files(spark, tmp_path):
+    folder = data_dir("odd")
+    for name in ("profile_store", "profile_updates", "merchant_categories", "rule_sets", "topic_messages"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        (table.repartition(3) if name == "topic_messages" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    batch = _rows(decision_reports.decision_job(spark, folder))
+    assert _rows(stream_jobs.decision_stream(spark, str(tmp_path))) == batch
+    assert stream_jobs.topic_stream_scan(spark, str(tmp_path)).count() == len(batch)
+    assert stream_jobs.decision_stream_profile_refresh(spark, str(tmp_path)).count() == len(batch)
+    counts = _rows(stream_jobs.stream_rule_hit_counts(spark, str(tmp_path)))
+    assert counts == _rows(stream_jobs.stream_rule_hit_counts(spark, folder))

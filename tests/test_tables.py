@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import WS, load_model, messages, parse, profile_key, profile_object
-from conftest import data_dir
+from table_folders import data_dir
 from ruleweave.operators.skew import lookup_join
 from ruleweave.plans import (card_jobs, decision_reports, enrichment_jobs, message_jobs, profile_jobs,
                              publish_jobs)
@@ -138,7 +138,7 @@ def test_landed_files(spark, folder):
     for path, content in files:
         try:
             if path.endswith(".jsonl"):
-                recs = [json.loads(l.strip(WS)) for l in content.splitlines() if l.strip(WS)]
+                recs = [json.loads(l.strip(WS)) for l in content.split("\n") if l.strip(WS)]
             else:
                 v = json.loads(content.strip(WS))
                 recs = v if isinstance(v, list) else None
