@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("card_transactions", "topic_messages", "profile_store", "profile_updates",
+TABLES = ("card_transactions", "topic_messages", "decision_log", "profile_store", "profile_updates",
           "transaction_files", "merchant_categories", "rule_sets")
 
 
