@@ -218,6 +218,29 @@ def decode_object(value: Column | str, keep_fields: frozenset | set | None = Non
     return _object_udf(keep)(value)
 
 
+def _finite(value):
+    """The value with the largest double in place of numbers that JSON can't write."""
+    if isinstance(value, float) and not math.isfinite(value):
+        return -sys.float_info.max if value < 0 else sys.float_info.max
+    if isinstance(value, dict):
+        return {k: _finite(v) for k, v in value.items()}
+    return [_finite(v) for v in value] if isinstance(value, list) else value
+
+
+@F.pandas_udf(T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())]))
+def plain_json(values: pd.Series) -> pd.DataFrame:
+    """The JSON kind of a text, as in ``decode_object``, and the same value in a form that Spark's own
+    parser reads: each key once, the last of repeated ones, and no ``NaN`` or infinities."""
+    rows = []
+    for text in values:
+        try:
+            value = None if text is None else decode_json(text)
+            rows.append((None, None) if text is None else (json_kind(value), json.dumps(_finite(value))))
+        except (ValueError, RecursionError):
+            rows.append(("malformed", None))
+    return pd.DataFrame(rows, columns=["kind", "text"], dtype=object)
+
+
 FILE_TYPE = T.StructType([
     T.StructField("readable", T.BooleanType()),
     T.StructField("reason", T.StringType()),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ruleweave.functions.columns import profile_key
 from ruleweave.operators.skew import FULL_VALUE_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, lookup_join
@@ -47,37 +48,44 @@ def lookup_profiles(records: DataFrame, profiles: DataFrame, profile_rows: int |
 
 
 def lookup_categories(records: DataFrame, snapshot: DataFrame, snapshot_rows: int | None = None,
-                      broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Left lookup of the category row by the record's integer ``MCC`` field.
+                      broadcast_rows: int = 2_000_000, join_column: str = "MCC") -> DataFrame:
+    """Left lookup of the category row by the field ``join_column``.
 
-    ``snapshot`` has one row per code (``category_snapshot``), so records never multiply.  Adds
-    ``MCC``, ``Category``, ``Description`` and ``cat_row_id``.
+    The field is the record's own or, where it has none, its profile's.  JSON integers are compared
+    with a dimension column of whole numbers, JSON strings with any other, exactly.  ``snapshot``
+    has one row per code (``category_snapshot``), so records never multiply.  Adds the join column,
+    ``Category``, ``Description`` and ``cat_row_id``.
     """
-    mcc = F.col("rec")["MCC"]
-    recs = records.withColumn("MCC", F.when(mcc.kind == "integer", mcc.txt.try_cast("int")))
-    right = snapshot.select(F.col("MCC").alias("_mcc"), "Category", "Description",
+    field = F.col("rec")[join_column]
+    if "prof_fields" in records.columns:
+        field = F.coalesce(field, F.col("prof_fields")[join_column])
+    code_type = snapshot.schema[join_column].dataType
+    code = (F.when(field.kind == "integer", field.txt.try_cast(code_type)) if isinstance(code_type, T.IntegralType)
+            else F.when(field.kind == "string", field.txt))
+    recs = records.withColumn(join_column, code)
+    right = snapshot.select(F.col(join_column).alias("_code"), "Category", "Description",
                             F.col("row_id").alias("cat_row_id"))
     if snapshot_rows is not None and snapshot_rows <= broadcast_rows:
         right = F.broadcast(right)
-    return recs.join(right, F.col("MCC") == F.col("_mcc"), "left").drop("_mcc")
+    return recs.join(right, F.col(join_column) == F.col("_code"), "left").drop("_code")
 
 
 def enrich(records: DataFrame, profiles: DataFrame, snapshot: DataFrame, atomic: bool = True,
            profile_rows: int | None = None, snapshot_rows: int | None = None,
-           keep_value: bool = True, hot: list | None = None) -> DataFrame:
+           keep_value: bool = True, hot: list | None = None, join_column: str = "MCC") -> DataFrame:
     """Records with profile and category attached, and the rule view (``prof``, ``dim_on``).
 
-    The profile lookup comes first, as the category key could also come from it; both are left
+    The profile lookup comes first, as the join column can also come from it; both are left
     joins, so the row count equals the input's.
     """
     with_profiles = lookup_profiles(with_profile_key(records), profiles, profile_rows, keep_value, hot)
-    return attach_categories(with_profiles, snapshot, atomic, snapshot_rows)
+    return attach_categories(with_profiles, snapshot, atomic, snapshot_rows, join_column)
 
 
 def attach_categories(with_profiles: DataFrame, snapshot: DataFrame, atomic: bool = True,
-                      snapshot_rows: int | None = None) -> DataFrame:
+                      snapshot_rows: int | None = None, join_column: str = "MCC") -> DataFrame:
     """Category lookup and the rule view, given records with ``found`` and ``prof_fields``."""
-    e = lookup_categories(with_profiles, snapshot, snapshot_rows)
+    e = lookup_categories(with_profiles, snapshot, snapshot_rows, join_column=join_column)
     if atomic:
         enriched = F.col("found")
         e = (e.withColumn("enriched", enriched)

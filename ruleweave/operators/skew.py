@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Lookup sides up to this many rows are broadcast whole.  Profiles are broadcast as a key and a
 # field map pruned to the fields rules test (about 100 bytes a row, so at most ~20 MB); when the
@@ -68,13 +69,17 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     cond = F.col(left_key) == F.col(right_key)
     if right_rows is not None and right_rows <= broadcast_rows:
         return left.join(F.broadcast(right), cond, "left")
+    # Rows without a key match nothing; a made-up key each spreads them over all tasks.
+    plain = [f.name for f in left.schema if isinstance(f.dataType, (T.NumericType, T.StringType, T.TimestampType))]
+    left = left.withColumn("_key", F.coalesce(left_key, F.concat(F.lit("\0"), F.xxhash64(*plain).cast("string"))))
+    cond = (F.col("_key") == F.col(right_key)) & F.col(left_key).isNotNull()
     if hot is None:
         # A stream cannot be sampled ahead of time; its joins rely on adaptive skew handling.
         hot = [] if left.isStreaming else hot_keys(left, left_key)
     if not hot:
-        return left.join(right, cond, "left")
+        return left.join(right, cond, "left").drop("_key")
     is_hot = F.col(left_key).isin(hot)
     hot_right = right.filter(F.col(right_key).isin(hot))
     hot_part = left.filter(is_hot).join(F.broadcast(hot_right), cond, "left")
     cold_part = left.filter(~is_hot | F.col(left_key).isNull()).join(right, cond, "left")
-    return hot_part.unionByName(cold_part)
+    return hot_part.unionByName(cold_part).drop("_key")

@@ -28,7 +28,7 @@ from ruleweave.operators.matching import (EXPRESSION_FORM_MAX_RULES, Operands, f
                                           match_by_join, match_rules, matched_rules, with_rule_actions)
 from ruleweave.operators.skew import FULL_VALUE_BROADCAST_ROWS, LOOKUP_BROADCAST_ROWS, hot_profile_keys
 from ruleweave.session import work_path
-from ruleweave.sources.dimension import snapshot_once
+from ruleweave.sources.dimension import category_columns, snapshot_once
 from ruleweave.sources.profiles import profile_objects
 from ruleweave.sources.rules import RuleSet, active_rules_frame, load_rule_set
 
@@ -47,9 +47,13 @@ class DecisionContext:
     snapshot_rows: int
     profile_store: DataFrame
     profile_rows: int
+    join_column: str = "MCC"
 
     def fields(self) -> frozenset:
-        return self.rule_set.fields() | {"User", "MCC"}
+        return self.rule_set.fields() | {"User", self.join_column}
+
+    def profile_fields(self) -> frozenset:
+        return self.rule_set.fields() | {self.join_column}
 
     def profiles(self, keep_fields=None) -> DataFrame:
         return profile_objects(self.profile_store, keep_fields)
@@ -64,12 +68,19 @@ class DecisionContext:
 
 def prepare(spark: SparkSession, rule_sets: DataFrame, dimension: DataFrame,
             profile_store: DataFrame, set_name: str = "core",
-            version: int | None = None) -> DecisionContext:
-    """Validate the rule set and snapshot the dimension; raises on an invalid rule set."""
+            version: int | None = None, join_column: str = "MCC") -> DecisionContext:
+    """Validate the rule set and snapshot the dimension; raises on an invalid rule set and on a
+    dimension without the join column."""
+    categories = category_columns(dimension, join_column)
     rule_set = load_rule_set(rule_sets, set_name, version)
-    snapshot, rows = snapshot_once(dimension)
+    snapshot, rows = snapshot_once(categories, join_column)
     return DecisionContext(rule_set, active_rules_frame(spark, rule_set), snapshot, rows,
-                           profile_store, profile_store.count())
+                           profile_store, profile_store.count(), join_column)
+
+
+def ruled_messages(ctx: DecisionContext, messages: DataFrame) -> DataFrame:
+    """Messages of the topics that some rule is for: no others can match, so none is decoded."""
+    return messages.where(F.col("topic").isin(*ctx.rule_set.topics()))
 
 
 def enriched_records(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
@@ -83,10 +94,10 @@ def enriched_records(ctx: DecisionContext, messages: DataFrame, atomic: bool = T
     fields = None if all_fields else ctx.fields()
     parsed = parse_messages(messages, keep_text=keep_text, keep_fields=fields)
     records = message_records(parsed)
-    enriched = enrich(records, ctx.profiles(None if all_fields else ctx.rule_set.fields()),
+    enriched = enrich(records, ctx.profiles(None if all_fields else ctx.profile_fields()),
                       ctx.snapshot, atomic=atomic, profile_rows=ctx.profile_rows,
                       snapshot_rows=ctx.snapshot_rows, keep_value=keep_value,
-                      hot=ctx.hot_keys(messages, keep_value))
+                      hot=ctx.hot_keys(messages, keep_value), join_column=ctx.join_column)
     return parsed, enriched
 
 
@@ -115,12 +126,12 @@ def decide(ctx: DecisionContext, messages: DataFrame, atomic: bool = True,
     rows = rows.select(*row_cols, "payload", F.col("record_idx").cast("int").alias("record_idx"),
                        F.col("r.fields").alias("rec"))
     if profile_lookup is None:
-        enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot, atomic=atomic,
+        enriched = enrich(rows, ctx.profiles(ctx.profile_fields()), ctx.snapshot, atomic=atomic,
                           profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
-                          keep_value=False, hot=ctx.hot_keys(messages))
+                          keep_value=False, hot=ctx.hot_keys(messages), join_column=ctx.join_column)
     else:
         enriched = attach_categories(profile_lookup(with_profile_key(rows)), ctx.snapshot,
-                                     atomic, ctx.snapshot_rows)
+                                     atomic, ctx.snapshot_rows, ctx.join_column)
     decodable = F.col("shape").isin("object", "array") & F.col("record_idx").isNotNull()
     if len(ctx.rule_set.rules) > EXPRESSION_FORM_MAX_RULES:
         carry = [c for c in [*keep, "payload"] if c not in RECORD_KEY]
@@ -166,9 +177,9 @@ def collect_actions(ctx: DecisionContext, messages: DataFrame) -> DataFrame:
     rows = (parsed.select(*keep, F.posexplode_outer("records").alias("record_idx", "r"))
             .select(*keep, F.col("record_idx").cast("int").alias("record_idx"),
                     F.col("r.fields").alias("rec")))
-    enriched = enrich(rows, ctx.profiles(ctx.rule_set.fields()), ctx.snapshot,
+    enriched = enrich(rows, ctx.profiles(ctx.profile_fields()), ctx.snapshot,
                       profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
-                      keep_value=False, hot=ctx.hot_keys(messages))
+                      keep_value=False, hot=ctx.hot_keys(messages), join_column=ctx.join_column)
     decodable = F.col("shape").isin("object", "array") & F.col("record_idx").isNotNull()
     if len(ctx.rule_set.rules) > EXPRESSION_FORM_MAX_RULES:
         enriched = match_by_join(enriched, ctx.rule_set, carry=["shape"], keep_all=True)
@@ -205,8 +216,12 @@ def write_decisions(decisions: DataFrame, path: str) -> DataFrame:
 
 def run_decision_job(spark: SparkSession, messages: DataFrame, profile_store: DataFrame,
                      dimension: DataFrame, rule_sets: DataFrame, set_name: str = "core",
-                     output_path: str | None = None) -> DataFrame:
-    """Validate, snapshot, decide and write; returns the written decision table."""
-    ctx = prepare(spark, rule_sets, dimension, profile_store, set_name)
+                     output_path: str | None = None, join_column: str = "MCC") -> DataFrame:
+    """Validate, snapshot, decide and write; returns the written decision table.
+
+    ``rule_sets`` may come from a table or from ``read_rule_file``; ``join_column`` is the column that
+    the dimension shares with the records or with their profiles.
+    """
+    ctx = prepare(spark, rule_sets, dimension, profile_store, set_name, join_column=join_column)
     path = output_path or work_path(spark, "decisions")
     return write_decisions(decide(ctx, messages), path)

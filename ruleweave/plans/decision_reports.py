@@ -9,11 +9,12 @@ from ruleweave.functions.columns import route_key as route_key_col
 from ruleweave.operators.decode import message_records, parse_messages
 from ruleweave.operators.enrich import enrich, with_profile_key
 from ruleweave.operators.matching import Operands, matched_rules
-from ruleweave.plans.decision_job import (DECISION_COLUMNS, decide, enriched_records, matches,
+from ruleweave.plans.decision_job import (DECISION_COLUMNS, decide, enriched_records, matches, ruled_messages,
                                           write_decisions)
 from ruleweave.plans.decision_job import collect_actions as collect_message_actions
 from ruleweave.plans.enrichment_jobs import context
 from ruleweave.session import work_path
+from ruleweave.sources.topics import redelivered_messages
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 PAIR_KEY = ["topic", "partition", "offset", "record_idx", "rule_idx"]
@@ -95,8 +96,8 @@ def decision_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _match_frame(spark: SparkSession, folder: str, carry=()):
     t, ctx = context(spark, folder)
-    parsed, e = enriched_records(ctx, t.topic_messages)
-    return ctx, parsed, matches(ctx, e, carry=carry)
+    _, e = enriched_records(ctx, ruled_messages(ctx, t.topic_messages))
+    return t, ctx, matches(ctx, e, carry=carry)
 
 
 def collect_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,7 @@ def no_match_default(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_hit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per active rule: matched records, messages it decided, distinct customers reached."""
-    ctx, _, m = _match_frame(spark, folder, carry=("profile_key",))
+    _, ctx, m = _match_frame(spark, folder, carry=("profile_key",))
     m = m.checkpoint(eager=True)          # feeds two aggregations; decode the input once
     hits = (m.groupBy("rule_idx")
             .agg(F.count(F.lit(1)).alias("hits"),
@@ -137,6 +138,22 @@ def offer_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.approx_count_distinct("profile_key", rsd=0.01).alias("users_est")))
 
 
+def customer_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers that each customer has earned, with how often and when.
+
+    An offer is the text of a message's first action, and goes to the customer of the record that
+    earned it.  Redelivered messages don't count again.
+    """
+    t, _, m = _match_frame(spark, folder, carry=("profile_key", "timestamp"))
+    first = F.min(F.struct("record_idx", "rule_idx", "profile_key", F.col("message").alias("offer"), "timestamp"))
+    earned = (m.groupBy(*MESSAGE_KEY).agg(first.alias("first")).select(*MESSAGE_KEY, "first.*")
+              .where("profile_key is not null and offer <> ''"))
+    return (earned.join(redelivered_messages(t.topic_messages), MESSAGE_KEY, "left_anti")
+            .groupBy("profile_key", "offer")
+            .agg(F.count(F.lit(1)).alias("times"), F.min("timestamp").alias("first_at"),
+                 F.max("timestamp").alias("last_at")))
+
+
 def atomic_mode_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs that match in exactly one of the atomic and independent enrichment modes.
 
@@ -145,7 +162,7 @@ def atomic_mode_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """
     t, ctx = context(spark, folder)
     parsed = parse_messages(t.topic_messages, keep_text=False, keep_fields=ctx.fields())
-    e = enrich(message_records(parsed), ctx.profiles(ctx.rule_set.fields()), ctx.snapshot,
+    e = enrich(message_records(parsed), ctx.profiles(ctx.profile_fields()), ctx.snapshot,
                atomic=False, profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
                keep_value=False)
     e = e.filter(F.col("topic").isin(*ctx.rule_set.topics()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ruleweave.operators import matching
 from ruleweave.operators.decode import message_records, parse_messages
-from ruleweave.plans.decision_job import enriched_records, matches
+from ruleweave.plans.decision_job import enriched_records, matches, ruled_messages
 from ruleweave.plans.enrichment_jobs import context
 from ruleweave.plans.tables import Tables
 from ruleweave.sources.rules import active_predicates_frame, load_rule_set
@@ -71,7 +71,7 @@ def profile_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def _matches(spark: SparkSession, folder: str, set_name: str = "core", typed: bool = False,
              atomic: bool = True, form: str | None = None) -> DataFrame:
     t, ctx = context(spark, folder, set_name)
-    _, e = enriched_records(ctx, t.topic_messages, atomic=atomic)
+    _, e = enriched_records(ctx, ruled_messages(ctx, t.topic_messages), atomic=atomic)
     return matches(ctx, e, typed, form).select(*PAIR_KEY, "tag", "message")
 
 

@@ -38,7 +38,7 @@ def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the change log and write the new snapshot as a table; returns the snapshot."""
     t = Tables(spark, folder)
     snap = profiles.latest_profile_values(t.profile_store, t.profile_updates)
-    return profiles.write_profile_snapshot(snap, work_path(spark, "profile-snapshot"))
+    return profiles.replace_profile_snapshot(snap, work_path(spark, "profile-snapshot"))
 
 
 def _utc_day(ts):
@@ -106,6 +106,6 @@ def as_of_lookup(store: DataFrame, updates: DataFrame, keep_fields=None):
 def decisions_profile_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions replayed with the profile in force at each message's own timestamp."""
     t, ctx = context(spark, folder)
-    lookup = as_of_lookup(t.profile_store, t.profile_updates, ctx.rule_set.fields())
+    lookup = as_of_lookup(t.profile_store, t.profile_updates, ctx.profile_fields())
     return decide(ctx, t.topic_messages, with_payload=False,
                   profile_lookup=lookup).select(*DECISION_COLUMNS)

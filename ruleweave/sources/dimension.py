@@ -13,6 +13,21 @@ def read_dimension(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def category_columns(dimension: DataFrame, join_column: str = "MCC") -> DataFrame:
+    """The columns of a dimension that enrichment uses: the join column, ``Category``,
+    ``Description`` and ``row_id``.
+
+    A table without ``Category`` or ``Description`` gives nulls, one without ``row_id`` a hash of the
+    row in its place.  Raises ``ValueError`` if the table lacks the join column.
+    """
+    if join_column not in dimension.columns:
+        raise ValueError(f"the dimension has no column {join_column!r}, only {dimension.columns}")
+    instead = {"Category": F.lit(None).cast("string"), "Description": F.lit(None).cast("string"),
+               "row_id": F.xxhash64(*dimension.columns)}
+    return dimension.select(join_column, *[F.col(c) if c in dimension.columns else other.alias(c)
+                                           for c, other in instead.items()])
+
+
 def category_snapshot(dimension: DataFrame, key: str = "MCC", order: str = "row_id") -> DataFrame:
     """One row per code: when a code repeats, the row with the smallest ``order`` wins whole.
 

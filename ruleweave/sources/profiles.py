@@ -73,7 +73,25 @@ def latest_profile_values(store: DataFrame, updates: DataFrame) -> DataFrame:
             .select("key", "w.value", "w.updated_at"))
 
 
-def write_profile_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
-    """Write a new profile snapshot as a table that replaces the old one; returns it read back."""
-    snapshot.write.mode("overwrite").parquet(path)
-    return snapshot.sparkSession.read.parquet(path)
+def replace_profile_snapshot(snapshot: DataFrame, folder: str) -> DataFrame:
+    """Make the snapshot the current profile table of ``folder``; returns it read back.
+
+    Each snapshot is a version of its own, so it may be computed from the one that it replaces, and
+    jobs that still read an older one aren't disturbed.
+    """
+    spark = snapshot.sparkSession
+    version = max(snapshot_versions(spark, folder), default=0) + 1
+    snapshot.write.parquet(f"{folder}/version={version}")
+    return current_profiles(spark, folder)
+
+
+def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest snapshot that was written whole."""
+    return spark.read.parquet(f"{folder}/version={max(snapshot_versions(spark, folder))}")
+
+
+def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Versions of the profile table that were written whole."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return [int(f.getPath().getParent().getName().removeprefix("version=")) for f in found or []]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruleweave.functions.json_values import decode_object
+from ruleweave.functions.json_values import plain_json
 
 SCOPES = ("conditions", "customerProfile")
 NUMERIC_OPERATORS = (">", "<", "==", ">=", "<=")
@@ -36,6 +36,15 @@ def read_rule_sets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_rule_file(spark: SparkSession, path: str, set_name: str = "core") -> DataFrame:
+    """One JSON file of rules as a table like that of ``read_rule_sets``, with one set."""
+    file = spark.read.text(path, wholetext=True)
+    if len(file.inputFiles()) != 1:
+        raise InvalidRuleSet(f"{path} is not a single rule file")
+    return file.select(F.lit(1).cast("long").alias("set_id"), F.lit(set_name).alias("set_name"),
+                       F.lit(1).alias("version"), F.col("value").alias("document"))
+
+
 def variant_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value; null when the value is absent (SQL NULL)."""
     schema = F.schema_of_variant(v)
@@ -43,6 +52,7 @@ def variant_kind(v: Column) -> Column:
             .when(F.is_variant_null(v), F.lit("null"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
             .when(schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
+            .when(schema.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("integer"))     # more than 64 bits
             .when(schema.startswith("DECIMAL") | schema.isin("FLOAT", "DOUBLE"), F.lit("float"))
             .when(schema == "STRING", F.lit("string"))
             .when(schema.startswith("ARRAY"), F.lit("array"))
@@ -62,13 +72,11 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
 
 
-def _parsed(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
-    # The strict JSON check runs in the decoder; a set already validated needs only Spark's parser.
-    strict = F.lit("object") if assume_valid else decode_object(F.col("document")).kind
+def _parsed(rule_sets: DataFrame) -> DataFrame:
     return (rule_sets
-            .select("set_id", "set_name", "version", "document",
-                    strict.alias("doc_kind"))
-            .withColumn("doc", F.when(F.col("doc_kind") == "object", F.try_parse_json("document")))
+            .select("set_id", "set_name", "version", plain_json(F.col("document")).alias("plain"))
+            .select("set_id", "set_name", "version", F.col("plain.kind").alias("doc_kind"),
+                    F.when(F.col("plain.kind") == "object", F.try_parse_json("plain.text")).alias("doc"))
             .withColumn("br", _get(F.col("doc"), "$.businessRules"))
             .withColumn("rules_arr", _get(F.col("doc"), "$.businessRules", "array<variant>")))
 
@@ -100,7 +108,7 @@ def validate_rule_sets(rule_sets: DataFrame) -> DataFrame:
 
 
 def _valid_rules(rule_sets: DataFrame, assume_valid: bool = False) -> DataFrame:
-    parsed = _parsed(rule_sets, assume_valid)
+    parsed = _parsed(rule_sets)
     if not assume_valid:
         valid = validate_rule_sets(rule_sets).filter("valid").select("set_id")
         parsed = parsed.join(valid, "set_id", "left_semi")
