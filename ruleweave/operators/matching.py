@@ -13,7 +13,8 @@ JSON kind of the rule's literal:
 
 An absent list holds, a null or non-array list fails.  ``typed=True`` switches numeric tests to the
 field's own type: numbers and booleans compare in both lists, float literals are compared too, and
-text is read as money only in ``conditions``.
+text is read as money only in ``conditions``.  Integers of up to 64 bits compare exactly, longer ones
+as doubles.
 
 Two physical forms produce the same matches:
 
@@ -37,6 +38,8 @@ from ruleweave.sources.rules import NUMERIC_OPERATORS, Predicate, Rule, RuleSet
 EXPRESSION_FORM_MAX_RULES = 64
 
 _NUMERIC_KINDS = ("integer", "float", "boolean")
+# A whole number beyond all 64-bit integers.
+_BEYOND = 10**20 - 1
 
 
 # ---------------------------------------------------------------------------------------------
@@ -77,6 +80,16 @@ def numeric_operand(f: Column, scope: str | Column, typed: bool = False) -> Colu
     return F.when(in_conditions, amount).when(is_number, f.num)
 
 
+def whole_operand(f: Column, scope: str | Column, typed: bool = False) -> Column:
+    """As ``numeric_operand``, but exact for integers of 64 bits and without a fraction; for tests
+    against integers so large that doubles have no fraction there either."""
+    x = numeric_operand(f, scope, typed)
+    digits = F.when(f.kind == "integer", f.txt.try_cast("decimal(20,0)"))
+    whole = F.when(F.abs(x) < 2.0**63, x.try_cast("bigint").cast("decimal(20,0)"))
+    beyond = F.when(x > 0, F.lit(str(_BEYOND))).otherwise(F.lit(str(-_BEYOND))).cast("decimal(20,0)")
+    return F.when(readable(x), F.coalesce(digits, whole, beyond))
+
+
 def compare(x: Column, op: str | Column, value: Column) -> Column:
     """``x op value`` for the five numeric operators; false for any other operator or an
     unreadable ``x``."""
@@ -110,14 +123,21 @@ def _literal_class(kind: str, typed: bool) -> str:
     return "skip"
 
 
+def _predicate_class(p: Predicate, typed: bool) -> str:
+    """The literal's class, with ``whole`` for integers that must be compared exactly."""
+    return "whole" if p.exact is not None else _literal_class(p.kind, typed)
+
+
 def predicate_result_column(typed: bool = False) -> Column:
     """Predicate outcome when the predicate itself is a row (``scope, field, operator,
-    literal_kind, num_value, str_value, number_value``) joined to the record."""
+    literal_kind, num_value, str_value, number_value, exact_value``) joined to the record."""
     kind = F.col("literal_kind")
     f = resolve(F.col("field"))
     value = F.col("number_value") if typed else F.col("num_value")
     numeric_kinds = ["integer", "boolean"] + (["float"] if typed else [])
-    numeric = compare(numeric_operand(f, F.col("scope"), typed), F.col("operator"), value)
+    exact = F.col("exact_value")
+    numeric = (F.when(exact.isNull(), compare(numeric_operand(f, F.col("scope"), typed), F.col("operator"), value))
+               .otherwise(compare(whole_operand(f, F.col("scope"), typed), F.col("operator"), exact)))
     text = string_test(f, F.col("operator"), F.col("str_value"))
     return (F.when(kind.isin(*numeric_kinds), numeric)
             .when(kind == "string", text)
@@ -130,11 +150,11 @@ def predicate_result_column(typed: bool = False) -> Column:
 # plain columns and the generated code stays small however many rules test the same field.
 
 def _operand_key(p: Predicate, typed: bool):
-    cls = _literal_class(p.kind, typed)
+    cls = _predicate_class(p, typed)
     if cls == "str":
         return ("str", "", p.field)
-    if cls == "num":
-        return ("num", p.scope, p.field)
+    if cls in ("num", "whole"):
+        return (cls, p.scope, p.field)
     return None
 
 
@@ -143,6 +163,8 @@ def operand_expr(key, typed: bool) -> Column:
     f = resolve(field)
     if cls == "str":
         return F.when(f.kind == "string", f.txt)
+    if cls == "whole":
+        return whole_operand(f, scope, typed)
     x = numeric_operand(f, scope, typed)
     return F.when(readable(x), x)
 
@@ -167,7 +189,7 @@ class Operands:
 
     def holds(self, p: Predicate) -> Column:
         """One predicate over the operand columns."""
-        cls = _literal_class(p.kind, self.typed)
+        cls = _predicate_class(p, self.typed)
         if cls == "skip":
             return F.lit(True)
         if cls == "fail" or p.operator is None:
@@ -177,7 +199,7 @@ class Operands:
             return F.coalesce(o == F.lit(p.text), F.lit(False)) if p.operator == "==" else F.lit(False)
         if p.operator not in NUMERIC_OPERATORS:
             return F.lit(False)
-        value = F.lit(p.number if self.typed else p.num)
+        value = F.lit(p.exact if cls == "whole" else p.number if self.typed else p.num)
         test = {">": o > value, "<": o < value, "==": o == value, ">=": o >= value,
                 "<=": o <= value}[p.operator]
         return F.coalesce(test, F.lit(False))
@@ -256,17 +278,18 @@ def _tested(rule: Rule, typed: bool):
         return None
     out = []
     for p in rule.predicates:
-        cls = _literal_class(p.kind, typed)
+        cls = _predicate_class(p, typed)
         if cls == "skip":
             continue
         if cls == "fail" or p.operator is None:
             return None
-        if cls == "num" and p.operator not in NUMERIC_OPERATORS:
+        if cls in ("num", "whole") and p.operator not in NUMERIC_OPERATORS:
             return None
         if cls == "str" and p.operator != "==":
             return None
-        out.append((p.scope if cls == "num" else "", p.field, p.operator, cls,
-                    p.number if typed else p.num, p.text))
+        out.append(("" if cls == "str" else p.scope, p.field, p.operator, cls,
+                    p.exact if cls == "whole" else p.number if typed else p.num,
+                    str(p.exact) if cls == "whole" else p.text))
     out.sort(key=lambda t: (t[0], t[1], t[2], t[3]))
     return out
 
@@ -313,26 +336,29 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
     rows = []
     for s, shape in enumerate(shape_list):
         for r, t in shapes[shape]:
-            eq_s = [x[5] for x in t if x[2] == "==" and x[3] == "str"]
+            eq_s = [x[5] for x in t if x[2] == "==" and x[3] != "num"]
             eq_n = [x[4] for x in t if x[2] == "==" and x[3] == "num"]
-            lits = [x[4] for x in t if x[2] != "=="]
-            rows.append((r.trigger, s, r.rule_idx, eq_s, eq_n, lits + [None] * (width - len(lits))))
+            bounds = [x for x in t if x[2] != "=="]
+            lits = [x[4] if x[3] == "num" else None for x in bounds]
+            wholes = [x[4] if x[3] == "whole" else None for x in bounds]
+            rest = [None] * (width - len(bounds))
+            rows.append((r.trigger, s, r.rule_idx, eq_s, eq_n, lits + rest, wholes + rest))
     rules_df = spark.createDataFrame(
         rows, "_trigger STRING, _shape INT, rule_idx INT, _eqs ARRAY<STRING>, _eqn ARRAY<DOUBLE>, "
-              "_lits ARRAY<DOUBLE>")
-    n_str = {s: sum(1 for x in shape if x[2] == "==" and x[3] == "str") for s, shape in enumerate(shape_list)}
+              "_lits ARRAY<DOUBLE>, _wholes ARRAY<BIGINT>")
+    n_str = {s: sum(1 for x in shape if x[2] == "==" and x[3] != "num") for s, shape in enumerate(shape_list)}
     n_num = {s: sum(1 for x in shape if x[2] == "==" and x[3] == "num") for s, shape in enumerate(shape_list)}
     rule_key = F.lit(None).cast("string")
     for s in range(len(shape_list)):
         vals = ([F.col("_eqs")[i] for i in range(n_str[s])] + [F.col("_eqn")[i] for i in range(n_num[s])])
         rule_key = F.when(F.col("_shape") == s, key_of(vals, n_str[s])).otherwise(rule_key)
-    rules_df = F.broadcast(rules_df.select("_trigger", "_shape", "rule_idx", "_lits",
+    rules_df = F.broadcast(rules_df.select("_trigger", "_shape", "rule_idx", "_lits", "_wholes",
                                            rule_key.alias("_rkey")))
 
     probe_keys = []
     residual = F.lit(False)
     for s, shape in enumerate(shape_list):
-        strs = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "str"]
+        strs = [F.col(ops.names[(c, sc, f)]).cast("string") for sc, f, op, c in shape if op == "==" and c != "num"]
         nums = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "num"]
         probe_keys.append(F.struct(F.lit(s).alias("_s"), key_of(strs + nums, len(strs)).alias("_k")))
         cond = F.lit(True)
@@ -340,7 +366,7 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
         for sc, f, op, c in shape:
             if op == "==":
                 continue
-            o, lit_col = F.col(ops.names[(c, sc, f)]), F.col("_lits")[j]
+            o, lit_col = F.col(ops.names[(c, sc, f)]), F.col("_wholes" if c == "whole" else "_lits")[j]
             cond = cond & {">": o > lit_col, "<": o < lit_col, ">=": o >= lit_col, "<=": o <= lit_col}[op]
             j += 1
         residual = F.when(F.col("_s") == s, cond).otherwise(residual)

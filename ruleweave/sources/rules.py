@@ -157,6 +157,7 @@ def rule_predicates(rule_sets: DataFrame, assume_valid: bool = False) -> DataFra
 
     ``num_value`` holds integer literals and booleans as 1/0, ``str_value`` string literals;
     ``number_value`` additionally holds float literals, for the typed comparison mode.
+    ``exact_value`` holds integers that a double can't tell from their neighbours, up to 64 bits.
     """
     rules = _valid_rules(rule_sets, assume_valid)
     parts = []
@@ -171,6 +172,7 @@ def rule_predicates(rule_sets: DataFrame, assume_valid: bool = False) -> DataFra
     test = F.col("test")
     value = _get(test, "$.value")
     kind = F.coalesce(variant_kind(value), F.lit("missing"))
+    whole = _get(value, "$", "bigint")
     boolean_num = F.when(_get(value, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0))
     return (preds
             .withColumn("literal_kind", kind)
@@ -183,6 +185,8 @@ def rule_predicates(rule_sets: DataFrame, assume_valid: bool = False) -> DataFra
                 F.when(F.col("literal_kind") == "string", _get(value, "$", "string")).alias("str_value"),
                 F.when(F.col("literal_kind").isin("integer", "float"), _get(value, "$", "double"))
                  .when(F.col("literal_kind") == "boolean", boolean_num).alias("number_value"),
+                F.when((F.col("literal_kind") == "integer") & ~whole.between(1 - 2**53, 2**53 - 1), whole)
+                 .alias("exact_value"),
             ))
 
 
@@ -223,6 +227,7 @@ class Predicate:
     num: float | None
     text: str | None
     number: float | None
+    exact: int | None = None
 
 
 @dataclass(frozen=True)
@@ -277,7 +282,7 @@ def load_rule_set(rule_sets: DataFrame, set_name: str = "core",
               .orderBy("rule_idx", "scope", "pred_idx", "field").collect()):
         preds.setdefault(p.rule_idx, []).append(Predicate(
             p.scope, p.pred_idx, p.field, p.operator, p.literal_kind, p.num_value, p.str_value,
-            p.number_value))
+            p.number_value, p.exact_value))
     rules = tuple(Rule(r.rule_idx, r.rule_name, r.trigger_event, r.message or "",
                        bool(r.conditions_ok), bool(r.profile_ok), tuple(preds.get(r.rule_idx, ())))
                   for r in catalog)
@@ -293,8 +298,8 @@ def active_rules_frame(spark: SparkSession, rule_set: RuleSet) -> DataFrame:
 
 def active_predicates_frame(spark: SparkSession, rule_set: RuleSet) -> DataFrame:
     rows = [(r.rule_idx, r.trigger, p.scope, p.pred_idx, p.field, p.operator, p.kind, p.num,
-             p.text, p.number) for r in rule_set.rules for p in r.predicates]
+             p.text, p.number, p.exact) for r in rule_set.rules for p in r.predicates]
     return spark.createDataFrame(
         rows, "rule_idx INT, trigger_event STRING, scope STRING, pred_idx INT, field STRING, "
               "operator STRING, literal_kind STRING, num_value DOUBLE, str_value STRING, "
-              "number_value DOUBLE")
+              "number_value DOUBLE, exact_value BIGINT")

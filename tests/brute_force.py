@@ -92,13 +92,13 @@ def predicate(scope, test, get, field, typed=False):
     f = get(field)
     is_num = lambda y: isinstance(y, (int, float)) and y is not MISSING
     if isinstance(lit, bool) or isinstance(lit, int) or (typed and isinstance(lit, float)):
-        n = float(lit)
+        n = lit  # Python compares integers with floats exactly
         if typed and is_num(f):
-            x = float(f)
+            x = f
         elif scope == "conditions":
             x = amount(f) if isinstance(f, str) else None
         else:
-            x = float(f) if is_num(f) else None
+            x = f if is_num(f) else None
         return op is not None and compare(x, op, n)
     if isinstance(lit, str):
         return op == "==" and isinstance(f, str) and f == lit
