@@ -85,31 +85,3 @@ def match_rules_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_rules_bulk(spark: SparkSession, folder: str) -> DataFrame:
     return _matches(spark, folder, set_name="bulk")
-
-
-def _differences(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
-    a = a.select(*PAIR_KEY).distinct().withColumn(name_a, F.lit(True))
-    b = b.select(*PAIR_KEY).distinct().withColumn(name_b, F.lit(True))
-    return (a.join(b, PAIR_KEY, "full_outer")
-            .select(*PAIR_KEY, F.coalesce(name_a, F.lit(False)).alias(name_a),
-                    F.coalesce(name_b, F.lit(False)).alias(name_b))
-            .filter(F.col(name_a) != F.col(name_b)))
-
-
-def typed_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs whose match changes when numeric tests compare by the field's own type.
-
-    Both modes run over one enriched frame; only the rule expressions differ.
-    """
-    t, ctx = context(spark, folder)
-    _, e = enriched_records(ctx, t.topic_messages)
-    base = matching.match_by_expression(e, ctx.rule_set, typed=False)
-    typed = matching.match_by_expression(e, ctx.rule_set, typed=True)
-    return _differences(base, typed, "in_default", "in_typed")
-
-
-def atomic_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs whose match changes when the profile and category lookups are independent."""
-    base = _matches(spark, folder, atomic=True)
-    independent = _matches(spark, folder, atomic=False)
-    return _differences(base, independent, "in_default", "in_independent")
