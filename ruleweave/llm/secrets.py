@@ -63,19 +63,21 @@ def spans_of(text: Column, kind: int, pattern: str, group: int, least: int) -> C
 def linked(parts: Column) -> Column:
     """Of parts sorted by place, the strong ones and the weak ones with a complement in their scope.
 
-    Parts of a kind don't overlap, so a scope holds a bounded number of them: it is enough to look
-    at so many neighbours in the sorted array.
+    Parts of a kind don't overlap, so that only so many can start within a scope and the length of the
+    text's longest part: it is enough to look at that many neighbours in the sorted array.
     """
     role_of = lambda p: F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), p["kind"] + 1)
-    reach = len(KINDS) * (SCOPE // SHORTEST_PART + 2)
+    longest = F.array_max(F.transform(parts, lambda p: p["end"] - p["start"]))
+    most = (len(KINDS) * ((longest + SCOPE) / SHORTEST_PART + 2)).cast("int")
 
-    def kept(p, i):
-        near = F.slice(parts, F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1))
+    def kept(p, i, reach):
+        near = F.slice(parts, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1)
         complement = F.exists(near, lambda q: (role_of(q) != role_of(p)) & (q["start"] - p["end"] <= SCOPE)
                               & (p["start"] - q["end"] <= SCOPE)
                               & ((q["end"] <= p["start"]) | (q["start"] >= p["end"])))
         return (p["kind"] < len(STRONG)) | complement
-    return F.filter(parts, kept)
+    # As the element of an array, the reach is worked out once for a text, not for each part.
+    return F.transform(F.array(most), lambda reach: F.filter(parts, lambda p, i: kept(p, i, reach)))[0]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -248,3 +248,15 @@ def test_surrogates_keep_type_and_identity(spark, docs, empty):
     assert len(made) == 1000
     assert surrogates.replace_personal_data(docs, "k").count() == len(ROWS)
     assert surrogates.replace_personal_data(empty, "k").count() == 0
+
+
+def test_parts_link_across_a_long_address(spark):
+    """An address that holds hundreds of random-looking strings still links to the one after it.
+
+    The strings are made up for the test.
+    """
+    address = "https://" + ",".join(["Ab1" + "c" * 20] * 400)
+    docs = spark.createDataFrame([(1, f"{address} Zz9{'d' * 20}")], "doc_id long, text string")
+    found = secrets.find_secrets(docs).first().secrets
+    kinds = [(secrets.KINDS[s.kind], s.start) for s in found]
+    assert ("endpoint", 0) in kinds and ("bare", len(address) + 1) in kinds
