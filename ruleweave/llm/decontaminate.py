@@ -1,33 +1,39 @@
 """Finds passages of benchmark items in documents and cuts them out.
 
 The items' words form one generalised suffix automaton, which every task builds from the broadcast
-item texts (their size is checked first).  A document's words stream through it while the length of the longest match is
+item texts.  A document's words stream through it while the length of the longest match is
 tracked: a match of ``window`` words or more covers its last ``window`` words, and an item that is
-shorter than a window covers its own words where it occurs whole.
+shorter than a window covers its own words where it occurs whole.  Items that are too large for one
+automaton are taken in blocks, and what each block finds in a document is merged.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ruleweave.llm.frames import add_columns, without
+from ruleweave.llm.frames import add_columns, saved, slices, texts_of, without
 
 WINDOW_WORDS = 13
 COVERAGE = 20           # a document counts as contaminated from one hit word in so many
 DROP_COVERAGE = 2       # and is dropped from one hit word in so many
-ITEM_CHARS = 4_000_000  # most item text that is broadcast to the tasks
+ITEM_CHARS = 4_000_000  # most item text that is broadcast to the tasks at once
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Bytes of words as they are, A-Z lowered, every other byte a space.
 BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 32
               for b in range(256))
 
+SPANS = "array<struct<first: int, last: int, longest: int>>"
+SPAN_TYPE = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("longest", pa.int32())])
 FOUND = ("n_words long, n_hit long, item_ids array<string>, "
-         "hits array<struct<first: int, last: int, longest: int>>, text_left string")
+         f"hits {SPANS}, text_left string")
 
 
 def words_of(text: str) -> list[bytes]:
@@ -134,7 +140,7 @@ class ItemAutomaton:
                             hit = max(hit, size)
                     s = link[s]
             if hit:
-                first, longest = i - hit + 1, matched
+                first, longest = i - hit + 1, matched if matched >= window else hit
                 while spans and spans[-1][0] >= first:  # the new span holds the one before
                     longest = max(longest, spans.pop()[2])
                 if spans and spans[-1][1] >= first - 1:
@@ -144,13 +150,28 @@ class ItemAutomaton:
         return names, spans
 
 
-def item_texts(items: DataFrame, id_col: str, text_col: str) -> list[tuple[str | None, str]]:
-    """The items as (id, text), after a check that they are small enough to send to every task."""
+def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str | None, str]]]:
+    """The items as (id, text), in blocks of at most ``ITEM_CHARS`` characters; a longer item is a block."""
+    block, size = [], 0
     texts = items.select(F.col(f"`{id_col}`").cast("string").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > ITEM_CHARS:
-        raise ValueError(f"the items hold {size} characters; pass at most {ITEM_CHARS} in one call")
-    return [(r.id, r.text or "") for r in texts.collect()]
+    for r in texts.where("text <> ''").toLocalIterator():
+        if block and size + len(r.text) > ITEM_CHARS:
+            yield block
+            block, size = [], 0
+        block.append((r.id, r.text))
+        size += len(r.text)
+    yield block
+
+
+def merged_spans(spans: list[list[int]]) -> list[list[int]]:
+    """Spans in order, those that overlap or touch made one."""
+    out: list[list[int]] = []
+    for first, last, longest in sorted(spans):
+        if out and first <= out[-1][1] + 1:
+            out[-1][1:] = [max(out[-1][1], last), max(out[-1][2], longest)]
+        else:
+            out.append([first, last, longest])
+    return out
 
 
 def without_spans(text: str, spans: list[list[int]]) -> str:
@@ -163,35 +184,84 @@ def without_spans(text: str, spans: list[list[int]]) -> str:
     return "".join(kept) + text[at:]
 
 
+def span_array(spans: list[list[list[int]]]) -> pa.Array:
+    return pa.array([[{"first": a, "last": b, "longest": n} for a, b, n in x] for x in spans], pa.list_(SPAN_TYPE))
+
+
+def described(texts: list[str], n_words: list[int], names: list[set[str | None]], spans: list[list[list[int]]]) -> list[pa.Array]:
+    """The columns of ``FOUND`` for texts whose items and spans are known."""
+    return [pa.array(n_words, pa.int64()), pa.array([sum(b - a + 1 for a, b, _ in x) for x in spans], pa.int64()),
+            pa.array([sorted(x - {None}) for x in names], pa.list_(pa.string())), span_array(spans),
+            pa.array([without_spans(t, x) if x else None for t, x in zip(texts, spans)], pa.string())]
+
+
+def find_in_blocks(docs: DataFrame, blocks: Iterator[list[tuple[str | None, str]]], window: int, text_col: str) -> DataFrame:
+    """``find_passages`` for several blocks of items: each is looked for in all texts, one after another."""
+    rows = saved(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))
+                 .withColumn("place", F.monotonically_increasing_id()))
+    parts = None
+    for block in blocks:
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+
+        def prepare(sent=sent):
+            automaton = ItemAutomaton(sent.value, window)
+
+            def compute(texts: list[str]) -> list[pa.Array]:
+                found = [automaton.scan(words_of(t)) for t in texts]
+                return [pa.array([list(names) for names, _ in found], pa.list_(pa.string())),
+                        span_array([spans for _, spans in found])]
+            return compute
+        part = add_columns(rows.select("place", "text"), f"names array<string>, spans {SPANS}", prepare)
+        part = saved(part.where(F.size("spans") > 0).select("place", "names", "spans"))
+        sent.unpersist()
+        parts = part if parts is None else parts.union(part)
+    found = parts.groupBy("place").agg(F.flatten(F.collect_list("names")).alias("names"),
+                                       F.flatten(F.collect_list("spans")).alias("spans"))
+
+    def merge(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts = texts_of(part, "text")
+                names = [set(x or ()) for x in part.column(2).to_pylist()]
+                spans = [merged_spans([list(s.values()) for s in x or ()]) for x in part.column(3).to_pylist()]
+                columns = described(texts, [len(words_of(t)) for t in texts], names, spans)
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["row", *added])
+
+    added = ["n_words", "n_hit", "item_ids", "hits", "text_left"]
+    made = (rows.join(found, "place", "left").select("row", "text", "names", "spans")
+            .mapInArrow(merge, T.StructType([rows.schema["row"], *T.StructType.fromDDL(FOUND)])))
+    return made.select(*[F.col(f"row.`{c}`").alias(c) for c in without(docs, added)], *added)
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_hit`` (words inside benchmark passages), ``item_ids`` (items found) and
-    ``hits`` (spans of words with the longest match that touches them) to every row, and where
+    ``hits`` (spans of words with the longest match that covers words of them) to every row, and where
     there are hits ``text_left``, the text without them.
 
     Null and empty texts have no words.  Items without words never match; an item without an id
     covers words but is not listed.  Repeated items and rows count as they stand.  Columns of the
-    added names are replaced, others stay.
+    added names are replaced, others stay.  Items of any total size are looked for; the texts are read
+    once for each ``ITEM_CHARS`` characters of them.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(item_texts(items, item_id_col, item_text_col))
+    blocks = item_blocks(items, item_id_col, item_text_col)
+    first, second = next(blocks), next(blocks, None)
+    if second is not None:
+        return find_in_blocks(docs, chain([first, second], blocks), window, text_col)
+    sent = docs.sparkSession.sparkContext.broadcast(first)
 
     def prepare():
         automaton = ItemAutomaton(sent.value, window)
 
         def compute(texts: list[str]) -> list[pa.Array]:
-            n_words, n_hit, names, hits, left = [], [], [], [], []
+            n_words, names, spans = [], [], []
             for text in texts:
                 words = words_of(text)
-                found, spans = automaton.scan(words)
+                found = automaton.scan(words)
                 n_words.append(len(words))
-                n_hit.append(sum(b - a + 1 for a, b, _ in spans))
-                names.append(sorted(found - {None}))
-                hits.append([{"first": a, "last": b, "longest": n} for a, b, n in spans])
-                left.append(without_spans(text, spans) if spans else None)
-            kind = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("longest", pa.int32())])
-            return [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                    pa.array(names, pa.list_(pa.string())), pa.array(hits, pa.list_(kind)),
-                    pa.array(left, pa.string())]
+                names.append(found[0])
+                spans.append(found[1])
+            return described(texts, n_words, names, spans)
         return compute
 
     return add_columns(docs, FOUND, prepare, text_col)

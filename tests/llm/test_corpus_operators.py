@@ -122,6 +122,21 @@ def test_passages_equal_brute_force(spark, docs, empty):
     assert decontaminate.find_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_items_of_any_size_are_found(spark, docs, monkeypatch):
+    """Items that don't fit one block give the same passages as in one."""
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choice("abc") for _ in range(n))
+    items = spark.createDataFrame([(i, text(rng.randrange(9))) for i in range(12)] + [(None, "one two"), (12, SENTENCE)],
+                                  "item_id int, text string")
+    more = docs.unionByName(spark.createDataFrame([(100 + i, text(12) + " d " + text(9)) for i in range(40)],
+                                                  "doc_id long, text string"), allowMissingColumns=True)
+    rows = lambda: by_row(decontaminate.find_passages(more, items, 5), "doc_id", "text", "n_words", "n_hit", "item_ids", "hits", "text_left")
+    kept = lambda: by_row(decontaminate.remove_passages(more, items), "doc_id", "text")
+    whole = rows(), kept()
+    monkeypatch.setattr(decontaminate, "ITEM_CHARS", 40)
+    assert (rows(), kept()) == whole
+
+
 def test_secrets_and_their_links(docs, empty):
     found = {r.doc_id: r.spans for r in secrets.find_secrets(docs).select("doc_id", secrets.span_list(F.col("secrets")).alias("spans")).collect()}
     assert found[10] == "assign:0:28,access:34:54" and found[4] == found[9] == ""
