@@ -1,14 +1,15 @@
 """Replaces personal data by surrogates that keep their type, format, script and gender.
 
 A surrogate is made from the entity and a key alone, so one entity gets the same surrogate wherever
-it occurs.  Characters are changed by steps that can each be undone, which keeps different entities
-of one form apart.  Mail domains and given names come from smaller sets; a pass over all texts
-therefore checks that no two entities share a surrogate, and takes the next derived key if any do.
+it occurs.  Characters are changed by steps that can each be undone, so different entities never
+share a surrogate, and none is its own.  Only mail domains are drawn instead, from so many that two
+of them never meet in practice.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from ruleweave.llm.frames import add_columns
 
-KEYS_TRIED = 8
-
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "phone": re.compile(r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
@@ -46,6 +45,9 @@ GIVEN = {
     ("greek", "f"): ["Μαρία", "Ελένη", "Κατερίνα", "Σοφία"],
 }
 GIVEN_OF = {name: key for key, names in GIVEN.items() for name in names}
+# Endings of the surrogates of all other given names; no name above has one of them.
+ENDINGS = {("latin", "m"): "on", ("latin", "f"): "ina", ("cyrillic", "m"): "ор", ("cyrillic", "f"): "ита",
+           ("greek", "m"): "ων", ("greek", "f"): "ινα"}
 NAME = re.compile(r"\b(?:(?P<title>" + "|".join(sorted(TITLES["m"] + TITLES["f"], key=len, reverse=True))
                   + r")\.? (?P<titled>[^\W\d_a-zа-яα-ω][^\W\d_]+(?: [^\W\d_a-zа-яα-ω][^\W\d_]+)?)"
                   r"|(?P<known>(?:" + "|".join(GIVEN_OF) + r") [^\W\d_a-zа-яα-ω][^\W\d_]+))\b")
@@ -55,10 +57,34 @@ HINTS = {"email": re.compile("@"), "name": re.compile("|".join(TITLES["m"] + TIT
 NUMBERS = re.compile(r"\d[\d .()-]{5,}\d")
 
 # Letters that replace each other: by case, and vowels apart from the rest so that names can be read.
+# Capitals stand in the order of their small letters, so that a name in capitals gets the same surrogate.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789",
-           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
-           "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "äöüáéíóúàèùâêîôû", "ñçß"]
+           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+           "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+           "äöüáéíóúàèùâêîôû", "ÄÖÜÁÉÍÓÚÀÈÙÂÊÎÔÛ", "ñç", "ÑÇ"]
 PLACE = {c: (group, i) for group in LETTERS for i, c in enumerate(group)}
+BLOCK = 256             # neighbouring characters that can replace each other in all other scripts
+
+
+@lru_cache(maxsize=None)
+def block_groups(block: int) -> dict[str, tuple[str, int]]:
+    """Group and place of every letter and digit of a block of characters that ``LETTERS`` lacks.
+
+    Letters of one script and case form a group; those that would be alone in theirs join the largest.
+    """
+    groups: dict[tuple[str, str], str] = {}
+    for c in map(chr, range(block * BLOCK, (block + 1) * BLOCK)):
+        if c.isalnum() and c not in PLACE:
+            kind = unicodedata.category(c), unicodedata.name(c, "").split(" ")[0].split("-")[0]
+            groups[kind] = groups.get(kind, "") + c
+    made = sorted(groups.values(), key=len, reverse=True)
+    made[:1] = ["".join(made[:1] + [g for g in made[1:] if len(g) == 1])]
+    return {c: (g, i) for g in made if len(g) > 1 for i, c in enumerate(g)}
+
+
+def place_of(c: str) -> tuple[str, int] | None:
+    """The characters that can replace ``c``, and its place among them; None for all but letters and digits."""
+    return PLACE.get(c) or (block_groups(ord(c) // BLOCK).get(c) if c > "\x7f" else None)
 
 
 def draw(key: bytes, *parts: object) -> int:
@@ -66,19 +92,34 @@ def draw(key: bytes, *parts: object) -> int:
     return int.from_bytes(blake2b("\0".join(map(str, parts)).encode(), digest_size=8, key=key).digest())
 
 
-def shifted(text: str, key: bytes, tweak: str, rounds: int = 3) -> str:
-    """Change every letter and digit within its group.
+def moved(values: list[int], sizes: list[int], key: bytes, tweak: str, rounds: int = 3) -> list[int]:
+    """Map values, each below its size, one-to-one onto others; no list is mapped to itself.
 
-    Each step moves one character by an amount drawn from all the others, so it can be undone and
-    different texts of one form stay different.
+    Each step moves one value by an amount drawn from all the others, so it can be undone.  Between
+    the steps and their undoing, one value is moved by an amount that is never zero: what comes out
+    then always differs from what went in.
     """
+    out = list(values)
+    steps = [(r, i) for r in range(rounds) for i in range(len(out))]
+
+    def move(r: int, i: int, sign: int) -> None:
+        out[i] = (out[i] + sign * draw(key, tweak, r, i, out[:i], out[i + 1:])) % sizes[i]
+    for r, i in steps:
+        move(r, i, 1)
+    first = next((i for i, n in enumerate(sizes) if n > 1), None)
+    if first is not None:
+        out[first] = (out[first] + 1 + draw(key, tweak, "turn") % (sizes[first] - 1)) % sizes[first]
+    for r, i in reversed(steps):
+        move(r, i, -1)
+    return out
+
+
+def shifted(text: str, key: bytes, tweak: str) -> str:
+    """Change the letters and digits within their groups: different texts stay different, and none stays as it is."""
+    places = [(i, *p) for i, c in enumerate(text) if (p := place_of(c))]
     out = list(text)
-    for r in range(rounds):
-        for i, c in enumerate(out):
-            if c in PLACE:
-                group, at = PLACE[c]
-                rest = "".join(out[:i]) + "\0" + "".join(out[i + 1:])
-                out[i] = group[(at + draw(key, tweak, r, i, rest)) % len(group)]
+    for (i, group, _), to in zip(places, moved([at for *_, at in places], [len(g) for _, g, _ in places], key, tweak)):
+        out[i] = group[to]
     return "".join(out)
 
 
@@ -102,34 +143,35 @@ def surrogate_digits(digits: str, kind: str, key: bytes) -> str:
     return shifted(digits, key, kind)
 
 
+def surrogate_given(name: str, gender: str | None, key: bytes) -> str:
+    """Common given names replace each other within their script and gender; others are changed letter
+    by letter and take an ending that tells the gender."""
+    if name in GIVEN_OF:
+        names = GIVEN[GIVEN_OF[name]]
+        return names[(names.index(name) + 1 + draw(key, "names") % (len(names) - 1)) % len(names)]
+    script = unicodedata.name(name[0], "").split(" ")[0].lower()
+    return shifted(name, key, "given") + ENDINGS.get((script, gender or "f"), "")
+
+
 def surrogate_name(name: str, gender: str | None, key: bytes) -> str:
     """Given names are replaced by names of their script and gender, surnames letter by letter."""
     *given, surname = name.split(" ")
-    out = []
-    for g in given:
-        script = next((s for s, low, high in (("greek", "Ͱ", "Ͽ"), ("cyrillic", "Ѐ", "ӿ")) if low <= g[0] <= high), "latin")
-        names = GIVEN[GIVEN_OF.get(g, (script, gender or "f"))]
-        at = names.index(g) if g in names else draw(key, "given", g)
-        out.append(names[(at + 1 + draw(key, "names") % (len(names) - 1)) % len(names)])
-    return " ".join(out + [shifted(surname, key, "surname")])
+    return " ".join([surrogate_given(g, gender, key) for g in given] + [shifted(surname, key, "surname")])
 
 
 def surrogate(kind: str, text: str, key: bytes, gender: str | None = None) -> tuple[str, str, str]:
     """The entity that a text names, its surrogate, and the surrogate in the text's own format."""
     if kind == "email":
         local, _, domain = text.lower().rpartition("@")
-        number = draw(key, "domain", domain)
-        made = "".join("abcdefghijklmnopqrstuvwxyz"[number // 26**i % 26] for i in range(12))
+        number = draw(key, "domain", domain) << 64 | draw(key, "domain", "", domain)
+        made = "".join("abcdefghijklmnopqrstuvwxyz"[number // 26**i % 26] for i in range(20))
         new = f"{shifted(local, key, domain)}@{made}.example"
         return f"{local}@{domain}", new, new
     if kind == "name":
         new = surrogate_name(text, gender, key)
         return text, new, new
     if kind == "address":
-        value = [int(x) for x in text.split(".")]
-        for r in range(3):
-            for i in range(4):
-                value[i] = (value[i] + draw(key, kind, r, i, value[:i], value[i + 1:])) % 256
+        value = moved([int(x) for x in text.split(".")], [256] * 4, key, kind)
         new = ".".join(map(str, value))
         return text, new, new
     digits = "".join(c for c in text if c.isdigit())
@@ -161,38 +203,19 @@ def maker(key: bytes) -> Callable[[str, str, str | None], tuple[str, str, str]]:
     return lru_cache(maxsize=50_000)(lambda kind, text, gender: surrogate(kind, text, key, gender))
 
 
-def has_collisions(texts: DataFrame, key: bytes) -> bool:
-    """Whether two entities of all texts share a surrogate, or one is its own."""
-    def pairs(batches):
-        make = maker(key)
-        for batch in batches:
-            rows = {(kind, *make(kind, t[a:b], gender)[:2]) for t in batch.column(0).to_pylist() if t
-                    for a, b, kind, gender in entities_of(t)}
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.string()) for c in (zip(*rows) if rows else ([], [], []))],
-                                             names=["kind", "entity", "surrogate"])
-    found = texts.mapInArrow(pairs, "kind string, entity string, surrogate string")
-    shared = (found.groupBy("kind", "surrogate").agg(F.min("entity").alias("a"), F.max("entity").alias("b"))
-              .where("a <> b or a = surrogate"))
-    return not shared.isEmpty()
-
-
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in every text and add ``entities``: an array of (kind, start, end), with
     places in the original text.
 
     Null texts stay null and have no entities.  Rows without personal data stay as they are.  An
-    existing column of the added name is replaced.  The same key gives the same surrogates over the
-    same texts.
+    existing column of the added name is replaced.  The same key gives the same surrogates in all
+    texts.
     """
-    texts = docs.select(F.col(f"`{text_col}`"))
-    derived = [blake2b(f"{i}:{key}".encode(), digest_size=32).digest() for i in range(KEYS_TRIED)]
-    chosen = next((k for k in derived if not has_collisions(texts, k)), None)
-    if chosen is None:
-        raise ValueError("different entities share surrogates under every key; the texts hold too many names")
+    secret = blake2b(key.encode(), digest_size=32).digest()
     kind_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def prepare():
-        make = maker(chosen)
+        make = maker(secret)
 
         def compute(texts: list[str]) -> list[pa.Array]:
             new, entities = [], []

@@ -265,6 +265,24 @@ def test_surrogates_keep_type_and_identity(spark, docs, empty):
     assert surrogates.replace_personal_data(empty, "k").count() == 0
 
 
+def test_no_two_persons_share_a_surrogate(spark):
+    """Many given names with one surname, and names of every script, all get surrogates of their own.
+
+    The names are made up for the test.
+    """
+    names = [f"{a}{b}{c}{d} Smith" for a in "BDKLMNRT" for b in "aeiou" for c in "dklmnr" for d in "aeiou"]
+    names += ["李明", "王芳", "דוד כהן", "محمد علي", "Éa Ðé", "Li", "김철수"]
+    table = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(table, "k").collect()}
+    assert len(set(got.values())) == len(names) and all(got[i] != f"Mr {n}" for i, n in enumerate(names))
+    # Two letters have few surrogates: none is shared or its own, under any key.
+    for key in (b"a", b"b", b"c"):
+        made = {a + b: surrogates.shifted(a + b, key, "t") for a in surrogates.LETTERS[3] for b in "aeiou"}
+        assert len(set(made.values())) == len(made) and all(a != b for a, b in made.items())
+    lonely = [c for c in map(chr, range(0x30000)) if c.isalpha() and len((surrogates.place_of(c) or " ")[0]) < 2]
+    assert lonely == ["\u2e2f"]    # a tilde that counts as a letter, in no script
+
+
 def test_parts_link_across_a_long_address(spark):
     """An address that holds hundreds of random-looking strings still links to the one after it.
 
