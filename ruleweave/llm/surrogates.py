@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 
 from ruleweave.llm.frames import add_columns
 
+# National phone numbers: with a leading 0 (undivided, in pairs, or after an area code), and those of
+# Spain and the United States.
+NATIONAL = (r"(?<![\w.,+/-])(?<!\d )(?:0[1-9]\d{8,9}|0[1-9](?:[ .-]\d{2}){4}"
+            r"|(?=(?:[ /()-]{0,2}\d){8,13}(?![ /-]?\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{2,8}(?:[ -]\d{1,5}){0,4}"
+            r"|[6-9]\d{2}(?: \d{3}){2}|[6-9]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}"
+            r"|(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4})(?![ /-]?\d|[\w-]|[.,]\d)")
+
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "phone": re.compile(r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-                        r"|(?<![\w.+])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.+-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])"),
+                        r"|(?<![\w.+])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.+-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])|" + NATIONAL),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "ssn": re.compile(r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
@@ -31,8 +38,12 @@ PATTERNS = {
 KINDS = [*PATTERNS, "name"]
 
 # Titles that come before a name, by the gender that they tell.
-TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "κύριος"],
-          "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "κυρία"]}
+TITLES = {"m": ["Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "господин", "г-н", "κύριος", "κύριε"],
+          "f": ["Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra",
+                "Señorita", "Srta", "Doña", "Dra", "госпожа", "г-жа", "κυρία"],
+          None: ["Mx", "Dr", "Doctor", "Prof", "Professor", "Rev", "Docteur", "Professeur", "Doktor", "Profesor", "доктор",
+                 "профессор", "Δρ"]}
+GENDER_OF = {title: gender for gender, titles in TITLES.items() for title in titles}
 # Common given names by script and gender: they are known as names, and replace each other.
 GIVEN = {
     ("latin", "m"): ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Peter", "Hans", "Klaus",
@@ -48,13 +59,15 @@ GIVEN_OF = {name: key for key, names in GIVEN.items() for name in names}
 # Endings of the surrogates of all other given names; no name above has one of them.
 ENDINGS = {("latin", "m"): "on", ("latin", "f"): "ina", ("cyrillic", "m"): "ор", ("cyrillic", "f"): "ита",
            ("greek", "m"): "ων", ("greek", "f"): "ινα"}
-NAME = re.compile(r"\b(?:(?P<title>" + "|".join(sorted(TITLES["m"] + TITLES["f"], key=len, reverse=True))
-                  + r")\.? (?P<titled>[^\W\d_a-zа-яα-ω][^\W\d_]+(?: [^\W\d_a-zа-яα-ω][^\W\d_]+)?)"
-                  r"|(?P<known>(?:" + "|".join(GIVEN_OF) + r") [^\W\d_a-zа-яα-ω][^\W\d_]+))\b")
+CAPITAL = r"[^\W\d_a-zа-яα-ω]"
+WORD = rf"{CAPITAL}(?:['’]{CAPITAL})?[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)*"
+TITLE = "|".join(sorted(GENDER_OF, key=len, reverse=True))
+NAME = re.compile(rf"\b(?:(?P<title>{TITLE})\.? (?:(?:{TITLE})\.? )*(?:{CAPITAL}\. ?)*(?P<titled>{WORD}(?: {WORD})?)"
+                  rf"|(?P<known>(?:{'|'.join(GIVEN_OF)}) {WORD}))(?!\w)")
 
 # What every text with such data holds, found quickly: most texts need no closer look.
-HINTS = {"email": re.compile("@"), "name": re.compile("|".join(TITLES["m"] + TITLES["f"] + list(GIVEN_OF)))}
-NUMBERS = re.compile(r"\d[\d .()-]{5,}\d")
+HINTS = {"email": re.compile("@"), "name": re.compile(rf"\b(?:{'|'.join([*GENDER_OF, *GIVEN_OF])})\b")}
+NUMBERS = re.compile(r"\d[\d .()/-]{5,}\d")
 
 # Letters that replace each other: by case, and vowels apart from the rest so that names can be read.
 # Capitals stand in the order of their small letters, so that a name in capitals gets the same surrogate.
@@ -138,8 +151,13 @@ def surrogate_digits(digits: str, kind: str, key: bytes) -> str:
     if kind == "card":  # a valid check digit stays valid, any other as far off as it was
         body = shifted(digits[:-1], key, kind)
         return body + str((int(digits[-1]) + check_sum(digits[:-1]) - check_sum(body)) % 10)
-    if kind == "phone" and len(digits) > 10:  # the country stays
-        return digits[:-10] + shifted(digits[-10:], key, digits[:-10])
+    if kind == "phone":  # the country stays, and the 0 before an area code
+        kept = digits[:-10] or digits[:digits[0] == "0"]
+        rest = [int(d) for d in digits[len(kept):]]
+        if kept or not rest:
+            return kept + "".join(map(str, moved(rest, [10] * len(rest), key, kept)))
+        first, *rest = moved([rest[0] - 1, *rest[1:]], [9] + [10] * (len(rest) - 1), key, kept)
+        return "".join(map(str, [first + 1, *rest]))
     return shifted(digits, key, kind)
 
 
@@ -167,8 +185,8 @@ def surrogate(kind: str, text: str, key: bytes, gender: str | None = None) -> tu
         made = "".join("abcdefghijklmnopqrstuvwxyz"[number // 26**i % 26] for i in range(20))
         new = f"{shifted(local, key, domain)}@{made}.example"
         return f"{local}@{domain}", new, new
-    if kind == "name":
-        new = surrogate_name(text, gender, key)
+    if kind in ("name", "given"):
+        new = (surrogate_name if kind == "name" else surrogate_given)(text, gender, key)
         return text, new, new
     if kind == "address":
         value = moved([int(x) for x in text.split(".")], [256] * 4, key, kind)
@@ -179,6 +197,36 @@ def surrogate(kind: str, text: str, key: bytes, gender: str | None = None) -> tu
     return digits, new, into_format(new, text)
 
 
+def names_of(text: str) -> list[tuple[int, int, int, str, str | None]]:
+    """Names after a title or with a common given name, and all other mentions of their parts.
+
+    Each has its place, rank, kind (``given`` for a given name alone) and gender.
+    """
+    found, parts = [], {}
+    for m in NAME.finditer(text):
+        part = "titled" if m["titled"] else "known"
+        *given, surname = m[part].split(" ")
+        gender = GENDER_OF[m["title"]] if m["title"] else GIVEN_OF[given[0]][1]
+        found.append((*m.span(part), m[part], gender))
+        for word, kind in [*((g, "given") for g in given), (surname, "name")]:
+            if kind == "name" or parts.get(word, ("given", None)) == ("given", None):
+                parts[word] = kind, gender
+    if not found:
+        return []
+    # A title such as Dr tells no gender; another mention of the person may.
+    out = [(a, b, len(PATTERNS), "name", gender or parts[name.split(" ")[0]][1]) for a, b, name, gender in found]
+    parts = {w.upper(): p for w, p in parts.items()} | parts
+    mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})(?!\w)")
+    taken = [(a, b) for a, b, *_ in found]
+    at = 0
+    for m in mention.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or m.end() <= taken[at][0]:
+            out.append((*m.span(), len(PATTERNS) + 1, *parts[m[0]]))
+    return out
+
+
 def entities_of(text: str) -> list[tuple[int, int, str, str | None]]:
     """Places (start, end), kind and gender of personal data; where two overlap, the first stays."""
     found = []
@@ -186,10 +234,8 @@ def entities_of(text: str) -> list[tuple[int, int, str, str | None]]:
     for order, (kind, pattern) in enumerate(PATTERNS.items()):
         if HINTS[kind].search(text) if kind in HINTS else numbers:
             found += [(m.start(), m.end(), order, kind, None) for m in pattern.finditer(text)]
-    for m in NAME.finditer(text) if HINTS["name"].search(text) else ():
-        part = "titled" if m["titled"] else "known"
-        gender = ("m" if m["title"] in TITLES["m"] else "f") if m["title"] else GIVEN_OF[m["known"].split(" ")[0]][1]
-        found.append((m.start(part), m.end(part), len(PATTERNS), "name", gender))
+    if HINTS["name"].search(text):
+        found += names_of(text)
     out, at = [], 0
     for start, end, _, kind, gender in sorted(found, key=lambda f: (f[0], f[2], -f[1])):
         if start >= at:
@@ -225,7 +271,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                     out += [text[at:a], make(kind, text[a:b], gender)[2]]
                     at = b
                 new.append("".join(out) + text[at:] if found else None)
-                entities.append([{"kind": k, "start": a, "end": b} for a, b, k, _ in found])
+                entities.append([{"kind": "name" if k == "given" else k, "start": a, "end": b} for a, b, k, _ in found])
             return [pa.array(new, pa.string()), pa.array(entities, kind_type)]
         return compute
 

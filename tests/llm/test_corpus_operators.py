@@ -283,6 +283,27 @@ def test_no_two_persons_share_a_surrogate(spark):
     assert lonely == ["\u2e2f"]    # a tilde that counts as a letter, in no script
 
 
+def test_later_mentions_titles_and_national_numbers():
+    """The persons and numbers are made up for the test."""
+    make = surrogates.maker(b"k")
+
+    def replaced(text):
+        out, at = "", 0
+        for a, b, kind, gender in surrogates.entities_of(text):
+            out, at = out + text[at:a] + make(kind, text[a:b], gender)[2], b
+        return out + text[at:]
+    new = replaced("Mr John Smith came. Smith said: SMITH's here, and John too. Dr Smith and Herr Prof. Dr. Adler left Smithfield.")
+    given, surname = re.match(r"Mr (\w+) (\w+) came", new).groups()
+    assert re.fullmatch(rf"Mr {given} {surname} came\. {surname} said: {surname.upper()}'s here, and {given} too\. "
+                        rf"Dr {surname} and Herr Prof\. Dr\. (?!Adler)\w+ left Smithfield\.", new), new
+    assert not re.search("Brien|Jones|Smith", replaced("Mr O'Brien, Mrs J. Smith-Jones"))
+    for number in ["06 12 34 56 78", "0612345678", "030 1234567", "(030) 1234567", "0171/1234567", "020 7946 0958",
+                   "612 345 678", "91 234 56 78", "912 34 56 78", "212 555 0101", "1-212-555-0101"]:
+        assert [(a, b, k) for a, b, k, _ in surrogates.entities_of(f"call {number}.")] == [(5, 5 + len(number), "phone")], number
+    for other in ["01.02.2024", "2024-01-02 10:20:30", "0.1234567890", "1 234 567 890", "page 100 200"]:
+        assert not surrogates.entities_of(f"on {other}."), other
+
+
 def test_parts_link_across_a_long_address(spark):
     """An address that holds hundreds of random-looking strings still links to the one after it.
 
