@@ -27,9 +27,11 @@ STRONG = [
 WEAK = [
     ("identifier", r"""(?i)\b(?:user(?:name|_?id)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, SHORTEST_PART),
     ("endpoint", r"""(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]{3,}""", 0, SHORTEST_PART),
-    ("bare", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
+    ("bare", r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
 ]
 KINDS = [k for k, *_ in STRONG + WEAK]
+# What a match must hold, anywhere in it, to look random.
+HOLDS = {"bare": ["[0-9]", "[A-Z]", "[a-z]"]}
 # The role that each kind plays in a credential; parts of different roles complement each other.
 ROLES = {"assign": "secret", "hex": "secret", "bare": "secret", "access": "identifier",
          "identifier": "identifier", "endpoint": "endpoint"}
@@ -45,9 +47,14 @@ def spans_of(text: Column, kind: int, pattern: str, group: int, least: int) -> C
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     none = F.array().cast(f"array<{SPAN}>")
+
+    def kept(m: Column) -> Column:
+        fits = F.length(F.regexp_extract(m, pattern, group) if group else m) >= least
+        for held in HOLDS.get(KINDS[kind], []):
+            fits &= m.rlike(held)
+        return fits
     steps = F.zip_with(F.transform(between, lambda x: F.length(x)), found, lambda gap, m: F.struct(
-        gap.alias("gap"), F.length(m).alias("size"),
-        (F.length(F.regexp_extract(m, pattern, group) if group else m) >= least).alias("kept")))
+        gap.alias("gap"), F.length(m).alias("size"), kept(m).alias("kept")))
     walked = F.aggregate(
         F.filter(steps, lambda s: s["size"].isNotNull()),
         F.struct(F.lit(0).alias("at"), none.alias("spans")),

@@ -148,6 +148,14 @@ def test_secrets_and_their_links(docs, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_random_strings_with_a_late_digit_are_found(spark):
+    """The strings are made up for the test; the second one has no digit at all."""
+    rows = [(1, f"https://host.example/path {'aB' * 30}7{'c' * 5}"), (2, f"https://host.example/path {'aB' * 30}")]
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(secrets.KINDS[s.kind], s.start, s.end) for s in found[1]] == [("endpoint", 0, 25), ("bare", 26, 92)]
+    assert found[2] == []
+
+
 def test_toxic_words_are_learned(spark, empty):
     rng = random.Random(3)
     words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(10)]
