@@ -17,6 +17,9 @@ from ruleweave.session import work_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the threshold; the model learns from the ``labels`` table."""
     model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if model.trees is None:
+        raise ValueError("toxicity can't be learned: outside the held-out quarter, the labels must mark both toxic documents "
+                         "and others")
     return model.score(docs).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
 

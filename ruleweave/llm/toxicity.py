@@ -28,6 +28,8 @@ LEAST_EVIDENCE = 20.0       # log-likelihood ratio that a term needs
 STEMS = range(4, 7)         # lengths of word beginnings that are terms as well
 NEAR_WORDS = 5              # words between a word of address and a lexicon word
 THRESHOLD = 0.3
+# Parts that each class's rows are dealt to in turn: 0 and 1 for the lexicon, 2 and 3 for the trees, 4 for the calibration.
+PARTS = [2, 4, 0, 3, 1]
 
 # Words that address a reader, in English, German, French and Spanish.
 ADDRESS = frozenset("you your yours yourself du dich dir dein deine ihr euch sie tu toi te ton ta vous votre "
@@ -148,6 +150,20 @@ class ToxicityModel:
         return made.withColumn("raw", vector_to_array("probability")[1]).drop("prediction", "probability", "rawPrediction")
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """Add ``part`` to rows of ``toxic`` and ``order``, so that lexicon, trees and calibration all see both classes.
+
+    A class of one or two documents can't be divided: its rows go to all three.
+    """
+    orders: dict[int, list[int]] = {}
+    for r in rows.select("toxic", "order").distinct().collect():    # two numbers for each labelled row
+        orders.setdefault(r.toxic, []).append(r.order)
+    parts = [(toxic, order, part) for toxic, found in orders.items() for i, order in enumerate(sorted(found))
+             for part in ([PARTS[i % len(PARTS)]] if len(found) > 2 else PARTS[:3])]
+    table = rows.sparkSession.createDataFrame(parts, "toxic int, order long, part int")
+    return rows.join(F.broadcast(table), ["toxic", "order"])
+
+
 def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
@@ -155,8 +171,8 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityMode
     class, or none, every text is given the share of toxic rows.
     """
     order = F.xxhash64(F.lit("toxicity"), "doc_id")
-    rows = saved(labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic",
-                                 F.pmod(order, F.lit(5)).alias("part")))
+    rows = dealt(saved(labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"),
+                                       order.alias("order"))))
     lexicon = learn_lexicon(rows.where("part < 2"))
     featured = saved(add_features(rows.where("part >= 2"), lexicon).select(
         "doc_id", "part", F.col("toxic").cast("double").alias("label"), "features").coalesce(4))
@@ -164,7 +180,7 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityMode
             featured.groupBy((F.col("part") == 4).alias("held"), "label").count().collect()}
     total = sum(seen.values())
     rate = sum(n for (_, label), n in seen.items() if label) / total if total else 0.0
-    if len(seen) < 4:  # a class is missing from one of the parts
+    if len(seen) < 4:  # the rows show one class at most
         return ToxicityModel(lexicon, None, None, rate)
     vectors = featured.withColumn("features", array_to_vector("features"))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, subsamplingRate=1.0, seed=7).fit(

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ruleweave.llm import (bpe, decontaminate, language_model, neighbours, secrets, sharding, simhash, surrogates,
                            toxicity, warc)
 from ruleweave.session import work_path
@@ -176,6 +177,18 @@ def test_toxic_words_are_learned(spark, empty):
     assert none.score(odd).count() == 2
 
 
+def test_few_labels_are_enough_to_learn_from(spark):
+    """One toxic text among a few others gives a model; labels of one class stop the pipeline."""
+    rows = [(i, f"some calm words {i}" if i else "YOU WRETCHED BLIGHTER!!!", int(not i)) for i in range(9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.toxicity for r in toxicity.fit(table).score(table).collect()}
+    assert scores[0] >= toxicity.THRESHOLD > max(scores[i] for i in range(1, 9))
+    folder = work_path(spark, "labels-test")
+    table.where("toxic = 1").union(table.where("toxic = 1").withColumn("doc_id", F.lit(1))).write.parquet(f"{folder}/labels.parquet")
+    with pytest.raises(ValueError, match="both"):
+        corpus_pipeline.drop_toxic(spark, table, folder)
+
+
 def test_shards_move_only_to_the_new_one(docs, empty, spark):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     got = sharding.assign_shards(many, sharding.EIGHT_SHARDS, sharding.NINE_SHARDS).toPandas()
