@@ -14,6 +14,8 @@ from ruleweave.session import ensure_checkpoint_dir
 
 # Text held as Python objects at any time by one task.
 SLICE_BYTES = 4_000_000
+# Rows of a few short columns that are broadcast at most.
+BROADCAST_ROWS = 100_000
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -66,3 +68,8 @@ def saved(df: DataFrame) -> DataFrame:
     executors never repeat its work."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The frame, marked for broadcasting if it has at most so many rows, which are counted first."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
