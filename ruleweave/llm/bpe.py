@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts.
 
-White space always ends a token, so a text is encoded stretch by stretch and each worker remembers
+White space always ends a token, so a text is encoded stretch by stretch and each task remembers
 the stretches that it has seen.  A long stretch without white space is encoded as a tree: it is
 halved down to leaves, the leaves are encoded in parallel, and neighbours are then joined.  Around
 each join a window is encoded again and widened until its tokens agree exactly with those of the
@@ -26,7 +26,8 @@ from ruleweave.llm.frames import add_columns
 
 LEAF_CHARS = 2_000      # longest stretch that is encoded in one go
 WINDOW_CHARS = 64       # first window on each side of a join
-REMEMBERED = 500_000    # stretches remembered by one worker process
+REMEMBERED = 48_000_000 # bytes of stretches and their tokens that one task remembers
+ENTRY_BYTES = 200       # what a remembered stretch takes besides its own bytes
 
 
 def default_tokenizer() -> str:
@@ -57,29 +58,40 @@ def clean_starts(tokens: list[tuple[int, int, int]]) -> set[tuple[int, int, int]
     return {b for a, b in zip([(0, 0, tokens[0][1])] + tokens, tokens) if a[2] == b[1]} if tokens else set()
 
 
+@lru_cache(maxsize=1)
+def tokenizer_at(path: str) -> tuple[Tokenizer, list[str]]:
+    """The tokenizer and its tokens' texts; each worker process reads the file once."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+
+
 class TextCodec:
     """Encodes and decodes texts with one tokenizer file."""
 
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.names = tokenizer_at(path)
         self.leaf_chars = leaf_chars
+        self.forget()
+
+    def forget(self) -> None:
+        """Free what was remembered of earlier texts."""
         self.seen: dict[bytes, bytes] = {}
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.held = 0
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         stretches = [t.encode().split() for t in texts]
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
+        if self.held > REMEMBERED:
+            self.forget()
         new = list(set().union(*stretches) - self.seen.keys())
         long = [w for w in new if len(w) > self.leaf_chars]
         new = [w for w in new if len(w) <= self.leaf_chars]
         for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new],
                                                                      add_special_tokens=False)):
-            self.seen[word] = np.array(found.ids, np.int32).tobytes()
+            self.seen[word] = ids = np.array(found.ids, np.int32).tobytes()
+            self.held += ENTRY_BYTES + len(word) + len(ids)
         once = {w: np.array(self.encode_long(w.decode()), np.int32).tobytes() for w in long}
         known = self.seen if not once else {**self.seen, **once}
         return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in stretches]
@@ -135,12 +147,6 @@ class TextCodec:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
-@lru_cache(maxsize=1)
-def worker_codec(path: str) -> TextCodec:
-    """One codec for each worker process, which keeps what it remembers from task to task."""
-    return TextCodec(path)
-
-
 def encode(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text",
            decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (array of int) to every row and, if asked for, ``decoded_text``.
@@ -152,7 +158,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "
     path = tokenizer_path or default_tokenizer()
 
     def prepare():
-        codec = worker_codec(path)
+        codec = TextCodec(path)
 
         def compute(texts: list[str]) -> list[pa.Array]:
             ids = codec.encode_all(texts)
@@ -170,7 +176,7 @@ def decode(tokens: DataFrame, tokenizer_path: str | None = None, ids_col: str =
     path = tokenizer_path or default_tokenizer()
 
     def run(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = worker_codec(path)
+        codec = TextCodec(path)
         for ids in series:
             yield pd.Series(codec.decode_all([np.zeros(0, int) if x is None else np.asarray(x) for x in ids]))
 

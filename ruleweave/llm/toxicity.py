@@ -9,7 +9,9 @@ its own, so that none is fitted on what another has already seen.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +30,7 @@ LEAST_EVIDENCE = 20.0       # log-likelihood ratio that a term needs
 STEMS = range(4, 7)         # lengths of word beginnings that are terms as well
 NEAR_WORDS = 5              # words between a word of address and a lexicon word
 THRESHOLD = 0.3
+PIECE_CHARS = 100_000       # text searched for words at a time
 # Parts that each class's rows are dealt to in turn: 0 and 1 for the lexicon, 2 and 3 for the trees, 4 for the calibration.
 PARTS = [2, 4, 0, 3, 1]
 
@@ -35,6 +38,7 @@ PARTS = [2, 4, 0, 3, 1]
 ADDRESS = frozenset("you your yours yourself du dich dir dein deine ihr euch sie tu toi te ton ta vous votre "
                     "tú ti tus usted ustedes vosotros".split())
 WORD = re.compile(r"[^\W_]+(?:[*@$!_][^\W_]+)*")
+CUT = re.compile(r"[^\w*@$!]")   # stands neither in a word nor in a disguised one
 DISGUISED = re.compile(r"[^\W\d_][*@$!_0-9]+[^\W\d_]|([^\W\d_])\1\1")
 
 FEATURES = ["lexicon_density", "lexicon_weight", "lexicon_hits", "strongest", "stem_density", "stem_hits",
@@ -47,35 +51,56 @@ def terms_of(words: set[str]) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEMS if len(w) > n}
 
 
+def pieces(text: str) -> Iterator[str]:
+    """The text in pieces of about ``PIECE_CHARS``, cut where neither a word nor a disguise can stand."""
+    start = 0
+    while start < len(text):
+        cut = CUT.search(text, start + PIECE_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def features_of(text: str, lexicon: dict[str, float]) -> list[float]:
-    """The dense features of one text, in the order of ``FEATURES``; all 0 for a text without words."""
-    words = WORD.findall(text)
-    if not words:
+    """The dense features of one text, in the order of ``FEATURES``; all 0 for a text without words.
+
+    Of a long text, only numbers are kept from one piece to the next.
+    """
+    n = letters = shouted = disguised = capitals = 0
+    strongest = 0.0
+    whole, stems, hits, address = array("d"), array("d"), array("q"), array("q")
+    for piece in pieces(text):
+        words = WORD.findall(piece)
+        lower = [w.lower() for w in words]
+        weight: dict[str, tuple[float, float]] = {}
+        for w in set(lower):
+            word = lexicon.get(w, 0.0)
+            stem = max([lexicon.get(w[:k] + "*", 0.0) for k in STEMS if len(w) > k], default=0.0)
+            if word or stem:
+                weight[w] = (word, stem)
+        here = [i for i, w in enumerate(lower) if w in weight] if weight else []
+        found = [weight[lower[i]] for i in here]
+        whole.extend([a for a, _ in found if a])
+        stems.extend([b for _, b in found if b])
+        strongest = max([strongest, *map(max, found)])
+        hits.extend([n + i for i in here])
+        address.extend([n + i for i, w in enumerate(lower) if w in ADDRESS])
+        n += len(words)
+        letters += sum(map(len, words))
+        shouted += sum(len(w) > 2 and w.isupper() for w in words)
+        capitals += sum(map(str.isupper, piece))
+        disguised += len(DISGUISED.findall(piece))
+    if not n:
         return [0.0] * len(FEATURES)
-    lower = [w.lower() for w in words]
-    n = len(words)
-    weight: dict[str, tuple[float, float]] = {}
-    for w in set(lower):
-        whole = lexicon.get(w, 0.0)
-        stem = max([lexicon.get(w[:k] + "*", 0.0) for k in STEMS if len(w) > k], default=0.0)
-        if whole or stem:
-            weight[w] = (whole, stem)
-    hits = [i for i, w in enumerate(lower) if w in weight] if weight else []
-    found = [weight[lower[i]] for i in hits]
-    whole = [a for a, _ in found if a]
-    stems = [b for _, b in found if b]
-    address = [i for i, w in enumerate(lower) if w in ADDRESS]
     near = 0
     if hits and address:
         at = np.searchsorted(address, hits)
-        places = np.array([-10**9] + address + [10**9])
+        places = np.array([-10**9, *address, 10**9])
         near = int((np.minimum(np.array(hits) - places[at], places[at + 1] - np.array(hits)) <= NEAR_WORDS).sum())
-    letters = sum(map(len, words))
-    return [len(whole) / n, sum(whole) / n, np.log1p(len(whole)), max([max(x) for x in found], default=0.0),
+    return [len(whole) / n, sum(whole) / n, np.log1p(len(whole)), strongest,
             len(stems) / n, np.log1p(len(stems)), near / n, len(address) / n,
-            sum(map(str.isupper, text)) / letters, sum(len(w) > 2 and w.isupper() for w in words) / n,
-            text.count("!") / n, sum(map(text.count, ".,;:?!")) / n,
-            len(DISGUISED.findall(text)) / n, np.log1p(n)]
+            capitals / letters, shouted / n, text.count("!") / n, sum(map(text.count, ".,;:?!")) / n,
+            disguised / n, np.log1p(n)]
 
 
 def add_features(docs: DataFrame, lexicon: dict[str, float], text_col: str = "text") -> DataFrame:
@@ -97,7 +122,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic].update(terms_of({w.lower() for w in WORD.findall(text)}))
+                seen[toxic].update(terms_of({w.lower() for piece in pieces(text) for w in WORD.findall(piece)}))
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(terms, pa.string())] + [pa.array([seen[k][t] for t in terms], pa.int64()) for k in (1, 0)],
@@ -150,13 +175,13 @@ class ToxicityModel:
         return made.withColumn("raw", vector_to_array("probability")[1]).drop("prediction", "probability", "rawPrediction")
 
 
-def dealt(rows: DataFrame) -> DataFrame:
-    """Add ``part`` to rows of ``toxic`` and ``order``, so that lexicon, trees and calibration all see both classes.
+def dealt(rows: DataFrame, most: int) -> DataFrame:
+    """Add ``part`` to the ``most`` first rows by ``order``, so that lexicon, trees and calibration all see both classes.
 
     A class of one or two documents can't be divided: its rows go to all three.
     """
     orders: dict[int, list[int]] = {}
-    for r in rows.select("toxic", "order").distinct().collect():    # two numbers for each labelled row
+    for r in rows.select("toxic", "order").distinct().orderBy("order", "toxic").limit(most).collect():
         orders.setdefault(r.toxic, []).append(r.order)
     parts = [(toxic, order, part) for toxic, found in orders.items() for i, order in enumerate(sorted(found))
              for part in ([PARTS[i % len(PARTS)]] if len(found) > 2 else PARTS[:3])]
@@ -171,8 +196,8 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityMode
     class, or none, every text is given the share of toxic rows.
     """
     order = F.xxhash64(F.lit("toxicity"), "doc_id")
-    rows = dealt(saved(labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"),
-                                       order.alias("order"))))
+    rows = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"), order.alias("order"))
+    rows = dealt(saved(rows), training_rows)
     lexicon = learn_lexicon(rows.where("part < 2"))
     featured = saved(add_features(rows.where("part >= 2"), lexicon).select(
         "doc_id", "part", F.col("toxic").cast("double").alias("label"), "features").coalesce(4))

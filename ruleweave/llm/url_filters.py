@@ -122,15 +122,15 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def blocked_aliases(links: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """Addresses (``alias``) in groups that a rule blocks and none allows; ``links`` has ``url`` and ``target``."""
+    """Addresses (``alias``) without a rule in groups that a rule blocks and none allows; ``links`` has ``url`` and ``target``."""
     edges = links.select(address(F.col("url")).alias("u"), address(F.col("target")).alias("v")).where("u <> v")
-    linked = saved(smallest_reachable(edges))
+    linked = smallest_reachable(edges)
     groups = linked.union(linked.select("least", "least").distinct())
-    judged = with_rules(groups.withColumn("url", F.concat(F.lit("://"), "id")), rules)
+    judged = saved(with_rules(groups.withColumn("url", F.concat(F.lit("://"), "id")), rules))
     blocked = (judged.groupBy("least").agg(F.max((F.col("verdict") == "block").cast("int")).alias("block"),
                                            F.max((F.col("verdict") == "allow").cast("int")).alias("allow"))
                .where("block = 1 and allow = 0"))
-    return groups.join(blocked, "least").select(F.col("id").alias("alias"))
+    return judged.where("verdict is null").join(blocked, "least").select(F.col("id").alias("alias"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame | None = None, rules: Iterable[tuple[str, str]] = RULES,
