@@ -9,7 +9,7 @@ from ruleweave.functions.columns import route_key as route_key_col
 from ruleweave.operators.decode import message_records, parse_messages
 from ruleweave.operators.enrich import enrich, with_profile_key
 from ruleweave.operators.matching import Operands, matched_rules
-from ruleweave.plans.decision_job import (DECISION_COLUMNS, decide, enriched_records, matches, ruled_messages,
+from ruleweave.plans.decision_job import (DECISION_COLUMNS, DecisionContext, decide, enriched_records, matches, ruled_messages,
                                           write_decisions)
 from ruleweave.plans.decision_job import collect_actions as collect_message_actions
 from ruleweave.plans.enrichment_jobs import context
@@ -51,17 +51,26 @@ def route_key(spark: SparkSession, folder: str) -> DataFrame:
     return _decisions(spark, folder).select(*MESSAGE_KEY, route_key_col("line").alias("route_key"))
 
 
+def route_keys_of(ctx: DecisionContext) -> list[str]:
+    """Every route key that a decision can carry: the error and no-match tags and the rule triggers."""
+    return ["Error", "None", *sorted(ctx.rule_set.topics())]
+
+
+def refuse_source_topics(source_topics: list[str], route_keys: list[str], prefix: str = DESTINATION_PREFIX) -> None:
+    """Stop a job whose decisions would go back into a topic that it reads."""
+    clash = sorted({prefix + k for k in route_keys} & set(source_topics))
+    if clash:
+        raise RefusedDestination(f"destinations {clash} are source topics")
+
+
 def route_decisions(decisions: DataFrame, source_topics: list[str], route_keys: list[str],
                     prefix: str = DESTINATION_PREFIX) -> DataFrame:
     """Adds ``route_key`` and ``destination`` (``prefix`` + route key).
 
-    ``route_keys`` are every key a decision can carry (the error and no-match tags and the rule
-    triggers).  The configuration is refused, before anything is written, when one of their
+    ``route_keys`` are every key a decision can carry (``route_keys_of``).  The configuration is refused, before anything is written, when one of their
     destinations would be a source topic.
     """
-    clash = sorted({prefix + k for k in route_keys} & set(source_topics))
-    if clash:
-        raise RefusedDestination(f"destinations {clash} are source topics")
+    refuse_source_topics(source_topics, route_keys, prefix)
     return (decisions.withColumn("route_key", route_key_col("line"))
             .withColumn("destination", F.concat(F.lit(prefix), F.col("route_key"))))
 
@@ -70,8 +79,7 @@ def routed_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Decision lines with their destination topic, written to one folder per destination."""
     t, ctx = context(spark, folder)
     topics = [r.topic for r in t.topic_messages.select("topic").distinct().collect()]
-    keys = ["Error", "None", *sorted(ctx.rule_set.topics())]
-    routed = route_decisions(decide(ctx, t.topic_messages, with_payload=False), topics, keys)
+    routed = route_decisions(decide(ctx, t.topic_messages, with_payload=False), topics, route_keys_of(ctx))
     path = work_path(spark, "routed")
     (routed.select("destination", *MESSAGE_KEY, "route_key", "line")
      .write.mode("overwrite").partitionBy("destination").parquet(path))

@@ -62,3 +62,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     return f"{ensure_checkpoint_dir(spark)}/ruleweave/{name}/{uuid.uuid4().hex}"
+
+
+def written_whole(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match the pattern and whose write was finished, in the order of their names."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
