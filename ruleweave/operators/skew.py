@@ -5,15 +5,17 @@ dominated by one customer.  A plain shuffle join would send all of that customer
 task.  ``lookup_join`` therefore
 
 1. broadcasts the lookup side when its row count is known and small;
-2. otherwise finds the hot keys from a sample of the probing side, joins their rows against a
-   broadcast of just those keys' lookup rows (bounded by the number of hot keys), and
-   shuffle-joins the remaining rows, whose keys are each a small share of the data.
+2. otherwise finds the hot keys from a sample of the probing side and shuffle-joins on the key and a
+   salt: a hot key's rows are dealt to ``SALTS`` tasks, and its lookup row is repeated for each of them.
 
-No probing row is dropped or duplicated: the two parts are disjoint and unioned.
+Each probing row has one salt and meets one lookup row, so that none is dropped or duplicated, and the
+probing side is read and decoded once.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ FULL_VALUE_BROADCAST_ROWS = 20_000
 # A key is hot when it holds at least this share of the sampled probing rows.
 HOT_KEY_SHARE = 0.01
 SAMPLE_FRACTION = 0.05
+SALTS = 100     # parts of a hot key: even a key that holds all rows has no more in a task than the least hot one
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
@@ -69,17 +72,18 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     cond = F.col(left_key) == F.col(right_key)
     if right_rows is not None and right_rows <= broadcast_rows:
         return left.join(F.broadcast(right), cond, "left")
+    # Maps can't be hashed; all other columns tell the rows of a key apart.
+    row = F.xxhash64(*[f"`{f.name}`" for f in left.schema if not re.search("map<|variant", f.dataType.simpleString())])
     # Rows without a key match nothing; a made-up key each spreads them over all tasks.
-    plain = [f.name for f in left.schema if isinstance(f.dataType, (T.NumericType, T.StringType, T.TimestampType))]
-    left = left.withColumn("_key", F.coalesce(left_key, F.concat(F.lit("\0"), F.xxhash64(*plain).cast("string"))))
+    left = left.withColumn("_key", F.coalesce(left_key, F.concat(F.lit("\0"), row.cast("string"))))
     cond = (F.col("_key") == F.col(right_key)) & F.col(left_key).isNotNull()
     if hot is None:
         # A stream cannot be sampled ahead of time; its joins rely on adaptive skew handling.
         hot = [] if left.isStreaming else hot_keys(left, left_key)
     if not hot:
         return left.join(right, cond, "left").drop("_key")
-    is_hot = F.col(left_key).isin(hot)
-    hot_right = right.filter(F.col(right_key).isin(hot))
-    hot_part = left.filter(is_hot).join(F.broadcast(hot_right), cond, "left")
-    cold_part = left.filter(~is_hot | F.col(left_key).isNull()).join(right, cond, "left")
-    return hot_part.unionByName(cold_part).drop("_key")
+    none = F.lit(0).cast("long")
+    left = left.withColumn("_salt", F.when(F.col("_key").isin(hot), F.pmod(row, F.lit(SALTS))).otherwise(none))
+    salts = F.when(F.col(right_key).isin(hot), F.sequence(none, F.lit(SALTS - 1).cast("long"))).otherwise(F.array(none))
+    right = right.withColumn("_right_salt", F.explode(salts))
+    return left.join(right, cond & (F.col("_salt") == F.col("_right_salt")), "left").drop("_key", "_salt", "_right_salt")

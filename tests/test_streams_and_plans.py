@@ -48,8 +48,12 @@ def test_large_store_path_gives_same_decisions(spark):
     ctx.profile_rows = 10 ** 9      # too large to broadcast: hot keys split off, the rest shuffled
     hot = ctx.hot_keys(t.topic_messages)
     assert "User1" in hot           # the table's busiest customer
-    large = sorted(map(tuple, decide(ctx, t.topic_messages).collect()), key=str)
-    assert large == small
+    decided = decide(ctx, t.topic_messages)
+    assert sorted(map(tuple, decided.collect()), key=str) == small
+    ctx.hot_keys = lambda *_: hot
+    plan = decide(ctx, t.topic_messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2      # payloads are decoded once, profiles once
+    assert plan.count("Relation [") == 2                                    # and each table is read once
 
 
 def test_decider_transform_equals_decide(spark):
