@@ -35,10 +35,11 @@ def profile_store_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the change log and write the new snapshot as a table; returns the snapshot."""
+    """Apply the change log and write the new snapshot as a profile table; returns the snapshot."""
     t = Tables(spark, folder)
-    snap = profiles.latest_profile_values(t.profile_store, t.profile_updates)
-    return profiles.replace_profile_snapshot(snap, work_path(spark, "profile-snapshot"))
+    path = work_path(spark, "profile-table")
+    profiles.write_profiles(profiles.latest_profile_values(t.profile_store, t.profile_updates), path)
+    return profiles.current_profiles(spark, path).select("key", "value", "updated_at")
 
 
 def _utc_day(ts):

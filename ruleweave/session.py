@@ -64,8 +64,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/ruleweave/{name}/{uuid.uuid4().hex}"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match the pattern, in any storage that Spark reads, sorted by name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def written_whole(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders that match the pattern and whose write was finished, in the order of their names."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
+    """Folders that match the pattern and whose write was finished, sorted by name."""
+    return [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{pattern}/_SUCCESS")]

@@ -6,10 +6,18 @@ updated_at)`` is applied with last-write-wins semantics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruleweave.functions.json_values import decode_object
+from ruleweave.session import matching_paths, written_whole
+
+# Parts of a profile table that are rewritten on their own.  All versions of a table must agree on it.
+PROFILE_BUCKETS = 256
+PROFILE_TABLE = "key string, value string, updated_at timestamp, update_id bigint"
+PROFILE_UPDATES = "update_id bigint, key string, value string, updated_at timestamp"
 
 
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
@@ -58,40 +66,54 @@ def latest_profile_values(store: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the change log to the store: one row per key with the winning whole value.
 
     The winner is the write with the latest ``updated_at``, ties broken by the greater
-    ``update_id``; repeated update rows are one write, and store values count as written before
-    every update (``updated_at`` null).  A single ``max_by`` aggregation per key does the work, so
-    the change log is reduced map-side before it is shuffled.
+    ``update_id``; repeated update rows are one write.  Store values count as written before every update,
+    unless the store has these two columns, as a profile table has.  A single ``max_by`` aggregation per key
+    does the work, so the change log is reduced map-side before it is shuffled.
     """
+    known = lambda c, kind: F.col(c) if c in store.columns else F.lit(None).cast(kind).alias(c)
     writes = (updates.select("key", "value", "updated_at", "update_id")
-              .unionByName(store.select("key", "value",
-                                        F.lit(None).cast("timestamp").alias("updated_at"),
-                                        F.lit(None).cast("bigint").alias("update_id"))))
+              .unionByName(store.select("key", "value", known("updated_at", "timestamp"), known("update_id", "bigint"))))
     # Store values sort before every update: (false, ...) < (true, ts, id).
     order = F.struct(F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("update_id"))
     return (writes.groupBy("key")
-            .agg(F.max_by(F.struct("value", "updated_at"), order).alias("w"))
-            .select("key", "w.value", "w.updated_at"))
+            .agg(F.max_by(F.struct("value", "updated_at", "update_id"), order).alias("w"))
+            .select("key", "w.value", "w.updated_at", "w.update_id"))
 
 
-def replace_profile_snapshot(snapshot: DataFrame, folder: str) -> DataFrame:
-    """Make the snapshot the current profile table of ``folder``; returns it read back.
+def bucket_of(key: str = "key") -> Column:
+    """The part of a profile table that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(PROFILE_BUCKETS)).cast("int")
 
-    Each snapshot is a version of its own, so it may be computed from the one that it replaces, and
-    jobs that still read an older one aren't disturbed.
-    """
-    spark = snapshot.sparkSession
-    version = max(snapshot_versions(spark, folder), default=0) + 1
-    snapshot.write.parquet(f"{folder}/version={version}")
-    return current_profiles(spark, folder)
 
+def write_profiles(profiles: DataFrame, folder: str) -> None:
+    """Write all rows of some buckets as the newest version of the profile table in ``folder``."""
+    versions = [int(p.rsplit("=", 1)[1]) for p in matching_paths(profiles.sparkSession, f"{folder}/version=*")]
+    columns = [F.col(c).cast(t).alias(c) if c in profiles.columns else F.lit(None).cast(t).alias(c)
+               for c, t in (x.split() for x in PROFILE_TABLE.split(", "))]
+    (profiles.select(*columns, bucket_of().alias("bucket")).repartition(PROFILE_BUCKETS, "bucket")
+     .write.partitionBy("bucket").parquet(f"{folder}/version={max(versions, default=0) + 1:09d}"))
 
-def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest snapshot that was written whole."""
-    return spark.read.parquet(f"{folder}/version={max(snapshot_versions(spark, folder))}")
+
+def upsert_profiles(updates: DataFrame, folder: str) -> DataFrame:
+    """Apply a change log to the profile table in ``folder``; returns the table.
+
+    Only the buckets that hold a changed key are read and written.  Each version is a folder of its own, so
+    jobs that still read an older one aren't disturbed.  Applying a change twice changes nothing, and a change
+    that arrives late doesn't replace a later one.
+    """
+    spark = updates.sparkSession
+    changed = {r.bucket for r in updates.select(bucket_of().alias("bucket")).distinct().collect()}
+    if changed:
+        write_profiles(latest_profile_values(current_profiles(spark, folder, changed), updates), folder)
+    return current_profiles(spark, folder)
 
 
-def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Versions of the profile table that were written whole."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return [int(f.getPath().getParent().getName().removeprefix("version=")) for f in found or []]
+def current_profiles(spark: SparkSession, folder: str, buckets: Iterable[int] = range(PROFILE_BUCKETS)) -> DataFrame:
+    """Key, value and last write of the table's profiles: each bucket as in its newest finished version."""
+    newest = {}
+    finished = set(written_whole(spark, f"{folder}/version=*"))
+    for path in matching_paths(spark, f"{folder}/version=*/bucket=*"):     # in the order of versions
+        version, bucket = path.rsplit("/bucket=", 1)
+        if version in finished and int(bucket) in buckets:
+            newest[bucket] = path
+    return spark.read.schema(PROFILE_TABLE).parquet(*newest.values()) if newest else spark.createDataFrame([], PROFILE_TABLE)

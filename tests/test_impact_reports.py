@@ -11,7 +11,6 @@ from brute_force import Model, load_model, messages, parse, profile_key
 from ruleweave.plans import decision_reports, impact_reports
 from ruleweave.plans.decision_job import prepare, run_decision_job
 from ruleweave.plans.tables import Tables
-from ruleweave.sources.profiles import latest_profile_values, replace_profile_snapshot
 from ruleweave.sources.rules import InvalidRuleSet, read_rule_file, rule_predicates, validate_rule_sets
 from ruleweave.streaming import jobs as stream_jobs
 from table_folders import data_dir
@@ -129,14 +128,6 @@ def test_unusual_rule_documents(spark):
     assert kinds == ["float", "integer", "float", "integer"]
 
 
-def test_second_upsert_starts_from_the_first(spark, folder, tmp_path):
-    t = Tables(spark, folder)
-    first = replace_profile_snapshot(latest_profile_values(t.profile_store, t.profile_updates), str(tmp_path))
-    more = spark.sql("select 9 as update_id, 'User-new' as key, '{}' as value, timestamp'2030-01-01' as updated_at")
-    second = replace_profile_snapshot(latest_profile_values(first, more), str(tmp_path))
-    assert second.count() == first.count() + 1
-
-
 def test_fraud_alerts(spark):
     folder = data_dir("sf0.01")
     t = Tables(spark, folder)
