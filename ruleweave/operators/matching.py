@@ -20,13 +20,17 @@ Two physical forms produce the same matches:
 
 * the expression form compiles each rule into a Column expression - best for tens of rules;
 * the join form groups rules of the same shape (same fields and operators) into a small table
-  and joins it, broadcast, to the records on the equality tests - best for thousands of rules.
+  and joins it, broadcast, to the records on the equality tests - best for thousands of rules.  Rules that
+  only compare amounts are looked up in sorted lists of their thresholds.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from math import isfinite
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,6 +298,63 @@ def _tested(rule: Rule, typed: bool):
     return out
 
 
+def place_of(literal: int | float) -> float:
+    """Where a literal stands among others: zero has no sign, and NaN is the largest."""
+    return float("inf") if literal != literal else float(literal) + 0.0
+
+
+class ThresholdIndex:
+    """Finds the rules of a shape that only compares amounts, without testing each of them.
+
+    All literals that an operand is compared with form one sorted list.  A binary search gives an
+    operand's place in it, and the place tells how many of a shape's rules hold for each comparison: these
+    are the first ones in the order of their literals.  The comparison with the fewest rules gives the
+    candidates; the others are tested on the joined pairs.
+    """
+
+    def __init__(self, shapes: dict[tuple, list], names: dict):
+        self.names = names
+        self.shapes = {s: rules for s, rules in shapes.items() if s and all(x[2] != "==" for x in s)}
+        found = defaultdict(set)
+        for shape, rules in self.shapes.items():
+            for _, tests in rules:
+                for (scope, field, _, cls), test in zip(shape, tests):
+                    found[cls, scope, field].add(place_of(test[4]))
+        finite = lambda x: sorted({0.0, *filter(isfinite, x)})
+        self.literals = {key: [float("-inf"), *finite(x)] for key, x in found.items()}
+        self.places = {key: f"{names[key]}_place" for key in self.literals}
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Add each operand's place among its literals."""
+        if not self.literals:
+            return df
+        amounts = {f"{self.names[k]}_amount": F.col(self.names[k]).cast("double") for k in self.literals}
+        search = Bucketizer(splitsArray=[[*x, float("inf")] for x in self.literals.values()], inputCols=list(amounts),
+                            outputCols=list(self.places.values()), handleInvalid="keep")
+        return search.transform(df.withColumns({n: F.when(x == 0, 0.0).otherwise(x) for n, x in amounts.items()})).drop(*amounts)
+
+    def candidates(self, shape: tuple) -> Column:
+        """Positions of the shape's rules for the record's topic that its most selective comparison allows."""
+        out = None
+        for trigger in {r.trigger for r, _ in self.shapes[shape]}:
+            rules = [(r.rule_idx, tests) for r, tests in self.shapes[shape] if r.trigger == trigger]
+            options = []
+            for j, (scope, field, op, cls) in enumerate(shape):
+                least_first = op in (">", ">=")
+                order = sorted((place_of(tests[j][4]), i) for i, tests in rules)
+                literals, starts = [x for x, _ in order], self.literals[cls, scope, field]
+                allowed = ([bisect_right(literals, x) for x in starts[:-1]] + [len(order)] if least_first
+                           else [len(order) - bisect_left(literals, x) for x in starts])
+                n = F.coalesce(F.get(F.lit(allowed), F.col(self.places[cls, scope, field]).cast("int")), F.lit(0))
+                options.append((n, F.slice(F.lit([i for _, i in (order if least_first else order[::-1])]), 1, n)))
+            fewest = options[0][0] if len(options) == 1 else F.least(*[n for n, _ in options])
+            chosen = options[-1][1]
+            for n, found in options[-2::-1]:
+                chosen = F.when(n == fewest, found).otherwise(chosen)
+            out = F.when(F.col("topic") == trigger, chosen) if out is None else out.when(F.col("topic") == trigger, chosen)
+        return out.otherwise(F.array().cast("array<int>"))
+
+
 def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, carry=(),
                   keep_all: bool = False) -> DataFrame:
     """Same result as ``match_by_expression``, as a single broadcast equi-join with the rules.
@@ -302,10 +363,10 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
     of their equality literals (string ``==`` and numeric ``==``).  Each record is paired with one
     probe row per shape, carrying its own values of those fields in the same key form, so a record
     meets only the rules whose equality literals it carries; inequalities are checked on the
-    joined pairs.  The records are read once, and the rule table holds one row per rule.
+    joined pairs.  Rules without equality tests are found by a ``ThresholdIndex`` and joined by position.
+    The records are read once, and the rule table holds one row per rule.
 
-    With ``keep_all``, records without a match stay, with null in ``rule_idx``; a record may then
-    have several such rows.
+    With ``keep_all``, each record also has one row with null in ``rule_idx``.
     """
     spark: SparkSession = enriched.sparkSession
     ops = Operands(rule_set, typed)
@@ -315,6 +376,7 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
         if t is not None:
             shapes[tuple(x[:4] for x in t)].append((r, t))
     shape_list = list(shapes)
+    index = ThresholdIndex(shapes, ops.names)
     read = enriched if keep_all else enriched.filter(F.col("topic").isin(*rule_set.topics()))
     probe = ops.add(read.select(*RECORD_KEY, *carry, "rec", "prof", "dim_on", "Category", "Description"))
     probe = probe.select(*RECORD_KEY, *carry, *ops.names.values())
@@ -349,18 +411,27 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
     n_str = {s: sum(1 for x in shape if x[2] == "==" and x[3] != "num") for s, shape in enumerate(shape_list)}
     n_num = {s: sum(1 for x in shape if x[2] == "==" and x[3] == "num") for s, shape in enumerate(shape_list)}
     rule_key = F.lit(None).cast("string")
-    for s in range(len(shape_list)):
+    for s, shape in enumerate(shape_list):
+        if shape in index.shapes:
+            rule_key = F.when(F.col("_shape") == s, F.col("rule_idx").cast("string")).otherwise(rule_key)
+            continue
         vals = ([F.col("_eqs")[i] for i in range(n_str[s])] + [F.col("_eqn")[i] for i in range(n_num[s])])
         rule_key = F.when(F.col("_shape") == s, key_of(vals, n_str[s])).otherwise(rule_key)
     rules_df = F.broadcast(rules_df.select("_trigger", "_shape", "rule_idx", "_lits", "_wholes",
                                            rule_key.alias("_rkey")))
 
-    probe_keys = []
+    # A record that is kept without a match needs one row that meets no rule.
+    probe_keys = [F.struct(F.lit(-1).alias("_s"), F.lit(None).cast("string").alias("_k"))] if keep_all else []
+    found_keys = []
     residual = F.lit(False)
     for s, shape in enumerate(shape_list):
         strs = [F.col(ops.names[(c, sc, f)]).cast("string") for sc, f, op, c in shape if op == "==" and c != "num"]
         nums = [F.col(ops.names[(c, sc, f)]) for sc, f, op, c in shape if op == "==" and c == "num"]
-        probe_keys.append(F.struct(F.lit(s).alias("_s"), key_of(strs + nums, len(strs)).alias("_k")))
+        if shape in index.shapes:
+            found_keys.append(F.transform(index.candidates(shape), lambda i: F.struct(
+                F.lit(s).alias("_s"), i.cast("string").alias("_k"))))
+        else:
+            probe_keys.append(F.struct(F.lit(s).alias("_s"), key_of(strs + nums, len(strs)).alias("_k")))
         cond = F.lit(True)
         j = 0
         for sc, f, op, c in shape:
@@ -370,12 +441,15 @@ def match_by_join(enriched: DataFrame, rule_set: RuleSet, typed: bool = False, c
             cond = cond & {">": o > lit_col, "<": o < lit_col, ">=": o >= lit_col, "<=": o <= lit_col}[op]
             j += 1
         residual = F.when(F.col("_s") == s, cond).otherwise(residual)
-    exploded = (probe.select("*", F.explode(F.array(*probe_keys)).alias("_p"))
+    keys = F.concat(*([F.array(*probe_keys)] if probe_keys else []), *found_keys)
+    exploded = (index.add(probe).select("*", F.explode(keys).alias("_p"))
                 .select("*", F.col("_p._s").alias("_s"), F.col("_p._k").alias("_k")).drop("_p")
-                .filter(F.col("_k").isNotNull() | F.lit(keep_all)))
+                .filter(F.col("_k").isNotNull() | (F.col("_s") == -1)))
     joined = exploded.join(rules_df, (F.col("topic") == F.col("_trigger")) & (F.col("_s") == F.col("_shape"))
                            & (F.col("_k") == F.col("_rkey")) & F.coalesce(residual, F.lit(False)),
                            "left" if keep_all else "inner")
+    if keep_all:
+        joined = joined.where(F.col("rule_idx").isNotNull() | (F.col("_s") == -1))
     return joined.select(*RECORD_KEY, *carry, "rule_idx")
 
 
