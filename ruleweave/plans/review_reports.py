@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ruleweave.plans.matching_jobs import RECORD_KEY, match_rules, match_rules_bulk
 from ruleweave.plans.tables import Tables
 
+LAG_GROUP = ["topic", "hour"]
+SPAN_MICROS = 1_000     # lags that are counted together before any are put in order
+
 # Lag from each message's timestamp to its first logged decision, per topic and hour of decision.
 DECISION_LATENCY_SQL = """
 with first as (
@@ -23,21 +26,39 @@ from lags group by topic, hour
 """
 
 
+def lag_at(lags: DataFrame, spans: DataFrame, percent: int, name: str) -> DataFrame:
+    """For each topic and hour, the smallest lag that ``percent`` of its lags don't exceed.
+
+    Running totals show which span of lags holds it, so that only the lags of that span are put in order.
+    """
+    rank = F.call_function("div", F.col("decided") * percent + 99, F.lit(100))
+    holding = (spans.where((F.col("before") < rank) & (rank <= F.col("before") + F.col("n")))
+               .select(*LAG_GROUP, "span", (rank - F.col("before")).alias("nth")))
+    within = F.row_number().over(Window.partitionBy(*LAG_GROUP, "span").orderBy("lag"))
+    return (lags.join(holding, [*LAG_GROUP, "span"]).withColumn("place", within).where("place = nth")
+            .select(*LAG_GROUP, (F.col("lag") / 1e6).alias(name)))
+
+
 def decision_latency_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic and hour, how many messages were decided and how long after their timestamps.
+    """Per topic and UTC hour, how many messages were decided and how long after their timestamps.
 
     A message that was decided several times counts once, at its first decision.
     """
     t = Tables(spark, folder)
     key = ["topic", "partition", "offset"]
     first = t.decision_log.groupBy(*key).agg(F.min("decided_at").alias("decided_at"))
-    lag = (F.unix_micros("decided_at") - F.unix_micros("timestamp")) / 1e6
+    lag = F.unix_micros("decided_at") - F.unix_micros("timestamp")
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("decided_at") / 3_600_000_000) * 3600)
     lags = (t.topic_messages.select(*key, "timestamp").join(first, key)
-            .select("topic", F.date_trunc("hour", "decided_at").alias("hour"), lag.alias("lag")))
-    at = lambda share: F.expr(f"percentile_disc({share}) within group (order by lag)")
-    return lags.groupBy("topic", "hour").agg(
-        F.count("*").alias("decided"), F.avg("lag").alias("lag_avg"), at(0.5).alias("lag_p50"),
-        at(0.95).alias("lag_p95"), F.max("lag").alias("lag_max"))
+            .select("topic", hour.alias("hour"), lag.alias("lag"), F.floor(lag / SPAN_MICROS).alias("span")).checkpoint())
+    group = Window.partitionBy(*LAG_GROUP)
+    spans = (lags.groupBy(*LAG_GROUP, "span").agg(F.count("*").alias("n"), F.sum("lag").alias("sum"), F.max("lag").alias("max"))
+             .withColumn("decided", F.sum("n").over(group))
+             .withColumn("before", F.sum("n").over(group.orderBy("span")) - F.col("n")))
+    totals = spans.groupBy(*LAG_GROUP).agg(F.sum("n").alias("decided"), (F.sum("sum") / F.sum("n") / 1e6).alias("lag_avg"),
+                                           (F.max("max") / 1e6).alias("lag_max"))
+    found = totals.join(lag_at(lags, spans, 50, "lag_p50"), LAG_GROUP).join(lag_at(lags, spans, 95, "lag_p95"), LAG_GROUP)
+    return found.select(*LAG_GROUP, "decided", "lag_avg", "lag_p50", "lag_p95", "lag_max")
 
 
 def overlaps(matches: DataFrame) -> DataFrame:
