@@ -42,8 +42,19 @@ TITLES = {"m": ["Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Se
           "f": ["Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra",
                 "Señorita", "Srta", "Doña", "Dra", "госпожа", "г-жа", "κυρία"],
           None: ["Mx", "Dr", "Doctor", "Prof", "Professor", "Rev", "Docteur", "Professeur", "Doktor", "Profesor", "доктор",
-                 "профессор", "Δρ"]}
+                 "профессор", "Δρ",
+                 # Words with which people give their own names.
+                 "My name is", "my name is", "Mein Name ist", "mein Name ist", "Ich heiße", "ich heiße", "Je m'appelle",
+                 "je m'appelle", "Mon nom est", "mon nom est", "Me llamo", "me llamo", "Mi nombre es", "mi nombre es"]}
 GENDER_OF = {title: gender for gender, titles in TITLES.items() for title in titles}
+# Words that begin a sentence after Dr. for Drive or Sr. for senior, and are no names; So, He and others are names too.
+NO_NAMES = ("A And As At But By For From Her His How I If In It Its My Not Of On Or Our She That The Their Then "
+            "There These They This To We What When Where Which Who With You Your Aber Als Auch Auf Bei Das Dem Den Der Die "
+            "Dies Diese Dieser Ein Eine Er Es Für Ich Ihr Im Ist Mit Nach Nicht Sein Sie Und Vor Was Wenn Wer Wir Au Aux Avec "
+            "Ce Ces Cette Dans Elle Elles En Est Et Il Ils Je Les Mais Nous Par Pour Que Qui Sur Un Une Vous Como Con "
+            "Cuando Ella Ellos Esta Este Esto Para Pero Por Una").split()
+# Words that are part of a name only if another part follows.
+PARTICLES = "Al De Del Des Du El La Las Le Los Von Zu".split()
 # Common given names by script and gender: they are known as names, and replace each other.
 GIVEN = {
     ("latin", "m"): ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Peter", "Hans", "Klaus",
@@ -62,7 +73,8 @@ ENDINGS = {("latin", "m"): "on", ("latin", "f"): "ina", ("cyrillic", "m"): "ор
 CAPITAL = r"[^\W\d_a-zа-яα-ω]"
 WORD = rf"{CAPITAL}(?:['’]{CAPITAL})?[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)*"
 TITLE = "|".join(sorted(GENDER_OF, key=len, reverse=True))
-NAME = re.compile(rf"\b(?:(?P<title>{TITLE})\.? (?:(?:{TITLE})\.? )*(?:{CAPITAL}\. ?)*(?P<titled>{WORD}(?: {WORD})?)"
+NAMED = rf"(?!(?<=[DS]r\. )(?:{'|'.join(NO_NAMES)})(?!\w))(?!(?:{'|'.join(PARTICLES)})(?!\w)(?! {CAPITAL}))"
+NAME = re.compile(rf"\b(?:(?P<title>{TITLE})\.? (?:(?:{TITLE})\.? )*(?:{CAPITAL}\. ?)*{NAMED}(?P<titled>{WORD}(?: {NAMED}{WORD})?)"
                   rf"|(?P<known>(?:{'|'.join(GIVEN_OF)}) {WORD}))(?!\w)")
 
 # What every text with such data holds, found quickly: most texts need no closer look.
@@ -217,12 +229,13 @@ def names_of(text: str) -> list[tuple[int, int, int, str, str | None]]:
     out = [(a, b, len(PATTERNS), "name", gender or parts[name.split(" ")[0]][1]) for a, b, name, gender in found]
     parts = {w.upper(): p for w, p in parts.items()} | parts
     mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})(?!\w)")
+    dated = re.compile(r" \d{1,2}(?:, |(?!\w))| \d{4}(?!\w)")     # so the word is a month, such as May
     taken = [(a, b) for a, b, *_ in found]
     at = 0
     for m in mention.finditer(text):
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
-        if at == len(taken) or m.end() <= taken[at][0]:
+        if (at == len(taken) or m.end() <= taken[at][0]) and not dated.match(text, m.end()):
             out.append((*m.span(), len(PATTERNS) + 1, *parts[m[0]]))
     return out
 

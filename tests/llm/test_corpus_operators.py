@@ -318,6 +318,11 @@ def test_later_mentions_titles_and_national_numbers():
     assert re.fullmatch(rf"Mr {given} {surname} came\. {surname} said: {surname.upper()}'s here, and {given} too\. "
                         rf"Dr {surname} and Herr Prof\. Dr\. (?!Adler)\w+ left Smithfield\.", new), new
     assert not re.search("Brien|Jones|Smith", replaced("Mr O'Brien, Mrs J. Smith-Jones"))
+    assert not re.search("So|He", replaced("Mr So and Dr. He"))
+    for same in ["12 Elm Dr. The house is big. The garden", "on Main Dr. It is", "Sr. El perro", "on Elm Dr. The End"]:
+        assert replaced(same) == same
+    assert re.fullmatch(r"Mrs (?!May)\w+ left in May 2024, on May 3\. (?!May)\w+ came back", replaced("Mrs May left in May 2024, on May 3. May came back"))
+    assert re.fullmatch("my name is (?!Aisha)\\w+ (?!Khan)\\w+, Herr \\w+ (?!Adler)\\w+", replaced("my name is Aisha Khan, Herr Von Adler"))
     for number in ["06 12 34 56 78", "0612345678", "030 1234567", "(030) 1234567", "0171/1234567", "020 7946 0958",
                    "612 345 678", "91 234 56 78", "912 34 56 78", "212 555 0101", "1-212-555-0101"]:
         assert [(a, b, k) for a, b, k, _ in surrogates.entities_of(f"call {number}.")] == [(5, 5 + len(number), "phone")], number
