@@ -6,16 +6,14 @@ updated_at)`` is applied with last-write-wins semantics.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruleweave.functions.json_values import decode_object
 from ruleweave.session import matching_paths, written_whole
 
-# Parts of a profile table that are rewritten on their own.  All versions of a table must agree on it.
-PROFILE_BUCKETS = 256
+# Parts of a new profile table that are rewritten on their own: enough for some ten million customers.
+PROFILE_BUCKETS = 32
 PROFILE_TABLE = "key string, value string, updated_at timestamp, update_id bigint"
 PROFILE_UPDATES = "update_id bigint, key string, value string, updated_at timestamp"
 
@@ -80,18 +78,30 @@ def latest_profile_values(store: DataFrame, updates: DataFrame) -> DataFrame:
             .select("key", "w.value", "w.updated_at", "w.update_id"))
 
 
-def bucket_of(key: str = "key") -> Column:
-    """The part of a profile table that holds a key."""
-    return F.pmod(F.xxhash64(key), F.lit(PROFILE_BUCKETS)).cast("int")
+def bucket_of(buckets: int) -> Column:
+    """The part of a profile table of so many parts that holds the row's key."""
+    return F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def buckets_in(spark: SparkSession, folder: str, new: int = PROFILE_BUCKETS) -> int:
+    """Number of buckets of the profile table in ``folder``, or ``new`` where there is none yet."""
+    found = matching_paths(spark, f"{folder}/buckets=*")
+    return int(found[0].rsplit("=", 1)[1]) if found else new
 
 
-def write_profiles(profiles: DataFrame, folder: str) -> None:
-    """Write all rows of some buckets as the newest version of the profile table in ``folder``."""
-    versions = [int(p.rsplit("=", 1)[1]) for p in matching_paths(profiles.sparkSession, f"{folder}/version=*")]
+def write_profiles(profiles: DataFrame, folder: str, buckets: int = PROFILE_BUCKETS) -> None:
+    """Write all rows of some buckets as the newest version of the profile table in ``folder``.
+
+    ``buckets`` is the number of buckets of a new table, which it then keeps.
+    """
+    spark = profiles.sparkSession
+    buckets = buckets_in(spark, folder, buckets)
+    table = f"{folder}/buckets={buckets}"
+    versions = [int(p.rsplit("=", 1)[1]) for p in matching_paths(spark, f"{table}/version=*")]
     columns = [F.col(c).cast(t).alias(c) if c in profiles.columns else F.lit(None).cast(t).alias(c)
                for c, t in (x.split() for x in PROFILE_TABLE.split(", "))]
-    (profiles.select(*columns, bucket_of().alias("bucket")).repartition(PROFILE_BUCKETS, "bucket")
-     .write.partitionBy("bucket").parquet(f"{folder}/version={max(versions, default=0) + 1:09d}"))
+    (profiles.select(*columns, bucket_of(buckets)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{table}/version={max(versions, default=0) + 1:09d}"))
 
 
 def upsert_profiles(updates: DataFrame, folder: str) -> DataFrame:
@@ -102,18 +112,19 @@ def upsert_profiles(updates: DataFrame, folder: str) -> DataFrame:
     that arrives late doesn't replace a later one.
     """
     spark = updates.sparkSession
-    changed = {r.bucket for r in updates.select(bucket_of().alias("bucket")).distinct().collect()}
+    changed = {r.bucket for r in updates.select(bucket_of(buckets_in(spark, folder))).distinct().collect()}
     if changed:
         write_profiles(latest_profile_values(current_profiles(spark, folder, changed), updates), folder)
     return current_profiles(spark, folder)
 
 
-def current_profiles(spark: SparkSession, folder: str, buckets: Iterable[int] = range(PROFILE_BUCKETS)) -> DataFrame:
-    """Key, value and last write of the table's profiles: each bucket as in its newest finished version."""
+def current_profiles(spark: SparkSession, folder: str, buckets: set[int] | None = None) -> DataFrame:
+    """Key, value and last write of the table's profiles, or those of some buckets: each bucket as in its
+    newest finished version."""
     newest = {}
-    finished = set(written_whole(spark, f"{folder}/version=*"))
-    for path in matching_paths(spark, f"{folder}/version=*/bucket=*"):     # in the order of versions
+    finished = set(written_whole(spark, f"{folder}/buckets=*/version=*"))
+    for path in matching_paths(spark, f"{folder}/buckets=*/version=*/bucket=*"):     # in the order of versions
         version, bucket = path.rsplit("/bucket=", 1)
-        if version in finished and int(bucket) in buckets:
+        if version in finished and (buckets is None or int(bucket) in buckets):
             newest[bucket] = path
     return spark.read.schema(PROFILE_TABLE).parquet(*newest.values()) if newest else spark.createDataFrame([], PROFILE_TABLE)

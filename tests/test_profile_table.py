@@ -19,7 +19,7 @@ def test_upserts_rewrite_changed_buckets_only(spark, tmp_path):
     folder = str(tmp_path)
     t, _ = context(spark, data_dir("odd"))
     updates = t.profile_updates
-    profiles.write_profiles(t.profile_store, folder)
+    profiles.write_profiles(t.profile_store, folder, buckets=7)
     early, late = updates.where("update_id % 3 = 0"), updates.where("update_id % 3 > 0")
     profiles.upsert_profiles(late, folder)
     found = profiles.upsert_profiles(early, folder)     # changes that arrive late win only where they are the latest
@@ -31,7 +31,7 @@ def test_upserts_rewrite_changed_buckets_only(spark, tmp_path):
     assert rows(changed.where("key <> 'User1'")) == rows(found.where("key <> 'User1'"))
     assert changed.where("key = 'User1'").first().value == "{}"
     assert rows(profiles.upsert_profiles(one.limit(0), folder)) == rows(changed)
-    Path(max(tmp_path.glob("version=*")), "_SUCCESS").unlink()      # as if the last write had been stopped
+    Path(max(tmp_path.glob("buckets=*/version=*")), "_SUCCESS").unlink()      # as if the last write had been stopped
     assert rows(profiles.current_profiles(spark, folder)) == rows(found)
     assert rows(profiles.upsert_profiles(one, folder)) == rows(changed)
 
