@@ -9,13 +9,16 @@ scope of ``SCOPE`` characters, since an address, an identifier and a secret toge
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruleweave.llm.frames import without
 
 SCOPE = 200         # most characters between two parts of one credential
-SHORTEST_PART = 8   # characters of the shortest part
+BLOCK = 256         # items of an array that are walked over together
+PAGE = 4_096        # characters of a text that are searched for places together
 
 # Kind, pattern (Java), the group whose length counts and the least length.  Runs that must have a
 # least length and can't hide a later match have it in the pattern.
@@ -25,8 +28,8 @@ STRONG = [
     ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
 ]
 WEAK = [
-    ("identifier", r"""(?i)\b(?:user(?:name|_?id)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, SHORTEST_PART),
-    ("endpoint", r"""(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]{3,}""", 0, SHORTEST_PART),
+    ("identifier", r"""(?i)\b(?:user(?:name|_?id)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", 0, 0),
+    ("endpoint", r"""(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]{3,}""", 0, 0),
     ("bare", r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
 ]
 KINDS = [k for k, *_ in STRONG + WEAK]
@@ -38,53 +41,80 @@ ROLES = {"assign": "secret", "hex": "secret", "bare": "secret", "access": "ident
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
+def scan(items: Column, state: Column, step: Callable[[Column, Column], Column], out: Callable[[Column, Column], Column],
+         kind: str) -> Column:
+    """Walk over an array: ``out`` of the state before each item and the item, as an array of ``kind``.
+
+    Results are gathered in blocks, as an array that grows item by item would be copied for each of them.
+    """
+    none = lambda of: F.array().cast(f"array<{of}>")
+    # As the element of an array, the items are worked out once, not for each block.
+    blocks = F.transform(F.array(items), lambda held: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(held) / BLOCK).cast("int")), lambda i: F.slice(held, i * BLOCK + 1, BLOCK)))[0]
+
+    def through(acc, block):
+        return F.aggregate(
+            block, F.struct(acc["state"].alias("state"), none(kind).alias("out")),
+            lambda a, x: F.struct(step(a["state"], x).alias("state"), F.concat(a["out"], F.array(out(a["state"], x))).alias("out")),
+            lambda a: F.struct(a["state"].alias("state"), F.concat(acc["out"], F.array(a["out"])).alias("out")))
+    return F.aggregate(blocks, F.struct(state.alias("state"), none(f"array<{kind}>").alias("out")), through,
+                       lambda acc: F.flatten(acc["out"]))
+
+
 def spans_of(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
     """Places of one pattern's matches, as an array of (start, kind, end) in characters.
 
-    Splitting at the matches gives the stretches between them, and the lengths of stretches and
-    matches give every place.
+    Splitting at the matches gives the stretches between them, and the running sum of the lengths of
+    stretches and matches gives every place.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    none = F.array().cast(f"array<{SPAN}>")
 
     def kept(m: Column) -> Column:
         fits = F.length(F.regexp_extract(m, pattern, group) if group else m) >= least
         for held in HOLDS.get(KINDS[kind], []):
             fits &= m.rlike(held)
         return fits
-    steps = F.zip_with(F.transform(between, lambda x: F.length(x)), found, lambda gap, m: F.struct(
-        gap.alias("gap"), F.length(m).alias("size"), kept(m).alias("kept")))
-    walked = F.aggregate(
-        F.filter(steps, lambda s: s["size"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + s["size"]).alias("at"),
-            F.when(s["kept"], F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + s["gap"]).alias("start"), F.lit(kind).alias("kind"),
-                (acc["at"] + s["gap"] + s["size"]).alias("end"))))).otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    steps = F.zip_with(between, found, lambda gap, m: F.struct(
+        F.length(gap).alias("gap"), F.length(m).alias("size"), kept(m).alias("kept")))
+    places = scan(steps, F.lit(0), lambda at, s: at + s["gap"] + s["size"],
+                  lambda at, s: F.when(s["kept"], F.struct((at + s["gap"]).alias("start"), F.lit(kind).alias("kind"),
+                                                           (at + s["gap"] + s["size"]).alias("end"))), SPAN)
+    return F.when(text.rlike(pattern), F.filter(places, lambda s: s.isNotNull())).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def linked(parts: Column) -> Column:
-    """Of parts sorted by place, the strong ones and the weak ones with a complement in their scope.
+def beside(parts: Column, forward: bool) -> Column:
+    """The parts that have a complement within ``SCOPE`` characters before them, or after them if not ``forward``.
 
-    Parts of a kind don't overlap, so that only so many can start within a scope and the length of the
-    text's longest part: it is enough to look at that many neighbours in the sorted array.
+    This joins the intervals of a text by a sweep over their borders in order of place: where a part
+    opens, the last border that each other role closed is its nearest complement.
     """
-    role_of = lambda p: F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), p["kind"] + 1)
-    longest = F.array_max(F.transform(parts, lambda p: p["end"] - p["start"]))
-    most = (len(KINDS) * ((longest + SCOPE) / SHORTEST_PART + 2)).cast("int")
+    sign = 1 if forward else -1
+    opens, closes = ("start", "end") if forward else ("end", "start")
+    border = lambda p, name, is_open: F.struct((p[name] * sign).alias("at"), F.lit(is_open).alias("opens"), p.alias("part"))
+    borders = F.array_sort(F.concat(F.transform(parts, lambda p: border(p, closes, 0)),
+                                    F.transform(parts, lambda p: border(p, opens, 1))))
+    role = lambda b: F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), b["part"]["kind"] + 1)
+    roles = sorted(set(ROLES.values()))
+
+    def close(last, b):
+        return F.struct(*[F.when((b["opens"] == 0) & (role(b) == r), b["at"]).otherwise(last[r]).alias(r) for r in roles])
+
+    def linked_part(last, b):
+        near = F.lit(False)
+        for r in roles:
+            near |= (role(b) != r) & F.coalesce(b["at"] - last[r] <= SCOPE, F.lit(False))
+        return F.when((b["opens"] == 1) & near, b["part"])
+    nowhere = F.struct(*[F.lit(None).cast("int").alias(r) for r in roles])
+    return F.filter(scan(borders, nowhere, close, linked_part, SPAN), lambda p: p.isNotNull())
 
-    def kept(p, i, reach):
-        near = F.slice(parts, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1)
-        complement = F.exists(near, lambda q: (role_of(q) != role_of(p)) & (q["start"] - p["end"] <= SCOPE)
-                              & (p["start"] - q["end"] <= SCOPE)
-                              & ((q["end"] <= p["start"]) | (q["start"] >= p["end"])))
-        return (p["kind"] < len(STRONG)) | complement
-    # As the element of an array, the reach is worked out once for a text, not for each part.
-    return F.transform(F.array(most), lambda reach: F.filter(parts, lambda p, i: kept(p, i, reach)))[0]
+
+def linked(parts: Column) -> Column:
+    """The strong parts and the weak ones with a complement in their scope, sorted by place."""
+    strong = F.filter(parts, lambda p: p["kind"] < len(STRONG))
+    found = F.array_sort(F.concat(strong, beside(parts, True), beside(parts, False)))
+    # Parts found on both sides stand next to each other now.
+    return F.transform(F.array(found), lambda held: F.filter(held, lambda p, i: (i == 0) | (p != F.get(held, i - 1))))[0]
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -105,14 +135,24 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
     """Replace every secret in the texts by ``mark``; rows without secrets stay as they are."""
     found = find_secrets(docs, text_col)
     text = F.col(f"`{text_col}`")
-    # Overlapping secrets are cut once: each piece starts where the secrets before it have ended.
-    cut = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept")),
-                      lambda acc, s: F.struct(
-                          F.greatest(acc["at"], s["end"]).alias("at"),
-                          F.when(s["start"] >= acc["at"], F.concat(acc["kept"], F.array(
-                              F.substring(text, acc["at"] + 1, s["start"] - acc["at"])))).otherwise(acc["kept"]).alias("kept")),
-                      lambda acc: F.array_join(F.concat(acc["kept"], F.array(
-                          F.substring(text, acc["at"] + 1, F.length(text)))), mark))
+    # The text is cut into pages, as finding a place within a string takes time in proportion to the place.
+    pages = F.transform(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0)), lambda page, i: F.struct(
+        (i * PAGE).alias("start"), F.lit(-1).alias("kind"), (i * PAGE).alias("end"), page.alias("page")))
+    last = F.array(F.struct(F.length(text).alias("start"), F.lit(-1).alias("kind"), F.length(text).alias("end"), F.lit("").alias("page")))
+    marks = F.transform("secrets", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
+                                                      F.lit("").alias("page")))
+
+    def turn(now, x):
+        is_page = x["kind"] < 0
+        return F.struct(F.greatest(now["at"], x["end"]).alias("at"), F.when(is_page, x["start"]).otherwise(now["start"]).alias("start"),
+                        F.when(is_page, x["page"]).otherwise(now["page"]).alias("page"))
+
+    def piece(now, x):
+        """The text since the last secret or page, then the mark; secrets that overlap get one mark."""
+        kept = F.substring(now["page"], now["at"] - now["start"] + 1, F.greatest(x["start"] - now["at"], F.lit(0)))
+        return F.concat(kept, F.when((x["kind"] >= 0) & (x["start"] >= now["at"]), F.lit(mark)).otherwise(F.lit("")))
+    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("start"), F.lit("").alias("page"))
+    cut = F.array_join(scan(F.array_sort(F.concat(pages, marks, last)), begin, turn, piece, "string"), "")
     clean = F.when(F.size("secrets") > 0, cut).otherwise(text)
     return found.withColumn(text_col, clean).select(*[f"`{c}`" for c in without(docs, ["secrets"])])
 
