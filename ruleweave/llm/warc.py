@@ -24,6 +24,7 @@ from ruleweave.session import work_path
 LEAST_REVISIT_BYTES = 1_000     # smaller payloads are always stored
 FILE_BYTES = 256_000_000        # an archive file is closed beyond this size
 READ_BYTES = 4_000_000          # most bytes fetched by one read
+TASK_BYTES = 16_000_000         # archive bytes that a reading task gets, on average
 GAP_BYTES = 64_000              # unwanted bytes between two records that are read along
 
 INDEX = ("page_id long, url string, payload_digest string, record_type string, refers_to long, "
@@ -31,6 +32,27 @@ INDEX = ("page_id long, url string, payload_digest string, record_type string, r
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
+def store_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's settings for S3 (``spark.hadoop.fs.s3a.*``), as the archive's file system takes them."""
+    names = {"access.key": "access_key", "secret.key": "secret_key", "session.token": "session_token",
+             "endpoint": "endpoint_override", "endpoint.region": "region"}
+    found = {ours: spark.conf.get(f"spark.hadoop.fs.s3a.{theirs}", None) for theirs, ours in names.items()}
+    return {k: v for k, v in found.items() if v}
+
+
+def open_store(folder: str, settings: dict[str, str]) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder, named as Spark names it.
+
+    ``s3a://`` and ``s3n://`` stand for S3, and ``dbfs:/`` for the folder ``/dbfs`` that workers have mounted.
+    """
+    scheme, _, rest = folder.partition(":")
+    if scheme in ("s3", "s3a", "s3n"):
+        return fs.S3FileSystem(**settings), rest.strip("/")
+    if scheme == "dbfs":
+        return fs.LocalFileSystem(), f"/dbfs/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(folder)
+
+
 def record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -94,8 +116,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     ``folder`` must be shared by all workers.  A task that is run again writes new files, and only
     files of finished tasks are in the index, which is saved below the folder as well.
     """
+    settings = store_settings(pages.sparkSession)
+
     def write(batches) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder, settings)
         store.create_dir(f"{path}/data", recursive=True)
         out = name = None
         at = 0
@@ -149,8 +173,10 @@ def runs(places: Iterator[tuple[str, int, int]]) -> Iterator[list[tuple[str, int
 def read_records(selected: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """The archive records that the ``selected`` index rows name; ``payload`` is null for revisits,
     and for all rows if ``payloads`` is false."""
+    settings = store_settings(selected.sparkSession)
+
     def fetch(batches) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder, settings)
         places = (p for b in batches for p in zip(*[c.to_pylist() for c in b.columns]))
         name = file = None
         for run in runs(places):
@@ -166,9 +192,11 @@ def read_records(selected: DataFrame, folder: str, payloads: bool = True) -> Dat
                 found = [r | {"payload": None} for r in found]
             yield pa.RecordBatch.from_pylist(found, RECORD_TYPE)
 
-    # Records of one stretch of a file go to one task, in order.
+    # Records of one stretch of a file go to one task, in order.  The number of tasks follows the bytes to
+    # read: left to itself, Spark would go by the index rows, which are tiny.
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    placed = (selected.select("file", "offset", "length").repartition("file", stretch)
+    total = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    placed = (selected.select("file", "offset", "length").repartition(1 + total // TASK_BYTES, "file", stretch)
               .sortWithinPartitions("file", "offset"))
     return placed.mapInArrow(fetch, RECORD)
 
