@@ -93,15 +93,16 @@ def amount_quantiles_by_category(spark: SparkSession, folder: str, accuracy: int
                     F.col("q")[2].alias("p99")))
 
 
-def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_card_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read transaction exports written as CSV with the export's header names.
 
     Columns come back under the table's names and types; money stays text, empty fields are
-    null, and quoted fields may hold commas, accents or line breaks.
+    null, and quoted fields may hold commas, accents or line breaks.  Without ``line_breaks`` every
+    line is a row, and a large file is read by many tasks instead of one.
     """
     schema = ", ".join(f"`{h}` {CARD_TYPES[c]}" for h, c in zip(EXPORT_HEADERS, CARD_COLUMNS))
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("enforceSchema", False)
+           .option("multiLine", line_breaks).option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .schema(schema).csv(path))
     return raw.select(*[F.col(f"`{h}`").alias(c) for h, c in zip(EXPORT_HEADERS, CARD_COLUMNS)])

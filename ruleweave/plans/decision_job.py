@@ -3,7 +3,7 @@
 Order of work, as one Spark plan:
 
 1. validate and collect the active rule set (fails before any message is read);
-2. snapshot the category dimension once (checkpointed, counted, broadcast when small);
+2. snapshot the category dimension once, when first needed (checkpointed, counted, broadcast when small);
 3. decode each payload once, keeping only the fields rules test plus ``User`` and ``MCC``;
 4. one row per record (``posexplode_outer``: messages without records keep one row);
 5. profile lookup (broadcast when the store is small, hot-key split otherwise) and the category
@@ -16,7 +16,8 @@ With a small profile store the only shuffle is step 7, over one small row per me
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +41,38 @@ RULE_SLOTS = 1 << 31
 
 @dataclass
 class DecisionContext:
-    """Everything fixed for one run: rules, the dimension snapshot and the profile source."""
+    """Everything fixed for one run: rules, the dimension snapshot and the profile source.
+
+    The dimension is read and the profiles are counted when a query first needs them, once a run.
+    """
     rule_set: RuleSet
     rules: DataFrame
-    snapshot: DataFrame
-    snapshot_rows: int
+    dimension: DataFrame
     profile_store: DataFrame
-    profile_rows: int
     join_column: str = "MCC"
 
+    @cached_property
+    def _snapshot(self) -> tuple[DataFrame, int]:
+        return snapshot_once(self.dimension, self.join_column)
+
+    @property
+    def snapshot(self) -> DataFrame:
+        return self._snapshot[0]
+
+    @property
+    def snapshot_rows(self) -> int:
+        return self._snapshot[1]
+
+    @cached_property
+    def profile_rows(self) -> int:
+        return self.profile_store.count()
+
+    def with_store(self, store: DataFrame) -> DecisionContext:
+        """The same run, dimension included, with another profile store."""
+        other = replace(self, profile_store=store)
+        other._snapshot = self._snapshot
+        return other
+
     def fields(self) -> frozenset:
         return self.rule_set.fields() | {"User", self.join_column}
 
@@ -69,13 +93,11 @@ class DecisionContext:
 def prepare(spark: SparkSession, rule_sets: DataFrame, dimension: DataFrame,
             profile_store: DataFrame, set_name: str = "core",
             version: int | None = None, join_column: str = "MCC") -> DecisionContext:
-    """Validate the rule set and snapshot the dimension; raises on an invalid rule set and on a
-    dimension without the join column."""
+    """Validate and read the rule set; raises on an invalid one and on a dimension without the join
+    column."""
     categories = category_columns(dimension, join_column)
     rule_set = load_rule_set(rule_sets, set_name, version)
-    snapshot, rows = snapshot_once(categories, join_column)
-    return DecisionContext(rule_set, active_rules_frame(spark, rule_set), snapshot, rows,
-                           profile_store, profile_store.count(), join_column)
+    return DecisionContext(rule_set, active_rules_frame(spark, rule_set), categories, profile_store, join_column)
 
 
 def ruled_messages(ctx: DecisionContext, messages: DataFrame) -> DataFrame:

@@ -58,11 +58,15 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv_dimension(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_dimension(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a dimension CSV with a header and inferred column types; white space is kept and
-    empty fields are null."""
+    empty fields are null.
+
+    Quoted fields may hold line breaks, for which one task must read a file from its start.  Without
+    ``line_breaks`` every line is a row, and a large file is read by many tasks.
+    """
     return (spark.read.option("header", True).option("inferSchema", True)
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

@@ -13,6 +13,7 @@ driver, to compile the rules into Column expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,37 +257,37 @@ class RuleSet:
         return frozenset(r.trigger for r in self.rules if r.trigger is not None)
 
 
-def choose_rule_set(rule_sets: DataFrame, set_name: str, version: int | None = None):
-    """The ``(set_id, set_name, version)`` row of the named set at the given (default: greatest)
-    version; raises ``InvalidRuleSet`` when it does not exist or is invalid."""
+def load_rule_set(rule_sets: DataFrame, set_name: str = "core",
+                  version: int | None = None) -> RuleSet:
+    """Validate and collect the named set at the given (default: greatest) version; it is fixed for
+    the rest of the run.
+
+    After the set is chosen, one job gives its status, its rules and their predicates.  Raises ``InvalidRuleSet`` when the
+    set does not exist or is invalid.
+    """
     chosen = rule_sets.filter(F.col("set_name") == set_name)
     if version is not None:
         chosen = chosen.filter(F.col("version") == version)
-    row = chosen.orderBy(F.col("version").desc()).select("set_id", "set_name", "version").first()
-    if row is None:
+    newest = chosen.orderBy(F.col("version").desc(), "set_id").select("set_id").first()
+    if newest is None:
         raise InvalidRuleSet(f"no rule set named {set_name!r}")
-    status = validate_rule_sets(rule_sets.filter(F.col("set_id") == row.set_id)).first()
+    one = rule_sets.filter(F.col("set_id") == newest.set_id)
+    parts = {"status": validate_rule_sets(one), "rule": rule_catalog(one, assume_valid=True),
+             "predicate": rule_predicates(one, assume_valid=True)}
+    found = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True),
+                   [df.select(F.struct(*df.columns).alias(name)) for name, df in parts.items()]).collect()
+    status = next(r.status for r in found if r.status)
     if not status.valid:
-        raise InvalidRuleSet(f"rule set {set_name!r} (id {row.set_id}) is invalid: {status.reason}")
-    return row
-
-
-def load_rule_set(rule_sets: DataFrame, set_name: str = "core",
-                  version: int | None = None) -> RuleSet:
-    """Validate and collect the active rule set; it is fixed for the rest of the run."""
-    meta = choose_rule_set(rule_sets, set_name, version)
-    one = rule_sets.filter(F.col("set_id") == meta.set_id)
-    catalog = rule_catalog(one, assume_valid=True).orderBy("rule_idx").collect()
+        raise InvalidRuleSet(f"rule set {set_name!r} (id {status.set_id}) is invalid: {status.reason}")
     preds: dict[int, list[Predicate]] = {}
-    for p in (rule_predicates(one, assume_valid=True)
-              .orderBy("rule_idx", "scope", "pred_idx", "field").collect()):
+    for p in sorted((r.predicate for r in found if r.predicate), key=lambda p: (p.rule_idx, p.scope, p.pred_idx, p.field)):
         preds.setdefault(p.rule_idx, []).append(Predicate(
             p.scope, p.pred_idx, p.field, p.operator, p.literal_kind, p.num_value, p.str_value,
             p.number_value, p.exact_value))
     rules = tuple(Rule(r.rule_idx, r.rule_name, r.trigger_event, r.message or "",
                        bool(r.conditions_ok), bool(r.profile_ok), tuple(preds.get(r.rule_idx, ())))
-                  for r in catalog)
-    return RuleSet(meta.set_id, meta.set_name, meta.version, rules)
+                  for r in sorted((r.rule for r in found if r.rule), key=lambda r: r.rule_idx))
+    return RuleSet(status.set_id, status.set_name, status.version, rules)
 
 
 def active_rules_frame(spark: SparkSession, rule_set: RuleSet) -> DataFrame:

@@ -1,8 +1,12 @@
-"""JSON Lines files read in splits give the records that reading them whole gives."""
+"""Large files read in splits give the rows that reading them whole gives."""
 
 import json
 
+from table_folders import data_dir
+
+from ruleweave.plans import card_jobs
 from ruleweave.sources import files
+from ruleweave.sources.dimension import read_csv_dimension, write_csv
 
 
 def test_splits_keep_the_order_of_records(spark, tmp_path):
@@ -26,3 +30,20 @@ def test_splits_keep_the_order_of_records(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     whole = files.decoded_files(files.read_landed_files(spark, str(tmp_path / "landing")))
     assert found == sorted(map(tuple, files.file_records(whole).where("path like '%.jsonl'").collect()))
+
+
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(i, 5000 + i, f'Shop "{i}", é', None if i % 3 else " x ") for i in range(900)],
+                                 "row_id int, MCC int, Category string, Description string")
+    write_csv(rows, str(tmp_path / "codes"))
+    cards = spark.read.parquet(f"{data_dir('sf0.001')}/card_transactions.parquet").coalesce(1)
+    card_jobs.write_card_csv(cards, str(tmp_path / "cards"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000b")
+    try:
+        for read, folder in ((read_csv_dimension, "codes"), (card_jobs.read_card_csv, "cards")):
+            whole, split = read(spark, str(tmp_path / folder)), read(spark, str(tmp_path / folder), line_breaks=False)
+            assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 3
+            assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
