@@ -51,40 +51,34 @@ def profiles_as_of(probes: DataFrame, store: DataFrame, updates: DataFrame,
     """The profile value in force for each distinct ``(profile_key, timestamp)`` of ``probes``.
 
     The latest change-log write for the key at or before the timestamp wins (ties broken by the
-    greater ``update_id``; repeated rows are one write); without one, the store value.
+    greater ``update_id``; repeated rows are one write); without one, the store value.  Writes
+    without a time never count, and one without a value leaves the key without a profile.
 
-    No probe is paired with every write of its key.  Writes on the probe's own UTC day are found
-    by a running ``last`` over a window partitioned by (key, day), so even the busiest customer
-    is split by day.  Writes on earlier days come from one "last write of the day" row per
-    (key, day): a table bounded by the number of calendar days per key, not by the data.
+    Probes and writes of a key are ordered day by day, so that the busiest customer is spread over many
+    tasks.  What held before a day is carried over from the days before it: one row for each day
+    of a key, in one pass.  No probe is joined with writes.
 
     Returns ``(profile_key, timestamp, value, fields)`` for JSON-object values only.
     """
-    p = (probes.select("profile_key", "timestamp").filter(F.col("profile_key").isNotNull())
-         .distinct().withColumn("d", _utc_day(F.col("timestamp"))))
-    w = updates.select("key", "updated_at", "update_id", "value").distinct()
-    events = (p.select(F.col("profile_key").alias("key"), F.col("timestamp").alias("t"), "d",
-                       F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("uid"),
-                       F.lit(None).cast("string").alias("value"))
-              .unionByName(w.select("key", F.col("updated_at").alias("t"),
-                                    _utc_day(F.col("updated_at")).alias("d"), F.lit(0).alias("kind"),
-                                    F.col("update_id").alias("uid"), "value")))
-    running = (Window.partitionBy("key", "d").orderBy("t", "kind", "uid")
+    probed = (probes.filter(F.col("profile_key").isNotNull())
+              .groupBy(F.col("profile_key").alias("key"), F.col("timestamp").alias("t"))
+              .agg(F.lit(None).cast("bigint").alias("uid"), F.lit(None).cast("struct<value: string>").alias("written")))
+    written = updates.filter("updated_at IS NOT NULL").select("key", F.col("updated_at").alias("t"), F.col("update_id").alias("uid"),
+                                                              F.struct("value").alias("written"))
+    events = probed.unionByName(written).withColumn("day", _utc_day(F.col("t"))).repartition("key", "day")
+    # At one time, writes come before the probe.
+    running = (Window.partitionBy("key", "day").orderBy("t", F.col("written").isNull(), "uid")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (events.withColumn("same_day", F.last("value", ignorenulls=True).over(running))
-                .filter(F.col("kind") == 1)
-                .select(F.col("key").alias("profile_key"), F.col("t").alias("timestamp"), "d",
-                        "same_day"))
-    daily = (w.groupBy("key", _utc_day(F.col("updated_at")).alias("wd"))
-             .agg(F.max_by("value", F.struct("updated_at", "update_id")).alias("day_value")))
-    probe_days = p.select(F.col("profile_key").alias("pk"), F.col("d").alias("pd")).distinct()
-    earlier = (probe_days.join(daily, (F.col("pk") == F.col("key")) & (F.col("wd") < F.col("pd")))
-               .groupBy("pk", "pd").agg(F.max_by("day_value", "wd").alias("prior_value")))
+    same_day = (events.withColumn("same_day", F.last("written", ignorenulls=True).over(running))
+                .filter(F.col("written").isNull()).select("key", "day", "t", "same_day"))
+    before = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy("key", "day")
+            .agg(F.max_by("written", F.when(F.col("written").isNotNull(), F.struct("t", "uid"))).alias("last"))
+            .select("key", "day", F.last("last", ignorenulls=True).over(before).alias("earlier")))
     base = store.select(F.col("key").alias("sk"), F.col("value").alias("store_value"))
-    chosen = (same_day.join(earlier, (F.col("profile_key") == F.col("pk")) & (F.col("d") == F.col("pd")), "left")
-              .join(base, F.col("profile_key") == F.col("sk"), "left")
-              .select("profile_key", "timestamp",
-                      F.coalesce("same_day", "prior_value", "store_value").alias("value")))
+    chosen = (same_day.join(days, ["key", "day"]).join(base, F.col("key") == F.col("sk"), "left")
+              .select(F.col("key").alias("profile_key"), F.col("t").alias("timestamp"),
+                      F.coalesce("same_day", "earlier", F.struct(F.col("store_value").alias("value")))["value"].alias("value")))
     dec = decode_object(F.col("value"), keep_fields)
     return (chosen.select("*", dec.alias("o")).filter(F.col("o.kind") == "object")
             .select("profile_key", "timestamp", "value", F.col("o.fields").alias("fields")))
