@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import NO_MATCH, format_decision
 from ruleweave.functions.json_values import decode_object
-from ruleweave.operators.decode import message_records, parse_messages
-from ruleweave.operators.enrich import attach_categories, with_profile_key
+from ruleweave.operators.decode import message_records, parse_messages, spread
+from ruleweave.operators.enrich import CATEGORY_FIELDS, attach_categories, lookup_categories, with_profile_key
 from ruleweave.operators.matching import Operands, match_rules
 from ruleweave.operators.skew import FULL_VALUE_BROADCAST_ROWS, lookup_join
 from ruleweave.plans.decision_job import (MESSAGE_KEY, RULE_SLOTS, DecisionContext, enriched_records, matches,
                                           prepare, ruled_messages)
 from ruleweave.plans.enrichment_jobs import context
 from ruleweave.plans.tables import Tables
+from ruleweave.session import work_path
 from ruleweave.sources.rules import InvalidRuleSet, RuleSet, active_rules_frame, load_rule_set
 
 
@@ -64,28 +65,32 @@ def rule_release_impact(spark: SparkSession, folder: str) -> DataFrame:
     return compare_rule_sets(ctx, before, t.topic_messages)
 
 
-def as_rules_see_it(rows: DataFrame, ctx: DecisionContext) -> DataFrame:
-    """Replace the profile text ``value`` by ``profile``: its ``fields``, and as ``view`` all that the
-    rules can tell about it.
+def as_rules_see_it(df: DataFrame, ctx: DecisionContext, fields: str) -> DataFrame:
+    """Add ``view``: all that the rules can tell about the record or profile whose fields are in the column ``fields``.
 
-    The view lists which tested fields there are, which tests they pass, and the join column's
-    value.  Profiles with equal views lead to equal decisions, so that a few views stand for any
-    number of profiles.  Texts that aren't JSON objects are no profile and have an empty view.
+    The view lists which tested fields there are and which tests they pass, first alone and then with the category of
+    their own code.  Equal views lead to equal decisions, so that a few views, whose number depends on the rules
+    only, stand for any number of records or profiles.  The view of no fields at all (null) is empty.
     """
+    alone = lookup_categories(df.withColumn("rec", F.col(fields)), ctx.snapshot, ctx.snapshot_rows, join_column=ctx.join_column)
+    alone = alone.withColumn("prof", F.map_filter("rec", lambda k, v: F.lit(False)))
+    ops = Operands(ctx.rule_set)
+    tests = list(dict.fromkeys(p for r in ctx.rule_set.rules for p in r.predicates))
+    bits = lambda found: F.concat(F.lit("+"), *[F.when(x, "1").otherwise("0") for x in found])
+    there = bits([F.map_contains_key("rec", F.lit(f)) for f in sorted(ctx.profile_fields())])
+    seen = ops.add(alone.withColumn("dim_on", F.lit(False))).withColumn("_view", F.concat(there, bits(map(ops.holds, tests))))
+    seen = ops.add(ops.drop(seen).withColumn("dim_on", F.lit(True)))
+    of_category = bits([ops.holds(p) for p in tests if p.field in CATEGORY_FIELDS])
+    return seen.select(*df.columns, F.when(F.col("rec").isNotNull(), F.concat("_view", of_category)).otherwise("").alias("view"))
+
+
+def viewed_profiles(rows: DataFrame, ctx: DecisionContext) -> DataFrame:
+    """Replace the profile text ``value`` by ``profile``: its ``view`` and ``fields``.  Texts that aren't JSON
+    objects are no profile."""
     names = [c for c in rows.columns if c != "value"]
     decoded = (rows.select(*names, decode_object(F.col("value"), ctx.profile_fields()).alias("d"))
-               .select(*names, F.when(F.col("d.kind") == "object", F.col("d.fields")).alias("prof")))
-    # Tests read a record that consists of the profile alone.
-    alone = decoded.select("*", F.map_filter("prof", lambda k, v: F.lit(False)).alias("rec"), F.lit(False).alias("dim_on"),
-                           F.lit(None).cast("string").alias("Category"), F.lit(None).cast("string").alias("Description"))
-    ops = Operands(ctx.rule_set)
-    tests = [ops.holds(p) for p in dict.fromkeys(p for r in ctx.rule_set.rules for p in r.predicates)]
-    there = [F.map_contains_key("prof", F.lit(f)) for f in sorted(ctx.profile_fields())]
-    code = F.col("prof")[ctx.join_column]
-    view = F.concat(F.lit("+"), *[F.when(x, "1").otherwise("0") for x in there + tests],
-                    F.coalesce(F.concat(code.kind, F.lit(" "), code.txt), F.lit("")))
-    return ops.add(alone).select(*names, F.struct(
-        F.when(F.col("prof").isNotNull(), view).otherwise("").alias("view"), F.col("prof").alias("fields")).alias("profile"))
+               .select(*names, F.when(F.col("d.kind") == "object", F.col("d.fields")).alias("fields")))
+    return as_rules_see_it(decoded, ctx, "fields").select(*names, F.struct("view", "fields").alias("profile"))
 
 
 def changed_profiles(store: DataFrame, updates: DataFrame) -> DataFrame:
@@ -106,31 +111,60 @@ def changed_profiles(store: DataFrame, updates: DataFrame) -> DataFrame:
             .where("old.view <> new.view"))
 
 
-def first_rules(ctx: DecisionContext, messages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For each message and profile key in it, ``firsts``: the first match of the key's own records
-    under each view of ``profiles``, and ``stored``: that under the stored profile.
+def first_rules(ctx: DecisionContext, records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each ``topic`` and view ``seen`` of its records, ``rules``: the first rule that such records match under
+    each view of ``profiles``.  Records that match under none are left out.
+
+    One record and one profile are tried for each pair of views.
+    """
+    kinds = records.groupBy("topic", "seen").agg(F.first("rec").alias("rec"))
+    pairs = kinds.crossJoin(F.broadcast(profiles)).select(
+        "topic", *[F.lit(0).alias(c) for c in ("partition", "offset", "record_idx")], "seen", "rec", "view",
+        F.col("fields").alias("prof_fields"), F.col("fields").isNotNull().alias("found"))
+    enriched = attach_categories(pairs, ctx.snapshot, True, ctx.snapshot_rows, ctx.join_column)
+    return (match_rules(enriched, ctx.rule_set, carry=("seen", "view"))
+            .groupBy("topic", "seen", "view").agg(F.min("rule_idx").alias("rule"))
+            .groupBy("topic", "seen").agg(F.map_from_entries(F.collect_list(F.struct("view", "rule"))).alias("rules")))
+
+
+def message_outcomes(ctx: DecisionContext, messages: DataFrame, keys: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How many messages (``n``) of each ``key`` are decided alike under all of its views.
 
-    ``profiles`` has a ``key`` and its ``tried`` views in each row.  A match is one number, ordered by
-    record and rule.
+    ``keys`` has each key's views to be tried and its stored view, ``profiles`` the fields for each view.  ``outcome``
+    is the deciding rule under each tried view, in their order.  Messages that no view changes are left out.
     """
+    spark = messages.sparkSession
     parsed = parse_messages(ruled_messages(ctx, messages), keep_text=False, keep_fields=ctx.fields())
-    records = with_profile_key(message_records(parsed))
-    known = lookup_join(records, profiles.withColumnRenamed("key", "_pkey"), "profile_key", "_pkey",
-                        right_rows=profiles.count(), broadcast_rows=FULL_VALUE_BROADCAST_ROWS)
-    none = F.array(F.struct(F.lit("").alias("view"), F.lit(None).cast(records.schema["rec"].dataType).alias("fields"),
-                            F.lit(True).alias("stored")))
-    tried = F.when(F.exists("tried", lambda x: x["stored"]), F.col("tried")).otherwise(
-        F.concat(F.coalesce("tried", F.array().cast(profiles.schema["tried"].dataType)), none))
-    each = known.select(*MESSAGE_KEY, "record_idx", "rec", "profile_key", F.explode(tried).alias("x")).select(
-        *MESSAGE_KEY, "record_idx", "rec", "profile_key", F.col("x.view").alias("view"), F.col("x.stored").alias("stored"),
-        F.col("x.fields").alias("prof_fields"), F.col("x.fields").isNotNull().alias("found"))
-    enriched = attach_categories(each, ctx.snapshot, True, ctx.snapshot_rows, ctx.join_column)
-    place = F.col("record_idx").cast("long") * F.lit(RULE_SLOTS) + F.col("rule_idx")
-    return (match_rules(enriched, ctx.rule_set, carry=("profile_key", "view", "stored"))
-            .groupBy(*MESSAGE_KEY, "profile_key", "view").agg(F.min(place).alias("first"), F.max("stored").alias("stored"))
-            .groupBy(*MESSAGE_KEY, "profile_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("view", "first"))).alias("firsts"),
-                 F.min(F.when(F.col("stored"), F.col("first"))).alias("stored")))
+    path = work_path(spark, "viewed-records")
+    (as_rules_see_it(with_profile_key(message_records(parsed)), ctx, "rec").withColumnRenamed("view", "seen")
+     .select(*MESSAGE_KEY, "record_idx", "profile_key", "seen", "rec").write.parquet(path))
+    records = spark.read.parquet(path)
+    rules = first_rules(ctx, records, profiles).checkpoint()
+
+    able = records.drop("rec").join(F.broadcast(rules.select("topic", "seen")), ["topic", "seen"], "left_semi")
+    known = lookup_join(able, keys.withColumnRenamed("key", "_pkey"), "profile_key", "_pkey",
+                        right_rows=keys.count(), broadcast_rows=FULL_VALUE_BROADCAST_ROWS)
+
+    def place(view: Column) -> Column:    # one number, ordered by record and rule
+        return F.col("record_idx").cast("long") * F.lit(RULE_SLOTS) + F.col("rules")[view]
+    placed = known.join(F.broadcast(rules), ["topic", "seen"]).select(
+        *MESSAGE_KEY, "profile_key", F.transform(F.coalesce("tried", F.array().cast("array<string>")), place).alias("firsts"),
+        place(F.coalesce("stored", F.lit(""))).alias("stored"))
+    merged = F.reduce("all", F.get("all", F.lit(0)), lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y)))
+    by_key = (placed.where(F.col("stored").isNotNull() | F.exists("firsts", lambda x: x.isNotNull()))
+              .groupBy(*MESSAGE_KEY, "profile_key").agg(F.collect_list("firsts").alias("all"), F.min("stored").alias("stored"))
+              .select(*MESSAGE_KEY, F.struct("profile_key", merged.alias("firsts"), "stored").alias("k")))
+
+    # The best match of other customers' records is one of the message's two best.
+    found = by_key.groupBy(*MESSAGE_KEY).agg(F.collect_list("k").alias("keys"))
+    best = F.slice(F.array_sort(F.transform(F.filter("keys", lambda k: k["stored"].isNotNull()),
+                                            lambda k: F.struct(k["stored"], k["profile_key"]))), 1, 2)
+    each = found.select(best.alias("best"), F.explode("keys").alias("k")).select(
+        F.col("k.profile_key").alias("key"), "k.firsts",
+        F.get(F.filter("best", lambda b: ~b["profile_key"].eqNullSafe(F.col("k.profile_key"))), F.lit(0))["stored"].alias("others"))
+    outcome = F.transform("firsts", lambda x: (F.least(x, F.col("others")) % F.lit(RULE_SLOTS)).cast("int"))
+    return (each.select("key", outcome.alias("outcome")).where(F.size(F.array_distinct("outcome")) > 1)
+            .groupBy("key", "outcome").agg(F.count(F.lit(1)).alias("n")))
 
 
 def profile_change_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,36 +172,37 @@ def profile_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     number of messages that change so.
 
     Every change is tried on all messages, all other customers keeping their stored profiles.  A
-    message's decision is the first match among the changed customer's records and the others', so
-    a record is matched once for each view of its own profile, however many changes there are.
+    message's decision is the first match among the changed customer's records and the others'.  A customer's
+    messages are first counted by their decisions under all of the customer's profiles, so that many changes
+    of a busy customer don't meet each of the messages.
     """
     t, ctx = context(spark, folder)
-    store = as_rules_see_it(t.profile_store.select("key", "value"), ctx)
-    updates = t.profile_updates.select("update_id", "key", "updated_at", "value").dropDuplicates(["update_id"])
-    changes = changed_profiles(store, as_rules_see_it(updates, ctx)).checkpoint()
-
-    def views(df: DataFrame, profile: str, stored: bool) -> DataFrame:
-        return df.select("key", f"{profile}.view", f"{profile}.fields", F.lit(stored).alias("stored"))
-    tried = (views(changes, "old", False).union(views(changes, "new", False)).union(views(store, "profile", True))
-             .groupBy("key", "view").agg(F.first("fields").alias("fields"), F.max("stored").alias("stored"))
-             .groupBy("key").agg(F.collect_list(F.struct("view", "fields", "stored")).alias("tried")).checkpoint())
+    store = viewed_profiles(spread(t.profile_store.select("key", "value")), ctx).checkpoint()
+    updates = t.profile_updates.select("update_id", "key", "updated_at", "value")
+    # A given number of parts isn't reduced, so that all cores decode the profiles.
+    parts = max(spark.sparkContext.defaultParallelism, updates.rdd.getNumPartitions())
+    updates = updates.repartition(parts, "update_id").dropDuplicates(["update_id"])
+    changes = changed_profiles(store, viewed_profiles(updates, ctx)).checkpoint()
+
+    changed = changes.select("key", F.explode(F.array("old", "new")).alias("profile"))
+    keys = (changed.select("key", "profile.view", F.lit(None).cast("string").alias("stored"))
+            .union(store.select("key", F.lit(None).cast("string"), "profile.view"))
+            .groupBy("key").agg(F.sort_array(F.collect_set("view")).alias("tried"), F.max("stored").alias("stored")).checkpoint())
+    none = spark.range(1).select(F.lit("").alias("view"), F.lit(None).cast(store.schema["profile"].dataType["fields"].dataType)
+                                 .alias("fields"))
+    profiles = (changed.union(store).select("profile.view", "profile.fields").union(none)
+                .groupBy("view").agg(F.first("fields").alias("fields")).checkpoint())
+    outcomes = message_outcomes(ctx, t.topic_messages, keys, profiles)
 
-    # The best match of other customers' records is one of the message's two best.
-    keys = first_rules(ctx, t.topic_messages, tried).groupBy(*MESSAGE_KEY).agg(
-        F.collect_list(F.struct("profile_key", "firsts", "stored")).alias("keys"))
-    best = F.slice(F.array_sort(F.transform(F.filter("keys", lambda k: k["stored"].isNotNull()),
-                                            lambda k: F.struct(k["stored"], k["profile_key"]))), 1, 2)
-    each = keys.select(best.alias("best"), F.explode("keys").alias("k")).select(
-        F.col("k.profile_key").alias("key"), "k.firsts",
-        F.get(F.filter("best", lambda b: ~b["profile_key"].eqNullSafe(F.col("k.profile_key"))), F.lit(0))["stored"].alias("others"))
+    pairs = changes.select("key", F.col("old.view").alias("before"), F.col("new.view").alias("after"), "update_id")
 
     def rule(view: str) -> Column:
-        return (F.least(F.col("firsts")[F.col(view)], "others") % F.lit(RULE_SLOTS)).cast("int")
-    pairs = changes.select("key", F.col("old.view").alias("before"), F.col("new.view").alias("after"), "update_id")
-    counts = (each.join(pairs.drop("update_id").distinct(), "key")
-              .select("key", "before", "after", rule("before").alias("old"), rule("after").alias("new"))
+        return F.get("outcome", F.col(view) - 1)
+    at = [F.array_position("tried", F.col(c)).cast("int").alias(f"{c}_at") for c in ("before", "after")]
+    counts = (outcomes.join(pairs.drop("update_id").distinct().join(keys, "key").select("key", "before", "after", *at), "key")
+              .select("key", "before", "after", rule("before_at").alias("old"), rule("after_at").alias("new"), "n")
               .where(~F.col("old").eqNullSafe(F.col("new")))
-              .groupBy("key", "before", "after", "old", "new").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("key", "before", "after", "old", "new").agg(F.sum("n").alias("n")))
     lines = with_line(with_line(counts, ctx.rules, "old", "line_before"), ctx.rules, "new", "line_after")
     return (lines.where("line_before <> line_after").join(pairs, ["key", "before", "after"])
             .groupBy("update_id", "key", "line_before", "line_after").agg(F.sum("n").alias("messages")))

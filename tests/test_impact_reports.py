@@ -6,10 +6,12 @@ from dataclasses import replace
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import Model, load_model, messages, parse, profile_key
 from ruleweave.plans import decision_reports, impact_reports
 from ruleweave.plans.decision_job import prepare, run_decision_job
+from ruleweave.plans.enrichment_jobs import context
 from ruleweave.plans.tables import Tables
 from ruleweave.sources.rules import InvalidRuleSet, read_rule_file, rule_predicates, validate_rule_sets
 from ruleweave.streaming import jobs as stream_jobs
@@ -73,6 +75,20 @@ def test_profile_change_impact(spark, folder, con):
     assert got == want
 
 
+def test_messages_of_a_busy_customer_are_counted_before_changes_meet_them(spark):
+    t, ctx = context(spark, data_dir("sf0.001"))
+    # Profiles and messages are made up for the test.
+    profiles = impact_reports.viewed_profiles(spark.createDataFrame(
+        [(json.dumps({"Segment": s, "hasInstallmentCard": i}),) for s in ("Gold", "Basic", "Student", "Platinum") for i in (0, 1)],
+        "value string"), ctx).select("profile.*")
+    keys = profiles.agg(F.lit("User1").alias("key"), F.sort_array(F.collect_set("view")).alias("tried"), F.max("view").alias("stored"))
+    messages = spark.range(3000).select(
+        F.lit("CreditCardTransaction").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit('{"User": 1, "Amount": "$5000.00", "MCC": 5411}').cast("binary").alias("value"))
+    found = impact_reports.message_outcomes(ctx, messages, keys, profiles).collect()
+    assert [(r.key, r.n) for r in found] == [("User1", 3000)] and len(found[0].outcome) == 8
+
+
 def test_customer_offers(spark, folder, con):
     model = load_model(con, folder)
     seen, want = set(), defaultdict(list)
