@@ -26,6 +26,7 @@ from ruleweave.llm.frames import add_columns
 
 LEAF_CHARS = 2_000      # longest stretch that is encoded in one go
 WINDOW_CHARS = 64       # first window on each side of a join
+BATCH_WORDS = 2_000     # stretches whose full encodings, far larger than their ids, are held at once
 REMEMBERED = 48_000_000 # bytes of stretches and their tokens that one task remembers
 ENTRY_BYTES = 200       # what a remembered stretch takes besides its own bytes
 
@@ -88,10 +89,11 @@ class TextCodec:
         new = list(set().union(*stretches) - self.seen.keys())
         long = [w for w in new if len(w) > self.leaf_chars]
         new = [w for w in new if len(w) <= self.leaf_chars]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                                     add_special_tokens=False)):
-            self.seen[word] = ids = np.array(found.ids, np.int32).tobytes()
-            self.held += ENTRY_BYTES + len(word) + len(ids)
+        for start in range(0, len(new), BATCH_WORDS):
+            some = new[start:start + BATCH_WORDS]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                self.seen[word] = ids = np.array(found.ids, np.int32).tobytes()
+                self.held += ENTRY_BYTES + len(word) + len(ids)
         once = {w: np.array(self.encode_long(w.decode()), np.int32).tobytes() for w in long}
         known = self.seen if not once else {**self.seen, **once}
         return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in stretches]

@@ -54,6 +54,7 @@ def add_columns(df: DataFrame, added: str, prepare: Callable[[], Callable[[list[
     schema = T.StructType([df.schema[c] for c in kept] + list(new))
 
     def run(batches):
+        pa.default_memory_pool().release_unused()  # workers are reused and would keep what earlier tasks needed
         compute = prepare()
         for batch in batches:
             for part in slices(batch, text_col):
