@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -74,26 +75,32 @@ class TextCodec:
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
         self.tokenizer, self.names = tokenizer_at(path)
         self.leaf_chars = leaf_chars
-        self.forget()
-
-    def forget(self) -> None:
-        """Free what was remembered of earlier texts."""
         self.seen: dict[bytes, bytes] = {}
         self.held = 0
 
+    def remember(self, word: bytes, ids: bytes) -> None:
+        self.seen[word] = ids
+        self.held += ENTRY_BYTES + len(word) + len(ids)
+
+    def forget_all_but(self, words: set[bytes]) -> None:
+        """Free what was remembered of earlier texts, except for these stretches."""
+        earlier, self.seen, self.held = self.seen, {}, 0
+        for word in words & earlier.keys():
+            self.remember(word, earlier[word])
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         stretches = [t.encode().split() for t in texts]
+        present = set().union(*stretches)
         if self.held > REMEMBERED:
-            self.forget()
-        new = list(set().union(*stretches) - self.seen.keys())
+            self.forget_all_but(present)
+        new = list(present - self.seen.keys())
         long = [w for w in new if len(w) > self.leaf_chars]
         new = [w for w in new if len(w) <= self.leaf_chars]
         for start in range(0, len(new), BATCH_WORDS):
             some = new[start:start + BATCH_WORDS]
             for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                self.seen[word] = ids = np.array(found.ids, np.int32).tobytes()
-                self.held += ENTRY_BYTES + len(word) + len(ids)
+                self.remember(word, array("i", found.ids).tobytes())
         once = {w: np.array(self.encode_long(w.decode()), np.int32).tobytes() for w in long}
         known = self.seen if not once else {**self.seen, **once}
         return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in stretches]
@@ -149,6 +156,12 @@ class TextCodec:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
+def task_codec(path: str) -> TextCodec:
+    """A codec for one Spark task: the tokenizer's own threads would only compete with other tasks for their cores."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return TextCodec(path)
+
+
 def encode(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "text",
            decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` (array of int) to every row and, if asked for, ``decoded_text``.
@@ -160,7 +173,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, text_col: str = "
     path = tokenizer_path or default_tokenizer()
 
     def prepare():
-        codec = TextCodec(path)
+        codec = task_codec(path)
 
         def compute(texts: list[str]) -> list[pa.Array]:
             ids = codec.encode_all(texts)
@@ -178,7 +191,7 @@ def decode(tokens: DataFrame, tokenizer_path: str | None = None, ids_col: str =
     path = tokenizer_path or default_tokenizer()
 
     def run(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = TextCodec(path)
+        codec = task_codec(path)
         for ids in series:
             yield pd.Series(codec.decode_all([np.zeros(0, int) if x is None else np.asarray(x) for x in ids]))
 
