profile_change_impact: keep generated code small enough for the JVM to compile

Symptom: profile_change_impact took 2683 CPU seconds a GB on 440,000 messages and 160,000 profile changes.
Evidence: the rules' fields were looked up again wherever a value was used, which made generated methods of 32 kB; the JVM interprets methods of over 8 kB. Each changed profile was also decoded twice, and each message's rule was searched for in a map of all views.
Fix: rules' fields are resolved once a record and amounts read with one regular expression, for all queries that test rules. Changed profiles are decoded once and compared without their fields, and a message finds its rule under a view by position.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 1236 s, shuffle 1.26 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.53 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 239 -> 185 MB; at 6 GB of input CPU 6033 -> 3688 s, shuffle 7.38 -> 5.73 GB, spill 0.08 -> 0.00 GB, read 2.71 -> 3.15 GB, longest task 123 -> 67 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1540 -> 1161 s, shuffle 1.16 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 344 -> 185 MB.

@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A money remainder the rules can read: optional sign, ASCII digits with an optional fraction,
-# optional exponent, or nan / inf / infinity in any case; white space around it is allowed.
-AMOUNT_NUMBER = r"(?U)^\s*([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$"
+# optional exponent, or nan / inf / infinity in any case; white space around it is allowed.  A sign
+# before nan means nothing and stays outside the group, as Spark reads a signed "nan" as null.
+AMOUNT_NUMBER = (r"(?U)^\s*(?:[+-](?=(?i:nan)))?"
+                 r"([+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)))\s*$")
 
 # Fixed decision texts of the decision job.
 EMPTY_INPUT = ("Error", "Empty input")
@@ -24,10 +26,8 @@ def parse_amount(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     rest = F.substring(c, 2, 1 << 30)
-    number = F.regexp_extract(rest, AMOUNT_NUMBER, 1)
-    # Spark reads a signed "nan" as null; a sign on NaN means nothing, so drop it.
-    unsigned_nan = F.regexp_replace(number, r"^[+-](?i:nan)$", "nan")
-    return F.when(rest.rlike(AMOUNT_NUMBER), unsigned_nan.try_cast("double"))
+    # Other text gives an empty group, which is no number.
+    return F.regexp_extract(rest, AMOUNT_NUMBER, 1).try_cast("double")
 
 
 def readable(value: Column) -> Column:

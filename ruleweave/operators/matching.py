@@ -54,11 +54,12 @@ def resolve(field: str | Column) -> Column:
     or when the name is found in more than one source."""
     static = isinstance(field, str)
     f = F.lit(field) if static else field
+    if static and field not in CATEGORY_FIELDS:
+        # Decoded fields are never null themselves, so that a null value means an absent field.
+        in_rec, in_prof = F.col("rec")[f], F.col("prof")[f]
+        return F.when(in_prof.isNull(), in_rec).when(in_rec.isNull(), in_prof)
     rec_has = F.coalesce(F.map_contains_key(F.col("rec"), f), F.lit(False))
     prof_has = F.coalesce(F.map_contains_key(F.col("prof"), f), F.lit(False))
-    if static and field not in CATEGORY_FIELDS:
-        return (F.when(rec_has & ~prof_has, F.col("rec")[f])
-                .when(prof_has & ~rec_has, F.col("prof")[f]))
     dim_has = F.col("dim_on") & f.isin(*CATEGORY_FIELDS)
     dim_text = F.when(f == "Category", F.col("Category")).otherwise(F.col("Description"))
     dim_val = F.struct(F.when(dim_text.isNull(), F.lit("null")).otherwise(F.lit("string")).alias("kind"),
@@ -162,15 +163,14 @@ def _operand_key(p: Predicate, typed: bool):
     return None
 
 
-def operand_expr(key, typed: bool) -> Column:
-    cls, scope, field = key
-    f = resolve(field)
+def operand_expr(key, f: Column, typed: bool) -> Column:
+    """The operand of ``key`` from its resolved field ``f``."""
+    cls, scope, _ = key
     if cls == "str":
         return F.when(f.kind == "string", f.txt)
     if cls == "whole":
         return whole_operand(f, scope, typed)
-    x = numeric_operand(f, scope, typed)
-    return F.when(readable(x), x)
+    return F.nanvl(numeric_operand(f, scope, typed), F.lit(None).cast("double"))
 
 
 class Operands:
@@ -186,7 +186,12 @@ class Operands:
                     self.names[key] = f"_o{len(self.names)}"
 
     def add(self, df: DataFrame) -> DataFrame:
-        return df.select("*", *[operand_expr(k, self.typed).alias(n) for k, n in self.names.items()])
+        """Add the operands.  Fields are resolved first: with each lookup repeated wherever its value is used, the
+        generated code outgrows what the JVM compiles, and is interpreted."""
+        fields = {field: f"_f{i}" for i, field in enumerate(dict.fromkeys(field for _, _, field in self.names))}
+        resolved = df.select("*", *[resolve(field).alias(n) for field, n in fields.items()])
+        return resolved.select(*df.columns, *[operand_expr(k, F.col(fields[k[2]]), self.typed).alias(n)
+                                              for k, n in self.names.items()])
 
     def drop(self, df: DataFrame) -> DataFrame:
         return df.drop(*self.names.values())

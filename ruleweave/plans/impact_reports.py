@@ -73,11 +73,14 @@ def as_rules_see_it(df: DataFrame, ctx: DecisionContext, fields: str) -> DataFra
     only, stand for any number of records or profiles.  The view of no fields at all (null) is empty.
     """
     alone = lookup_categories(df.withColumn("rec", F.col(fields)), ctx.snapshot, ctx.snapshot_rows, join_column=ctx.join_column)
-    alone = alone.withColumn("prof", F.map_filter("rec", lambda k, v: F.lit(False)))
+    alone = alone.withColumn("prof", F.lit(None).cast(df.schema[fields].dataType))
     ops = Operands(ctx.rule_set)
     tests = list(dict.fromkeys(p for r in ctx.rule_set.rules for p in r.predicates))
-    bits = lambda found: F.concat(F.lit("+"), *[F.when(x, "1").otherwise("0") for x in found])
-    there = bits([F.map_contains_key("rec", F.lit(f)) for f in sorted(ctx.profile_fields())])
+
+    def bits(found) -> Column:    # one expression for all tests, so that the generated code doesn't grow with the rules
+        marks = F.transform(F.array(*found).cast("array<boolean>"), lambda x: F.when(x, "1").otherwise("0"))
+        return F.concat(F.lit("+"), F.array_join(marks, ""))
+    there = F.concat(*[F.when(F.map_contains_key("rec", F.lit(f)), "1").otherwise("0") for f in sorted(ctx.profile_fields())])
     seen = ops.add(alone.withColumn("dim_on", F.lit(False))).withColumn("_view", F.concat(there, bits(map(ops.holds, tests))))
     seen = ops.add(ops.drop(seen).withColumn("dim_on", F.lit(True)))
     of_category = bits([ops.holds(p) for p in tests if p.field in CATEGORY_FIELDS])
@@ -94,21 +97,20 @@ def viewed_profiles(rows: DataFrame, ctx: DecisionContext) -> DataFrame:
 
 
 def changed_profiles(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each update with the profile before and after it, where the rules can tell them apart.
+    """Each update with the ``view`` of the profile before and after it, where the rules can tell them apart.
 
     The write before is looked for within the update's own day, then among the last writes of
     earlier days, so that no task orders all writes of a busy key.
     """
     rows = updates.withColumn("day", F.floor(F.unix_micros("updated_at") / F.lit(86_400_000_000)))
     within = Window.partitionBy("key", "day").orderBy("updated_at", "update_id")
-    last = rows.groupBy("key", "day").agg(F.max_by("profile", F.struct("updated_at", "update_id")).alias("last"))
+    last = rows.groupBy("key", "day").agg(F.max_by("view", F.struct("updated_at", "update_id")).alias("last"))
     earlier = last.select("key", "day", F.lag("last").over(Window.partitionBy("key").orderBy("day")).alias("earlier"))
-    none = F.struct(F.lit("").alias("view"), F.lit(None).cast(store.schema["profile"].dataType["fields"].dataType).alias("fields"))
-    return (rows.withColumn("same_day", F.lag("profile").over(within)).join(earlier, ["key", "day"])
-            .join(store.withColumnRenamed("profile", "stored"), "key", "left")
-            .select("update_id", "key", F.coalesce("same_day", "earlier", "stored", none).alias("old"),
-                    F.col("profile").alias("new"))
-            .where("old.view <> new.view"))
+    return (rows.withColumn("same_day", F.lag("view").over(within)).join(earlier, ["key", "day"])
+            .join(store.withColumnRenamed("view", "stored"), "key", "left")
+            .select("update_id", "key", F.coalesce("same_day", "earlier", "stored", F.lit("")).alias("old"),
+                    F.col("view").alias("new"))
+            .where("old <> new"))
 
 
 def first_rules(ctx: DecisionContext, records: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -139,17 +141,25 @@ def message_outcomes(ctx: DecisionContext, messages: DataFrame, keys: DataFrame,
     (as_rules_see_it(with_profile_key(message_records(parsed)), ctx, "rec").withColumnRenamed("view", "seen")
      .select(*MESSAGE_KEY, "record_idx", "profile_key", "seen", "rec").write.parquet(path))
     records = spark.read.parquet(path)
-    rules = first_rules(ctx, records, profiles).checkpoint()
+    # Views are numbered, the empty one first, so that a record finds its rule under a view by position.
+    views = F.broadcast(profiles.agg(F.array_distinct(F.concat(F.array(F.lit("")), F.collect_set("view"))).alias("views")).checkpoint())
+
+    def number(view: Column) -> Column:
+        return F.array_position("views", view).cast("int") - 1
+    rules = (first_rules(ctx, records, profiles).crossJoin(views)
+             .select("topic", "seen", F.transform("views", lambda v: F.col("rules")[v]).alias("rules")).checkpoint())
+    keys = keys.crossJoin(views).select(F.col("key").alias("_pkey"), F.transform("tried", number).alias("tried"),
+                                        number(F.col("stored")).alias("stored")).checkpoint()
 
     able = records.drop("rec").join(F.broadcast(rules.select("topic", "seen")), ["topic", "seen"], "left_semi")
-    known = lookup_join(able, keys.withColumnRenamed("key", "_pkey"), "profile_key", "_pkey",
+    known = lookup_join(able, keys, "profile_key", "_pkey",
                         right_rows=keys.count(), broadcast_rows=FULL_VALUE_BROADCAST_ROWS)
 
     def place(view: Column) -> Column:    # one number, ordered by record and rule
-        return F.col("record_idx").cast("long") * F.lit(RULE_SLOTS) + F.col("rules")[view]
+        return F.col("record_idx").cast("long") * F.lit(RULE_SLOTS) + F.get("rules", view)
     placed = known.join(F.broadcast(rules), ["topic", "seen"]).select(
-        *MESSAGE_KEY, "profile_key", F.transform(F.coalesce("tried", F.array().cast("array<string>")), place).alias("firsts"),
-        place(F.coalesce("stored", F.lit(""))).alias("stored"))
+        *MESSAGE_KEY, "profile_key", F.transform(F.coalesce("tried", F.array().cast("array<int>")), place).alias("firsts"),
+        place(F.coalesce("stored", F.lit(0))).alias("stored"))
     merged = F.reduce("all", F.get("all", F.lit(0)), lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y)))
     by_key = (placed.where(F.col("stored").isNotNull() | F.exists("firsts", lambda x: x.isNotNull()))
               .groupBy(*MESSAGE_KEY, "profile_key").agg(F.collect_list("firsts").alias("all"), F.min("stored").alias("stored"))
@@ -182,19 +192,24 @@ def profile_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     # A given number of parts isn't reduced, so that all cores decode the profiles.
     parts = max(spark.sparkContext.defaultParallelism, updates.rdd.getNumPartitions())
     updates = updates.repartition(parts, "update_id").dropDuplicates(["update_id"])
-    changes = changed_profiles(store, viewed_profiles(updates, ctx)).checkpoint()
-
-    changed = changes.select("key", F.explode(F.array("old", "new")).alias("profile"))
-    keys = (changed.select("key", "profile.view", F.lit(None).cast("string").alias("stored"))
+    # Written, so that each profile is decoded once; changes are then found among views, without the profiles' fields.
+    path = work_path(spark, "viewed-updates")
+    viewed_profiles(updates, ctx).write.parquet(path)
+    viewed = spark.read.parquet(path)
+    changes = changed_profiles(store.select("key", "profile.view"),
+                               viewed.select("update_id", "key", "updated_at", "profile.view")).checkpoint()
+
+    changed = changes.select("key", F.explode(F.array("old", "new")).alias("view"))
+    keys = (changed.select("key", "view", F.lit(None).cast("string").alias("stored"))
             .union(store.select("key", F.lit(None).cast("string"), "profile.view"))
             .groupBy("key").agg(F.sort_array(F.collect_set("view")).alias("tried"), F.max("stored").alias("stored")).checkpoint())
     none = spark.range(1).select(F.lit("").alias("view"), F.lit(None).cast(store.schema["profile"].dataType["fields"].dataType)
                                  .alias("fields"))
-    profiles = (changed.union(store).select("profile.view", "profile.fields").union(none)
+    profiles = (viewed.select("profile.*").union(store.select("profile.*")).union(none)
                 .groupBy("view").agg(F.first("fields").alias("fields")).checkpoint())
     outcomes = message_outcomes(ctx, t.topic_messages, keys, profiles)
 
-    pairs = changes.select("key", F.col("old.view").alias("before"), F.col("new.view").alias("after"), "update_id")
+    pairs = changes.select("key", F.col("old").alias("before"), F.col("new").alias("after"), "update_id")
 
     def rule(view: str) -> Column:
         return F.get("outcome", F.col(view) - 1)

@@ -45,7 +45,7 @@ def test_parse_amount_and_route_key(spark):
     df = spark.createDataFrame([(k,) for k in cases], "a string")
     got = {r.a: r.v for r in df.select("a", parse_amount("a").alias("v")).collect()}
     assert got == cases
-    nan = spark.createDataFrame([("$nan",), ("$-NaN",)], "a string").select(parse_amount("a").alias("v"))
+    nan = spark.createDataFrame([("$nan",), ("$-NaN",), ("$ +nan ",)], "a string").select(parse_amount("a").alias("v"))
     assert all(r.v != r.v for r in nan.collect())
     lines = spark.createDataFrame([("Error, Empty input",), (" None , x",), ("nocomma ",)], "l string")
     assert [r.k for r in lines.select(route_key("l").alias("k")).collect()] == ["Error", "None", "nocomma"]

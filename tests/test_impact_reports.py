@@ -1,6 +1,7 @@
 """Impact reports, offers, custom dimensions and alerts against the plain-Python model."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import Model, load_model, messages, parse, profile_key
+from ruleweave.operators.decode import message_records, parse_messages
+from ruleweave.operators.enrich import with_profile_key
 from ruleweave.plans import decision_reports, impact_reports
 from ruleweave.plans.decision_job import prepare, run_decision_job
 from ruleweave.plans.enrichment_jobs import context
@@ -89,6 +92,21 @@ def test_messages_of_a_busy_customer_are_counted_before_changes_meet_them(spark)
     assert [(r.key, r.n) for r in found] == [("User1", 3000)] and len(found[0].outcome) == 8
 
 
+def test_views_are_computed_by_compiled_code(spark):
+    """The JVM interprets methods of over 8000 bytes, which takes several times as long."""
+    t, ctx = context(spark, data_dir("sf0.001"))
+    records = with_profile_key(message_records(parse_messages(t.topic_messages, keep_text=False, keep_fields=ctx.fields())))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")    # adaptive plans generate their code while they run
+    try:
+        views = impact_reports.as_rules_see_it(records, ctx, "rec").select("offset", "profile_key", "rec", "view")
+        code = spark._jvm.PythonSQLUtils.explainString(views._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_customer_offers(spark, folder, con):
     model = load_model(con, folder)
     seen, want = set(), defaultdict(list)
