atomic_mode_differences: try only rules and records on which the modes can differ

Symptom: atomic_mode_differences took 922 CPU seconds a GB on 44,000 messages, and 907 s of task time on 4.4 million messages with 367,760 profiles.
Evidence: all rules were tried twice on all records, and over half of the JVM's samples were in generated methods of up to 26 kB, which it interprets. With a store too large to broadcast, the search for busy customers decoded all messages in Python twice more.
Fix: the modes differ only in whether rules see the category, so only rules that test it are tried, on records of which one lookup succeeded and the other failed. Messages of other topics aren't decoded, and busy customers are found in a sample of raw payloads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1183 -> 474 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.63 GB, longest task 60 -> 26 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6117 -> 1869 s, shuffle 1.57 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.78 GB, longest task 111 -> 55 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import route_key as route_key_col
 from ruleweave.operators.decode import message_records, parse_messages
-from ruleweave.operators.enrich import enrich, with_profile_key
+from ruleweave.operators.enrich import CATEGORY_FIELDS, enrich, with_profile_key
 from ruleweave.operators.matching import Operands, matched_rules
 from ruleweave.plans.decision_job import (DECISION_COLUMNS, DecisionContext, decide, enriched_records, matches, ruled_messages,
                                           write_decisions)
@@ -166,14 +168,19 @@ def atomic_mode_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs that match in exactly one of the atomic and independent enrichment modes.
 
     Both rule views are evaluated on the same enriched row, one after the other, so the input is
-    decoded and joined once and no join is needed to compare the two results.
+    decoded and joined once and no join is needed to compare the two results.  The modes only differ in
+    whether rules see the category.  So only rules that test it are tried, and only on records of which
+    one lookup succeeded and the other failed.
     """
     t, ctx = context(spark, folder)
-    parsed = parse_messages(t.topic_messages, keep_text=False, keep_fields=ctx.fields())
+    of_category = tuple(r for r in ctx.rule_set.rules if any(p.field in CATEGORY_FIELDS for p in r.predicates))
+    ctx = replace(ctx, rule_set=replace(ctx.rule_set, rules=of_category))
+    messages = ruled_messages(ctx, t.topic_messages)
+    parsed = parse_messages(messages, keep_text=False, keep_fields=ctx.fields())
     e = enrich(message_records(parsed), ctx.profiles(ctx.profile_fields()), ctx.snapshot,
                atomic=False, profile_rows=ctx.profile_rows, snapshot_rows=ctx.snapshot_rows,
-               keep_value=False)
-    e = e.filter(F.col("topic").isin(*ctx.rule_set.topics()))
+               keep_value=False, hot=ctx.hot_keys(messages))
+    e = e.filter(F.col("found") != F.col("cat_row_id").isNotNull())
     ops = Operands(ctx.rule_set)
     ind = ops.drop(ops.add(e).withColumn("_ind", matched_rules(ctx.rule_set, ops)))
     found = F.col("found")

@@ -1,5 +1,7 @@
 """The Spark jobs against the plain-Python model, on real tables and on the odd copy."""
 
+import json
+
 import duckdb
 import pytest
 
@@ -80,3 +82,31 @@ def test_bulk_decisions_match_model(spark):
     for t, p, o, text in messages(con, folder):
         assert got[t, p, o] == model.decision(t, text) == actions[t, p, o][0], text
         assert len(actions[t, p, o]) == max(1, len(list(model.matches(t, text))))
+
+
+def test_modes_differ_where_one_lookup_fails(spark, tmp_path):
+    # Rules, profiles and messages are made up for the test.
+    rule = lambda topic, field, value: {"triggerEvent": topic, "action": {"message": value},
+                                        "conditions": [{field: {"operator": "==", "value": value}}]}
+    rules = {"businessRules": [rule("Card", "Category", "Fuel"), rule("Card", "City", "Oslo"), rule("Online", "City", "Oslo")]}
+    records = [
+        {"User": 1, "MCC": 7, "City": "Oslo"},                          # both lookups succeed
+        {"User": 2, "MCC": 7, "City": "Oslo"},                          # no profile
+        {"User": 1, "MCC": 8, "Category": "Fuel", "City": "Oslo"},      # unknown code, a category of its own
+        {"User": 2, "MCC": 8, "Category": "Fuel"},                      # both lookups fail
+        {"MCC": 7},                                                     # no customer
+        {"User": None, "MCC": None},
+    ]
+    payloads = [*map(json.dumps, records), None, "", "{", "[]", json.dumps(records)]
+    rows = [(topic, 0, i, None if p is None else p.encode()) for topic in ("Card", "Online") for i, p in enumerate(payloads)]
+    tables = {
+        "rule_sets": ([(1, "core", 1, json.dumps(rules))], "set_id long, set_name string, version int, document string"),
+        "topic_messages": (rows, "topic string, partition int, offset long, value binary"),
+        "profile_store": ([("User1", "{}"), ("User2", "[]")], "key string, value string"),
+        "merchant_categories": ([(1, 7, "Fuel", "")], "row_id long, MCC int, Category string, Description string"),
+    }
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {tuple(r) for r in decision_reports.atomic_mode_pairs(spark, str(tmp_path)).collect()}
+    places = [(1, 0), (2, 0), (4, 0), (10, 1), (10, 2), (10, 4)]
+    assert got == {("Card", 0, offset, record, 0, False, True) for offset, record in places}
