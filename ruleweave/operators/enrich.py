enrichment_coverage: decode messages once, and shuffle only what the report needs

Symptom: enrichment_coverage cost grew faster than its tables once there were more than 200,000 profiles: CPU seconds with a power of 1.5 from 440,000 to 4.4 million messages.
Evidence: with a store too large to broadcast, the search for busy customers decoded all messages in Python twice before the report did, and the profile join shuffled all fields of a record.
Fix: busy customers are found in a sample of raw payloads, as the decision job does; amounts are judged before the join, and only the category code takes part in it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 429 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4281 -> 1697 s, shuffle 1.27 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.39 GB, longest task 63 -> 58 s, peak JVM execution memory of a task 608 -> 810 MB; with hot keys, at 1 GB of input CPU 806 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -72,13 +72,18 @@ def lookup_categories(records: DataFrame, snapshot: DataFrame, snapshot_rows: in
 
 def enrich(records: DataFrame, profiles: DataFrame, snapshot: DataFrame, atomic: bool = True,
            profile_rows: int | None = None, snapshot_rows: int | None = None,
-           keep_value: bool = True, hot: list | None = None, join_column: str = "MCC") -> DataFrame:
+           keep_value: bool = True, hot: list | None = None, join_column: str = "MCC",
+           keep_record: bool = True) -> DataFrame:
     """Records with profile and category attached, and the rule view (``prof``, ``dim_on``).
 
     The profile lookup comes first, as the join column can also come from it; both are left
-    joins, so the row count equals the input's.
+    joins, so the row count equals the input's.  Without ``keep_record``, the join column is all that is
+    left in ``rec``, so that less is shuffled where profiles are too many to broadcast.
     """
-    with_profiles = lookup_profiles(with_profile_key(records), profiles, profile_rows, keep_value, hot)
+    keyed = with_profile_key(records)
+    if not keep_record:
+        keyed = keyed.withColumn("rec", F.create_map(F.lit(join_column), F.col("rec")[join_column]))
+    with_profiles = lookup_profiles(keyed, profiles, profile_rows, keep_value, hot)
     return attach_categories(with_profiles, snapshot, atomic, snapshot_rows, join_column)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ruleweave.functions.columns import parse_amount, readable
 from ruleweave.operators import decode, enrich
+from ruleweave.operators.skew import LOOKUP_BROADCAST_ROWS, hot_profile_keys
 from ruleweave.plans.decision_job import DecisionContext, enriched_records, prepare
 from ruleweave.plans.tables import Tables
 from ruleweave.sources.dimension import category_snapshot, snapshot_once
@@ -80,17 +81,21 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     snap, rows = snapshot_once(t.merchant_categories)
     store = t.profile_store
+    profile_rows = store.count()
+    # With too many profiles to broadcast, busy customers are found in raw payloads: decoding is the dearest step.
+    hot = hot_profile_keys(t.topic_messages) if profile_rows > LOOKUP_BROADCAST_ROWS else []
     parsed = decode.parse_messages(t.topic_messages, keep_text=False,
                                    keep_fields=frozenset({"User", "MCC", "Amount"}))
-    e = enrich.enrich(decode.message_records(parsed), profile_objects(store, frozenset()), snap,
-                      atomic=True, profile_rows=store.count(), snapshot_rows=rows, keep_value=False)
     amount = F.col("rec")["Amount"]
     unreadable = ~F.coalesce((amount.kind == "string") & readable(parse_amount(amount.txt)), F.lit(False))
+    records = decode.message_records(parsed).select("topic", "rec", unreadable.alias("unreadable"))
+    e = enrich.enrich(records, profile_objects(store, frozenset()), snap, atomic=True, profile_rows=profile_rows,
+                      snapshot_rows=rows, keep_value=False, hot=hot, keep_record=False)
     return (e.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(~F.col("enriched"), 1)).alias("no_profile"),
                  F.count(F.when(F.col("enriched") & F.col("Category").isNull(), 1)).alias("no_category"),
-                 F.count(F.when(unreadable, 1)).alias("unreadable_amount")))
+                 F.count(F.when(F.col("unreadable"), 1)).alias("unreadable_amount")))
 
 
 def missing_profile_users(spark: SparkSession, folder: str) -> DataFrame:
